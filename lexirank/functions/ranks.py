@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,7 +59,45 @@ def jvm_double_string(x: float) -> str:
     return f"{sign}{mantissa}E{point - 1}"
 
 
-@F.pandas_udf("string")
-def jvm_double_text(values: pd.Series) -> pd.Series:
-    """Vectorized wrapper of :func:`jvm_double_string` for report lines."""
-    return values.map(lambda v: None if pd.isna(v) else jvm_double_string(float(v)))
+def _shortest_scientific(c: Column) -> Column:
+    """``%.Ne`` text with the fewest digits that reads back as ``c``."""
+    best = F.format_string("%.16e", c)
+    for precision in range(15, -1, -1):
+        text = F.format_string(f"%.{precision}e", c)
+        best = F.when(text.cast("double") == c, text).otherwise(best)
+    return best
+
+
+def jvm_double_text(c: Column | str) -> Column:
+    """Column version of :func:`jvm_double_string` for finite doubles.
+
+    The digits come from the shortest ``%.Ne`` rendering that reads back as
+    the same double, then they are laid out the JVM way.
+    """
+    c = F.col(c) if isinstance(c, str) else c
+    sci = _shortest_scientific(F.abs(c))
+    mantissa = F.regexp_replace(F.regexp_extract(sci, r"^([0-9.]+)e", 1), r"\.", "")
+    digits = F.regexp_replace(mantissa, r"0+\z", "")
+    digits = F.when(digits == "", F.lit("0")).otherwise(digits)
+    exponent = F.regexp_extract(sci, r"e([-+][0-9]+)\z", 1).cast("int")
+    point = exponent + 1
+    n = F.length(digits)
+    plain = (
+        F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+        .when(point >= n, F.concat(digits, F.repeat(F.lit("0"), point - n), F.lit(".0")))
+        .otherwise(F.concat(F.substr(digits, F.lit(1), point),
+                            F.lit("."), F.substr(digits, point + 1)))
+    )
+    rest = F.substr(digits, F.lit(2))
+    scientific = F.concat(F.substr(digits, F.lit(1), F.lit(1)), F.lit("."),
+                          F.when(rest == "", F.lit("0")).otherwise(rest),
+                          F.lit("E"), exponent.cast("string"))
+    magnitude = F.abs(c)
+    body = F.when((magnitude >= 1e-3) & (magnitude < 1e7), plain).otherwise(scientific)
+    sign = F.when(c < 0, F.lit("-")).otherwise(F.lit(""))
+    return (F.when(c.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(c), F.lit("NaN"))
+            .when(c == float("inf"), F.lit("Infinity"))
+            .when(c == float("-inf"), F.lit("-Infinity"))
+            .when(c == 0, F.lit("0.0"))
+            .otherwise(F.concat(sign, body)))
