@@ -36,15 +36,16 @@ def trim_controls(c: Column | str) -> Column:
 
 
 def java_split(c: Column | str, sep: str) -> Column:
-    """Split on a literal separator with trailing empty fields dropped.
+    """Split on a one-character separator with trailing empty fields dropped.
 
     ``""`` gives ``[""]``, a string of separators only gives ``[]``, and
     leading or inner empty fields are kept.  NULL gives NULL.
     """
+    if len(sep) != 1:
+        raise ValueError("java_split takes a single-character separator")
     c = _col(c)
     pattern = re.escape(sep)
-    # \z, not $: $ would also match before a final line terminator.
-    without_trailing = F.regexp_replace(c, f"(?:{pattern})+\\z", "")
+    without_trailing = F.rtrim(c, F.lit(sep))
     return (
         F.when(c == "", F.array(F.lit("")))
         .when(without_trailing == "", F.array().cast("array<string>"))

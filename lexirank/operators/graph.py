@@ -20,22 +20,36 @@ from lexirank.functions.titles import title_hash32, title_key
 LINK_PATTERN = "<target>.+?</target>"
 
 
-def extract_links(articles: DataFrame) -> DataFrame:
-    """One row per link: ``id, src, ordinal, dst``.
+def link_matches(articles: DataFrame) -> DataFrame:
+    """``id, title, matches``: each article with its raw link matches.
 
-    Targets keep their exact text: every opening and closing target tag is
-    removed from the match, nothing is trimmed, unescaped or folded.
+    This compact table (no XML body) is what graph jobs persist: vertices
+    come from its titles and edges from its matches.
     """
-    matches = F.regexp_extract_all(F.col("xml"), F.lit(LINK_PATTERN), 0)
+    return articles.select(
+        "id", "title", F.regexp_extract_all(F.col("xml"), F.lit(LINK_PATTERN), 0).alias("matches"))
+
+
+def explode_links(matches: DataFrame) -> DataFrame:
+    """One row per link of a :func:`link_matches` table: ``id, src, ordinal, dst``."""
     return (
-        articles.select("id", F.col("title").alias("src"),
-                        F.posexplode(matches).alias("pos", "m"))
+        matches.select("id", F.col("title").alias("src"),
+                       F.posexplode("matches").alias("pos", "m"))
         .select("id", "src", (F.col("pos") + 1).cast("int").alias("ordinal"),
                 F.replace(F.replace(F.col("m"), F.lit("<target>"), F.lit("")),
                           F.lit("</target>"), F.lit("")).alias("dst"))
     )
 
 
+def extract_links(articles: DataFrame) -> DataFrame:
+    """One row per link: ``id, src, ordinal, dst``.
+
+    Targets keep their exact text: every opening and closing target tag is
+    removed from the match, nothing is trimmed, unescaped or folded.
+    """
+    return explode_links(link_matches(articles))
+
+
 def distinct_links(links: DataFrame) -> DataFrame:
     """Distinct exact ``(src, dst)`` pairs: the open graph's edges."""
     return links.select("src", "dst").distinct()

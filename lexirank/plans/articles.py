@@ -37,12 +37,19 @@ def links_of(articles: DataFrame) -> DataFrame:
 
 
 def closed_graph(articles: DataFrame, identity: str = "key") -> tuple[DataFrame, DataFrame]:
-    """``(vertices, edges)`` of the closed graph of ``articles``."""
+    """``(vertices, edges)`` of the closed graph of ``articles`` (lazy)."""
     vertices = graph.closed_vertices(articles, identity)
     edges = graph.closed_edge_rows(graph.extract_links(articles), vertices, identity)
     return vertices, edges
 
 
+def closed_graph_of_matches(matches: DataFrame, identity: str = "key") -> tuple[DataFrame, DataFrame]:
+    """``(vertices, edges)`` from a :func:`graph.link_matches` table."""
+    vertices = graph.closed_vertices(matches, identity)
+    edges = graph.closed_edge_rows(graph.explode_links(matches), vertices, identity)
+    return vertices, edges
+
+
 # --- queries -------------------------------------------------------------
 
 def parse_articles(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -240,3 +240,10 @@ def heavy_hitters(counts: DataFrame, column: str, share: float = HEAVY_HITTER_SH
 def approx_top_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Terms holding at least 0.1% of all tokens, with their counts."""
     return heavy_hitters(word_counts(_corpus(spark, tables_dir)), "term")
+
+
+def incremental_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running totals after merging every delivery batch in order."""
+    from lexirank.operators.incremental import apply_batches
+
+    return apply_batches(spark, _corpus(spark, tables_dir), new_folder(spark, "word-count-totals"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lexirank.functions.ranks import rank_ordering
 from lexirank.operators import graph, pagerank
-from lexirank.plans.articles import closed_graph, current_articles
+from lexirank.plans.articles import closed_graph, closed_graph_of_matches, current_articles
 from lexirank.session import new_folder
 from lexirank.sources import articles as dump
 from lexirank.sources import sinks, tables
@@ -36,10 +37,24 @@ def with_titles(ranks: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def closed_ranks(articles: DataFrame, identity: str = "key", iterations: int = ROUNDS,
                  initial: float = 1.0, normalize: bool = True) -> DataFrame:
-    """``vertex, title, rank`` of the closed PageRank of ``articles``."""
-    vertices, edges = closed_graph(articles, identity)
-    ranks = pagerank.pagerank_closed(vertices, edges, iterations, initial=initial, normalize=normalize)
-    return with_titles(ranks, vertices)
+    """``vertex, title, rank`` of the closed PageRank of ``articles``.
+
+    The graph is built once: the compact link table and the vertex table
+    are persisted while PageRank runs, and the labelled result is
+    checkpointed, so callers read a materialised ranking.
+    """
+    matches = graph.link_matches(articles).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vertices, edges = closed_graph_of_matches(matches, identity)
+        vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ranks = pagerank.pagerank_closed(vertices, edges, iterations, initial=initial,
+                                             normalize=normalize)
+            return pagerank.checkpointed(with_titles(ranks, vertices))
+        finally:
+            vertices.unpersist()
+    finally:
+        matches.unpersist()
 
 
 # --- open PageRank ---------------------------------------------------------

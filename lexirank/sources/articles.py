@@ -12,10 +12,10 @@ quarantined rows together cover every input line exactly once.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexirank.functions.text import java_split, trim_controls
+from lexirank.functions.text import trim_controls
 
 # An optional minus sign and decimal digits; the cast checks the 64-bit range.
 ID_PATTERN = r"^-?[0-9]+$"
@@ -28,32 +28,45 @@ UNDER_4_FIELDS = "under_4_fields"
 BAD_ID = "bad_id"
 
 
+def _field(line: Column, index: int) -> Column:
+    """Field ``index`` (0-based) of a TAB-separated line, by string search."""
+    head = F.substring_index(line, "\t", index + 1)
+    return head if index == 0 else F.substring_index(head, "\t", -1)
+
+
 def classify_article_lines(lines: DataFrame) -> DataFrame:
     """Every dump line with its parsed fields and a quarantine ``reason``.
 
     ``reason`` is NULL for lines that parse.  Columns: ``line_id, dump_file,
     value, id, title, modified, xml, reason``.
+
+    Fields are found by searching for TABs rather than by splitting the
+    whole line: only fields 0 to 3 are needed and the plain-text field that
+    follows can be long.  Dropping trailing empty fields is a right trim of
+    TABs; the field count is the TAB count of what remains plus one.
     """
-    fields = java_split("value", "\t")
-    n = F.size("fields")
-    id_text = trim_controls(F.get(F.col("fields"), 0))
+    kept = F.rtrim(F.col("value"), F.lit("\t"))
+    n = (F.length(kept) - F.length(F.replace(kept, F.lit("\t"), F.lit("")))) + 1
+    n = F.when(kept == "", F.when(F.col("value") == "", F.lit(1)).otherwise(F.lit(0))).otherwise(n)
+    id_text = trim_controls(_field(F.col("kept"), 0))
     parsed_id = F.when(id_text.rlike(ID_PATTERN), id_text.try_cast("bigint"))
-    time_text = trim_controls(F.get(F.col("fields"), 2))
+    time_text = trim_controls(_field(F.col("kept"), 2))
     modified = F.when(time_text.rlike(TIME_PATTERN),
                       F.try_to_timestamp(time_text, F.lit(TIME_FORMAT)))
     reason = (
-        F.when(F.col("value").isNull() | (n < 2), F.lit(UNDER_2_FIELDS))
-        .when(n < 4, F.lit(UNDER_4_FIELDS))
+        F.when(F.col("value").isNull() | (F.col("n") < 2), F.lit(UNDER_2_FIELDS))
+        .when(F.col("n") < 4, F.lit(UNDER_4_FIELDS))
         .when(F.col("id").isNull(), F.lit(BAD_ID))
     )
     return (
-        lines.select("line_id", "dump_file", "value", fields.alias("fields"))
+        lines.select("line_id", "dump_file", "value", kept.alias("kept"))
+        .withColumn("n", n)
         .withColumn("id", parsed_id)
         .select(
             "line_id", "dump_file", "value", "id",
-            trim_controls(F.get(F.col("fields"), 1)).alias("title"),
+            trim_controls(_field(F.col("kept"), 1)).alias("title"),
             modified.alias("modified"),
-            trim_controls(F.get(F.col("fields"), 3)).alias("xml"),
+            trim_controls(_field(F.col("kept"), 3)).alias("xml"),
             reason.alias("reason"),
         )
     )
