@@ -48,9 +48,9 @@ def word_counts(corpus: DataFrame, dedup: bool = True) -> DataFrame:
     return count_values(corpus_tokens(corpus, dedup=dedup), "term")
 
 
-def pair_counts(corpus: DataFrame, dedup: bool = True) -> DataFrame:
-    """``pair, n`` over a corpus table."""
-    return count_values(corpus_pairs(corpus, dedup=dedup), "pair")
+def pair_counts(corpus: DataFrame, dedup: bool = True, join_raw: bool = False) -> DataFrame:
+    """``pair, n`` over a corpus table (see ``pair_occurrences`` for ``join_raw``)."""
+    return count_values(corpus_pairs(corpus, dedup=dedup, join_raw=join_raw), "pair")
 
 
 def dictionary_counts(corpus: DataFrame, dictionary_lines: DataFrame) -> DataFrame:
