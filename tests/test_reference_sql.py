@@ -1,0 +1,87 @@
+"""Queries against their reference SQL, run by DuckDB on the same tables.
+
+Rows are compared as multisets; doubles at 9 significant digits (the two
+engines sum in different orders), timestamps as naive UTC.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import os
+from collections import Counter
+
+import duckdb
+import pytest
+
+from lexirank.plans import articles, corpus, names, ranking
+from lexirank.plans import sql as reference_sql
+
+TABLES = ["corpus_lines", "dictionary_lines", "article_lines", "name_lines", "listing_pages"]
+
+QUERIES = {
+    "word_count": corpus.word_count,
+    "word_pair_count": corpus.word_pair_count,
+    "top_words": corpus.top_words,
+    "top_word_pairs": corpus.top_word_pairs,
+    "load_dictionary": corpus.load_dictionary_query,
+    "dictionary_word_count": corpus.dictionary_word_count,
+    "dictionary_coverage": corpus.dictionary_coverage,
+    "dictionary_word_pair_count": corpus.dictionary_word_pair_count,
+    "word_count_by_file": corpus.word_count_by_file,
+    "word_count_by_batch": corpus.word_count_by_batch,
+    "term_file_frequency": corpus.term_file_frequency,
+    "hapax_terms": corpus.hapax_terms,
+    "corpus_stats": corpus.corpus_stats,
+    "corpus_dedup": corpus.corpus_dedup,
+    "parse_articles": articles.parse_articles,
+    "malformed_article_lines": articles.malformed_article_lines,
+    "latest_articles": articles.latest_articles,
+    "extract_links": articles.extract_links,
+    "distinct_links": articles.distinct_links,
+    "closed_vertices": articles.closed_vertices,
+    "closed_edges": articles.closed_edges,
+    "in_degree": articles.in_degree,
+    "pagerank_open": ranking.pagerank_open,
+    "pagerank_closed": ranking.pagerank_closed,
+    "load_names": names.load_names_query,
+    "listing_failed_fetches": names.listing_failed_fetches,
+}
+
+
+def _norm(value):
+    if isinstance(value, float):
+        return float(f"{value:.9g}")
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v) for v in value)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return value
+
+
+def _rows(rows):
+    return Counter(tuple(_norm(v) for v in row) for row in rows)
+
+
+def _duck(folder: str, name: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for table in TABLES:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
+    return con.execute(reference_sql.statement(name)).fetchall()
+
+
+def test_every_statement_has_a_query():
+    assert set(reference_sql.available()) <= set(QUERIES)
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(QUERIES))
+def test_query_matches_reference_sql(spark, data_dir, folder_name, name):
+    if name not in reference_sql.available():
+        pytest.skip("no reference statement")
+    folder = os.path.join(data_dir, folder_name)
+    expected = _rows(_duck(folder, name))
+    got = _rows(QUERIES[name](spark, folder).collect())
+    missing = expected - got
+    extra = got - expected
+    assert not missing and not extra, (list(missing.items())[:5], list(extra.items())[:5])
