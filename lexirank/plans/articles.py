@@ -62,6 +62,11 @@ def malformed_article_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dump.malformed_article_lines(_lines(spark, tables_dir))
 
 
+def article_parse_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dump lines per parse outcome: parsed, skipped, malformed."""
+    return dump.parse_counts(_lines(spark, tables_dir))
+
+
 def latest_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current row per article id."""
     return current_articles(spark, tables_dir)

@@ -93,6 +93,16 @@ def word_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_counts(_corpus(spark, tables_dir))
 
 
+def raw_word_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pair counts with the untrimmed split fields joined, then trimmed.
+
+    This is how jobs that split on spaces and trim only the joined pair
+    count: a control character next to the inner space survives
+    (``'b\\t c'``).  :func:`word_pair_count` trims each token first.
+    """
+    return pair_counts(_corpus(spark, tables_dir), join_raw=True)
+
+
 def load_dictionary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dictionary term set with occurrence counts in the side file."""
     return load_dictionary(_dictionary_lines(spark, tables_dir))
