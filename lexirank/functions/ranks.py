@@ -60,12 +60,17 @@ def jvm_double_string(x: float) -> str:
 
 
 def _shortest_scientific(c: Column) -> Column:
-    """``%.Ne`` text with the fewest digits that reads back as ``c``."""
-    best = F.format_string("%.16e", c)
-    for precision in range(15, -1, -1):
-        text = F.format_string(f"%.{precision}e", c)
-        best = F.when(text.cast("double") == c, text).otherwise(best)
-    return best
+    """``%.Ne`` text with the fewest digits that reads back as ``c``.
+
+    The candidates are built by one array lambda over the precisions 0..16,
+    which keeps the expression small however often it is referenced.
+    """
+    candidates = F.transform(
+        F.sequence(F.lit(0), F.lit(16)),
+        lambda p: F.call_function("format_string",
+                                  F.concat(F.lit("%."), p.cast("string"), F.lit("e")), c))
+    exact = F.filter(candidates, lambda text: text.cast("double") == c)
+    return F.coalesce(F.try_element_at(exact, F.lit(1)), F.format_string("%.16e", c))
 
 
 def jvm_double_text(c: Column | str) -> Column:

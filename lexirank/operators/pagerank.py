@@ -30,16 +30,36 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.session import shared_root
+from lexirank.session import new_folder
 
 DAMPING = 0.85
 ROUNDS = 5
 
 
 def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's shared checkpoint folder."""
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Materialise ``df`` as a parquet table in the session's shared folder
+    and continue from that table.
+
+    One job computes and writes the rows (an eager ``checkpoint`` of an
+    uncached plan would compute it twice), and the read-back plan starts at
+    the files, so lineage is cut and a lost executor re-reads files instead
+    of recomputing earlier rounds.
+    """
+    spark = df.sparkSession
+    path = new_folder(spark, "materialized")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def release(spark: SparkSession, df: DataFrame | None) -> None:
+    """Delete the folder behind a table made by :func:`checkpointed`."""
+    if df is None:
+        return
+    for path in df.inputFiles()[:1]:
+        jpath = spark._jvm.org.apache.hadoop.fs.Path(path).getParent()
+        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
+        if jpath.getName().startswith("materialized-"):
+            fs.delete(jpath, True)
 
 
 # --- open PageRank ---------------------------------------------------------
@@ -84,7 +104,8 @@ def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float =
     sent, pages ranked); otherwise rounds are chained lazily between
     checkpoints.
     """
-    edges = open_edges(dlinks).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    edges = (checkpointed(open_edges(dlinks)).repartition("src")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     ranks = open_seed(edges)
     stats: list[tuple[int, int, int]] = []
     try:
@@ -149,8 +170,7 @@ def pagerank_closed(vertices: DataFrame, edges: DataFrame, iterations: int = ROU
     ``initial=0.15, normalize=False`` gives the behaviour of older releases
     (start at 0.15, no rescaling).
     """
-    vertex_ids = vertices.select("vertex").persist(StorageLevel.MEMORY_AND_DISK)
-    weights = closed_weights(edges).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    vertex_ids, weights = prepared_graph(vertices, edges)
     ranks = vertex_ids.select("vertex", F.lit(float(initial)).alias("rank"))
     try:
         for round_no in range(1, iterations + 1):
@@ -163,6 +183,20 @@ def pagerank_closed(vertices: DataFrame, edges: DataFrame, iterations: int = ROU
     return rescale_to_vertex_count(ranks) if normalize else ranks
 
 
+def prepared_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Vertex ids and edge weights ready for the rounds.
+
+    Both are written once (which ends their lineage at files), then the
+    weights are hash-partitioned by source and kept in memory, so every
+    round joins them with the rank vector without moving edges and plans
+    only the rounds themselves.
+    """
+    vertex_ids = checkpointed(vertices.select("vertex")).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = (checkpointed(closed_weights(edges)).repartition("src")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    return vertex_ids, weights
+
+
 def closed_round_with_change(weights: DataFrame, ranks: DataFrame,
                              damping: float = DAMPING) -> DataFrame:
     """One round that also carries each vertex's previous rank: ``vertex,
@@ -197,8 +231,8 @@ def pagerank_closed_converged(vertices: DataFrame, edges: DataFrame, tolerance:
     is aggregated from the previous rank carried in the same rows.  Ranks are
     checkpointed every ``checkpoint_every`` rounds, which truncates lineage.
     """
-    weights = closed_weights(edges).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = checkpointed(vertices.select("vertex", F.lit(1.0).alias("rank")))
+    vertex_ids, weights = prepared_graph(vertices, edges)
+    ranks = vertex_ids.select("vertex", F.lit(1.0).alias("rank"))
     rounds = 0
     held: DataFrame | None = None
     try:
@@ -221,6 +255,7 @@ def pagerank_closed_converged(vertices: DataFrame, edges: DataFrame, tolerance:
         if held is not None:
             held.unpersist()
         weights.unpersist()
+        vertex_ids.unpersist()
     return rescale_to_vertex_count(ranks), rounds
 
 
@@ -248,8 +283,7 @@ def resumable_pagerank_closed(spark: SparkSession, vertices: DataFrame, edges: D
         if done(n):
             start = n
             break
-    vertex_ids = vertices.select("vertex").persist(StorageLevel.MEMORY_AND_DISK)
-    weights = closed_weights(edges).repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    vertex_ids, weights = prepared_graph(vertices, edges)
     if start:
         ranks = spark.read.parquet(f"{state_dir}/round={start}")
     else:
