@@ -15,14 +15,20 @@ from pyspark.sql import functions as F
 from lexirank.functions.text import java_split, physical_lines, trim_controls
 
 
-def distinct_lines(lines: DataFrame, key: str = "line_id") -> DataFrame:
+def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per ``line_id``.
 
-    Copies are identical, so any survivor is right.  Spark plans this as a
-    hash aggregate on the key with a map-side partial step; callers project
-    the columns they need first so only those cross the shuffle.
+    Rows sharing a ``line_id`` are identical copies, so removing duplicate
+    rows of the projected columns keeps exactly one row per ``line_id``.
+    This plans as a hash aggregate keyed by the columns, with a map-side
+    partial step that already collapses copies within each task (a whole
+    group of copies never reaches one reducer), and needs no sort.
+    ``dropDuplicates(["line_id"])`` would keep the other columns in a
+    ``first`` buffer, which forces a sort-based aggregate over the corpus.
+    Callers project the columns they need first, so only those cross the
+    shuffle.
     """
-    return lines.dropDuplicates([key])
+    return lines.distinct()
 
 
 def split_lines(lines: DataFrame, keep: Sequence[str] = ("file_name", "batch_id"),

@@ -37,10 +37,12 @@ def links_of(articles: DataFrame) -> DataFrame:
 
 
 def closed_graph(articles: DataFrame, identity: str = "key") -> tuple[DataFrame, DataFrame]:
-    """``(vertices, edges)`` of the closed graph of ``articles`` (lazy)."""
-    vertices = graph.closed_vertices(articles, identity)
-    edges = graph.closed_edge_rows(graph.extract_links(articles), vertices, identity)
-    return vertices, edges
+    """``(vertices, edges)`` of the closed graph of ``articles`` (lazy).
+
+    Both come from one link-match table, so a plan that uses both shares a
+    single scan and merge of the dump (the exchange is reused).
+    """
+    return closed_graph_of_matches(graph.link_matches(articles), identity)
 
 
 def closed_graph_of_matches(matches: DataFrame, identity: str = "key") -> tuple[DataFrame, DataFrame]:

@@ -183,13 +183,19 @@ def word_count_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def hapax_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Terms occurring exactly once, with the line and file of the occurrence."""
-    tokens = corpus_tokens(_corpus(spark, tables_dir), keep=("file_name",))
-    return (tokens.groupBy("term")
-            .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("line_id"),
-                 F.min("file_name").alias("file_name"))
-            .where(F.col("n") == 1)
-            .select("term", "line_id", "file_name"))
+    """Terms occurring exactly once, with the line and file of the occurrence.
+
+    Counting keeps only fixed-width buffers (count, min line id), so it stays
+    a hash aggregate over the tokens; the file name is then looked up for the
+    few hapax lines by line id.
+    """
+    lines = distinct_lines(_corpus(spark, tables_dir).select("line_id", "file_name", "value"))
+    tokens = corpus_tokens(lines.select("line_id", "value"), dedup=False)
+    once = (tokens.groupBy("term")
+            .agg(F.count(F.lit(1)).alias("n"), F.min("line_id").alias("line_id"))
+            .where(F.col("n") == 1))
+    files = lines.select("line_id", "file_name")
+    return once.join(files, "line_id").select("term", "line_id", "file_name")
 
 
 def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
