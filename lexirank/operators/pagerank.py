@@ -104,10 +104,12 @@ def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float =
     sent, pages ranked); otherwise rounds are chained lazily between
     checkpoints.
     """
-    edges = (checkpointed(open_edges(dlinks)).repartition("src")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    spark = dlinks.sparkSession
+    edge_table = checkpointed(open_edges(dlinks))
+    edges = edge_table.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
     ranks = open_seed(edges)
     stats: list[tuple[int, int, int]] = []
+    previous: DataFrame | None = None
     try:
         for round_no in range(1, iterations + 1):
             contributions = open_contributions(edges, ranks)
@@ -117,11 +119,14 @@ def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float =
             ranks = open_update(contributions, damping)
             if with_stats or round_no % checkpoint_every == 0 or round_no == iterations:
                 ranks = checkpointed(ranks)
+                release(spark, previous)
+                previous = ranks
             if with_stats:
                 stats.append((round_no, sent, ranks.count()))
                 contributions.unpersist()
     finally:
         edges.unpersist()
+        release(spark, edge_table)
     return OpenRun(ranks=ranks, stats=stats)
 
 
@@ -170,19 +175,30 @@ def pagerank_closed(vertices: DataFrame, edges: DataFrame, iterations: int = ROU
     ``initial=0.15, normalize=False`` gives the behaviour of older releases
     (start at 0.15, no rescaling).
     """
+    spark = vertices.sparkSession
     vertex_ids, weights = prepared_graph(vertices, edges)
     ranks = vertex_ids.select("vertex", F.lit(float(initial)).alias("rank"))
+    previous: DataFrame | None = None
     try:
         for round_no in range(1, iterations + 1):
             ranks = closed_round(weights, ranks, vertex_ids, damping)
             if round_no % checkpoint_every == 0 or round_no == iterations:
                 ranks = checkpointed(ranks)
+                release(spark, previous)
+                previous = ranks
     finally:
-        weights.unpersist()
-        vertex_ids.unpersist()
+        release_prepared(spark, vertex_ids, weights)
     return rescale_to_vertex_count(ranks) if normalize else ranks
 
 
+def release_prepared(spark: SparkSession, vertex_ids: DataFrame, weights: DataFrame) -> None:
+    """Drop the cached graph and delete the tables it was read from."""
+    weights.unpersist()
+    vertex_ids.unpersist()
+    release(spark, weights)
+    release(spark, vertex_ids)
+
+
 def prepared_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vertex ids and edge weights ready for the rounds.
 
@@ -231,16 +247,19 @@ def pagerank_closed_converged(vertices: DataFrame, edges: DataFrame, tolerance:
     is aggregated from the previous rank carried in the same rows.  Ranks are
     checkpointed every ``checkpoint_every`` rounds, which truncates lineage.
     """
+    spark = vertices.sparkSession
     vertex_ids, weights = prepared_graph(vertices, edges)
     ranks = vertex_ids.select("vertex", F.lit(1.0).alias("rank"))
     rounds = 0
     held: DataFrame | None = None
+    written: list[DataFrame] = []
     try:
         while rounds < max_rounds:
             rounds += 1
             step = closed_round_with_change(weights, ranks, damping)
             if rounds % checkpoint_every == 0:
                 step = checkpointed(step)
+                written.append(step)
             else:
                 step = step.persist(StorageLevel.MEMORY_AND_DISK)
             change = step.agg(F.max(F.abs(F.col("rank") - F.col("previous"))).alias("d")).first()["d"]
@@ -254,8 +273,9 @@ def pagerank_closed_converged(vertices: DataFrame, edges: DataFrame, tolerance:
     finally:
         if held is not None:
             held.unpersist()
-        weights.unpersist()
-        vertex_ids.unpersist()
+        for table in written:
+            release(spark, table)
+        release_prepared(spark, vertex_ids, weights)
     return rescale_to_vertex_count(ranks), rounds
 
 
@@ -296,6 +316,5 @@ def resumable_pagerank_closed(spark: SparkSession, vertices: DataFrame, edges: D
             new.write.mode("overwrite").parquet(f"{state_dir}/round={round_no}")
             ranks = spark.read.parquet(f"{state_dir}/round={round_no}")
     finally:
-        weights.unpersist()
-        vertex_ids.unpersist()
+        release_prepared(spark, vertex_ids, weights)
     return rescale_to_vertex_count(ranks)

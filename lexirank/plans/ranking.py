@@ -89,6 +89,17 @@ def top_pages_open(spark: SparkSession, tables_dir: str) -> DataFrame:
                               new_folder(spark, "article-quarantine"))
 
 
+def _parsed_dump(spark: SparkSession, dump_path: str, quarantine_path: str | None) -> DataFrame:
+    """Parsed dump rows; with ``quarantine_path`` the dump is classified in
+    one pass and the malformed lines are also written there as a table."""
+    lines = tables.read_table(spark, dump_path, tables.ARTICLE_LINES)
+    if not quarantine_path:
+        return dump.parse_articles(lines)
+    parsed, quarantine = dump.split_dump(lines, new_folder(spark, "dump-split"))
+    quarantine.write.mode("overwrite").parquet(quarantine_path)
+    return parsed
+
+
 def run_top_pages_open(spark: SparkSession, dump_path: str, report_path: str,
                        k: int = TOP_K, rounds: int = ROUNDS,
                        quarantine_path: str | None = None) -> DataFrame:
@@ -97,10 +108,7 @@ def run_top_pages_open(spark: SparkSession, dump_path: str, report_path: str,
     Report lines read ``TITLE has rank - RANK``, best first; an earlier report
     at ``report_path`` is replaced.  Returns the top ``k`` rows.
     """
-    lines = tables.read_table(spark, dump_path, tables.ARTICLE_LINES)
-    if quarantine_path:
-        dump.malformed_article_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    arts = dump.latest_articles(dump.parse_articles(lines))
+    arts = dump.latest_articles(_parsed_dump(spark, dump_path, quarantine_path))
     ranks = pagerank.pagerank_open(graph.distinct_links(graph.extract_links(arts)), rounds).ranks
     top = top_ranked(ranks, k)
     sinks.write_rank_report(top, report_path, "open")
@@ -154,10 +162,8 @@ def run_top_pages_closed(spark: SparkSession, dump_path: str, report_path: str,
     once, rank it, optionally store the full ranking at ``ranks_path``, and
     write ``TITLE page has rank: RANK`` lines best first to ``report_path``.
     """
-    lines = tables.read_table(spark, dump_path, tables.ARTICLE_LINES)
-    if quarantine_path:
-        dump.malformed_article_lines(lines).write.mode("overwrite").parquet(quarantine_path)
-    ranks = closed_ranks(dump.latest_articles(dump.parse_articles(lines)), iterations=rounds)
+    arts = dump.latest_articles(_parsed_dump(spark, dump_path, quarantine_path))
+    ranks = closed_ranks(arts, iterations=rounds)
     if ranks_path:
         ranks.write.mode("overwrite").parquet(ranks_path)
     top = top_ranked(ranks, k)

@@ -23,6 +23,10 @@ ID_PATTERN = r"^-?[0-9]+$"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
+# Layout of the split dump table; ``malformed`` is its partition column.
+SPLIT_SCHEMA = ("line_id bigint, dump_file string, value string, id bigint, title string, "
+                "modified timestamp, xml string, reason string, malformed boolean")
+
 UNDER_2_FIELDS = "under_2_fields"
 UNDER_4_FIELDS = "under_4_fields"
 BAD_ID = "bad_id"
@@ -84,6 +88,30 @@ def malformed_article_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "dump_file", "value", "reason"))
 
 
+def split_dump(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Classify dump lines in one pass and write them to ``folder``,
+    partitioned into parsed and malformed lines.
+
+    Returns ``(parsed, quarantine)`` read back from the two partitions, so
+    callers continue from files (lineage ends here) and never parse the dump
+    twice.  Parsed rows do not keep the raw line; quarantined rows keep only
+    the raw line and the reason.
+    """
+    malformed = F.col("reason").isNotNull()
+    (classify_article_lines(lines)
+     .select("line_id", "dump_file",
+             F.when(malformed, F.col("value")).alias("value"),
+             "id", "title", "modified", "xml", "reason", malformed.alias("malformed"))
+     .write.partitionBy("malformed").parquet(folder))
+    spark = lines.sparkSession
+    split = spark.read.schema(SPLIT_SCHEMA).parquet(folder)
+    parsed = (split.where(~F.col("malformed"))
+              .select("line_id", "dump_file", "id", "title", "modified", "xml"))
+    quarantine = (split.where(F.col("malformed"))
+                  .select("line_id", "dump_file", "value", "reason"))
+    return parsed, quarantine
+
+
 def parse_counts(lines: DataFrame) -> DataFrame:
     """Lines per outcome: ``outcome`` is ``parsed``, ``skipped`` (fewer than two
     fields) or ``malformed``, with ``lines``."""

@@ -47,3 +47,14 @@ def test_closed_graph_tables(spark, sf0001, scratch):
                                             f"{scratch}/v", f"{scratch}/e")
     assert vertices.count() == article_plans.closed_vertices(spark, sf0001).count()
     assert edges.count() == article_plans.closed_edges(spark, sf0001).count()
+
+
+def test_split_dump_equals_parse_and_quarantine(spark, sf0001, scratch):
+    from lexirank.sources import articles as dump
+    from lexirank.sources import tables
+
+    lines = tables.read_table(spark, os.path.join(sf0001, "article_lines.parquet"), tables.ARTICLE_LINES)
+    parsed, quarantine = dump.split_dump(lines, f"{scratch}/split")
+    assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, dump.parse_articles(lines).collect()))
+    assert sorted(map(tuple, quarantine.collect())) == \
+        sorted(map(tuple, dump.malformed_article_lines(lines).collect()))
