@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some queries return.
+"""Expected-result SQL (DuckDB dialect) stating what some queries return.
 
 Each ``<query>.sql`` file is a statement over the input tables registered as
 views under their own names.  A first line ``-- uses: a, b`` names shared
@@ -19,7 +19,7 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the queries that have reference SQL."""
+    """Names of the queries that have an expected-result statement."""
     shared = {"corpus_tokens", "corpus_pairs", "dictionary_terms", "parsed_articles",
               "current_articles", "article_links", "closed_graph"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)

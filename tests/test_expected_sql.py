@@ -1,4 +1,4 @@
-"""Queries against their reference SQL, run by DuckDB on the same tables.
+"""Queries against their expected-result SQL, run by DuckDB on the same tables.
 
 Rows are compared as multisets; doubles at 9 significant digits (the two
 engines sum in different orders), timestamps as naive UTC.
@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from lexirank.plans import articles, corpus, names, ranking
-from lexirank.plans import sql as reference_sql
+from lexirank.plans import sql as expected_sql
 
 TABLES = ["corpus_lines", "dictionary_lines", "article_lines", "name_lines", "listing_pages"]
 
@@ -67,18 +67,18 @@ def _duck(folder: str, name: str):
     con.execute("SET TimeZone = 'UTC'")
     for table in TABLES:
         con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{folder}/{table}.parquet')")
-    return con.execute(reference_sql.statement(name)).fetchall()
+    return con.execute(expected_sql.statement(name)).fetchall()
 
 
 def test_every_statement_has_a_query():
-    assert set(reference_sql.available()) <= set(QUERIES)
+    assert set(expected_sql.available()) <= set(QUERIES)
 
 
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_query_matches_reference_sql(spark, data_dir, folder_name, name):
-    if name not in reference_sql.available():
-        pytest.skip("no reference statement")
+def test_query_matches_expected_sql(spark, data_dir, folder_name, name):
+    if name not in expected_sql.available():
+        pytest.skip("no expected-result statement")
     folder = os.path.join(data_dir, folder_name)
     expected = _rows(_duck(folder, name))
     got = _rows(QUERIES[name](spark, folder).collect())

@@ -106,7 +106,7 @@ def test_graph_counts(six):
     assert graph.distinct_links(graph.extract_links(six)).select("src").distinct().count() == 4
 
 
-def test_open_pagerank_fixture(six):
+def test_open_pagerank_six_articles(six):
     dlinks = graph.distinct_links(graph.extract_links(six))
     one = as_dict(pagerank.pagerank_open(dlinks, 1).ranks, "title", "rank")
     expected_one = {"A": 1.283333, "B": 0.575, "C": 0.858333, "E": 0.433333, "X": 0.575, "c": 0.575}
@@ -125,13 +125,13 @@ def test_open_pagerank_fixture(six):
     (1.0, False, {"A": 0.636429, "B": 0.555135, "C": 1.186465, "D": 0.15, "E": 0.508929, "F": 0.15}),
     (0.15, False, {"A": 0.498296, "B": 0.418554, "C": 0.840357, "D": 0.15, "E": 0.370796, "F": 0.15}),
 ])
-def test_closed_pagerank_fixture(six, initial, normalize, expected):
+def test_closed_pagerank_six_articles(six, initial, normalize, expected):
     ranks = closed_ranks(six, initial=initial, normalize=normalize)
     got = {r.title: round(r.rank, 6) for r in ranks.collect()}
     assert got == expected
 
 
-def test_named_pages_fixture(spark, six):
+def test_named_pages_six_articles(spark, six):
     names = spark.createDataFrame([(n,) for n in ["B", "B", "E", "a", "X"]], "name string")
     got = [r.title for r in filter_by_names(closed_ranks(six), names).collect()]
     assert sorted(got) == ["B", "E"]

@@ -84,7 +84,7 @@ def test_tokens_of_seven_lines(spark):
     }
 
 
-def test_contract_examples(spark):
+def test_documented_examples(spark):
     tokens = corpus_tokens(corpus(spark, [" a  b ", "A\tb b"])).orderBy("line_id", "position").collect()
     assert [(t.line_id, t.position, t.term) for t in tokens] == [
         (1, 1, ""), (1, 2, "a"), (1, 3, ""), (1, 4, "b"), (2, 1, "A\tb"), (2, 2, "b")]
