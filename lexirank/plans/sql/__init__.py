@@ -21,7 +21,7 @@ def _read(name: str) -> str:
 def available() -> list[str]:
     """Names of the queries that have an expected-result statement."""
     shared = {"corpus_tokens", "corpus_pairs", "dictionary_terms", "parsed_articles",
-              "current_articles", "article_links", "closed_graph"}
+              "current_articles", "article_links", "closed_graph", "closed_ranks"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)
 
 
