@@ -36,6 +36,11 @@ DAMPING = 0.85
 ROUNDS = 5
 
 
+# Folders written by ``checkpointed`` in this process, keyed by the id of the
+# DataFrame that reads them; only these are ever deleted by ``release``.
+_MATERIALIZED: dict[int, str] = {}
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """Materialise ``df`` as a parquet table in the session's shared folder
     and continue from that table.
@@ -48,18 +53,24 @@ def checkpointed(df: DataFrame) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, "materialized")
     df.write.parquet(path)
-    return spark.read.parquet(path)
+    result = spark.read.parquet(path)
+    _MATERIALIZED[id(result)] = path
+    return result
 
 
 def release(spark: SparkSession, df: DataFrame | None) -> None:
-    """Delete the folder behind a table made by :func:`checkpointed`."""
+    """Delete the folder that :func:`checkpointed` wrote for ``df``.
+
+    Frames not returned by :func:`checkpointed` in this process are left
+    alone, whatever files they read.
+    """
     if df is None:
         return
-    for path in df.inputFiles()[:1]:
-        jpath = spark._jvm.org.apache.hadoop.fs.Path(path).getParent()
-        fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-        if jpath.getName().startswith("materialized-"):
-            fs.delete(jpath, True)
+    path = _MATERIALIZED.pop(id(df), None)
+    if path is None:
+        return
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
 # --- open PageRank ---------------------------------------------------------
@@ -195,8 +206,8 @@ def release_prepared(spark: SparkSession, vertex_ids: DataFrame, weights: DataFr
     """Drop the cached graph and delete the tables it was read from."""
     weights.unpersist()
     vertex_ids.unpersist()
-    release(spark, weights)
-    release(spark, vertex_ids)
+    for table in _PREPARED_TABLES.pop(id(weights), ()):
+        release(spark, table)
 
 
 def prepared_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -207,12 +218,18 @@ def prepared_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, Da
     round joins them with the rank vector without moving edges and plans
     only the rounds themselves.
     """
-    vertex_ids = checkpointed(vertices.select("vertex")).persist(StorageLevel.MEMORY_AND_DISK)
-    weights = (checkpointed(closed_weights(edges)).repartition("src")
-               .persist(StorageLevel.MEMORY_AND_DISK))
+    vertex_table = checkpointed(vertices.select("vertex"))
+    weight_table = checkpointed(closed_weights(edges))
+    vertex_ids = vertex_table.persist(StorageLevel.MEMORY_AND_DISK)
+    weights = weight_table.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    _PREPARED_TABLES[id(weights)] = (vertex_table, weight_table)
     return vertex_ids, weights
 
 
+# The written tables behind each prepared graph, for release after the loop.
+_PREPARED_TABLES: dict[int, tuple[DataFrame, DataFrame]] = {}
+
+
 def closed_round_with_change(weights: DataFrame, ranks: DataFrame,
                              damping: float = DAMPING) -> DataFrame:
     """One round that also carries each vertex's previous rank: ``vertex,
