@@ -93,17 +93,17 @@ def test_article_ingest_is_order_independent(spark, scratch):
     full = [article(1, "A", ["B"], "2031-01-01T00:00:00Z"), article(2, "B", ["A"]), "junk"]
     delta = [article(1, "A", ["B", "A"], "2031-02-01T00:00:00Z")]
     expected = dump.latest_articles(dump.parse_articles(article_lines(spark, full + delta)))
-    paths = article_streams.IngestPaths(f"{scratch}/rev", f"{scratch}/q", f"{scratch}/ck")
+    paths = article_streams.IngestPaths(f"{scratch}/articles", f"{scratch}/q", f"{scratch}/ck")
     source = f"{scratch}/dump"
     # Delta first, then the full dump: the newer revision must still win.
     for batch in (delta, full):
         (article_lines(spark, batch).withColumn("line_id", F.col("line_id") + (100 if batch is delta else 0))
          .coalesce(1).write.mode("append").parquet(source))
         article_streams.run_ingest(spark, article_streams.dump_stream(spark, source), paths)
-    current = article_streams.current_articles(spark, paths.revisions)
+    current = article_streams.current_articles(spark, paths.articles)
     assert as_dict(current, "id", "xml") == as_dict(expected, "id", "xml")
     assert article_streams.quarantined_lines(spark, paths.quarantine).count() == 1
-    counts = as_dict(article_streams.in_link_counts(spark, paths.revisions), "vertex", "in_edges")
+    counts = as_dict(article_streams.in_link_counts(spark, paths.articles), "vertex", "in_edges")
     assert counts == {"a": 2, "b": 1}
 
 
