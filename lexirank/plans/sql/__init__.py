@@ -21,14 +21,21 @@ def _read(name: str) -> str:
 def available() -> list[str]:
     """Names of the queries that have an expected-result statement."""
     shared = {"corpus_tokens", "corpus_pairs", "dictionary_terms", "parsed_articles",
-              "current_articles", "article_links", "closed_graph", "closed_ranks"}
+              "current_articles", "article_links", "closed_graph", "closed_ranks", "open_ranks"}
     return sorted(p.stem for p in _HERE.glob("*.sql") if p.stem not in shared)
 
 
 def statement(name: str) -> str:
-    """The full statement for ``name`` with its shared CTEs resolved."""
+    """The full statement for ``name`` with its shared CTEs resolved.
+
+    A file whose first line is ``-- same as: other`` states that the query
+    returns exactly the rows of ``other`` (a maintained result and its batch
+    counterpart).
+    """
     body = _read(name)
     first = body.splitlines()[0] if body else ""
+    if first.startswith("-- same as:"):
+        return statement(first[len("-- same as:"):].strip())
     uses: list[str] = []
     if first.startswith("-- uses:"):
         uses = [u.strip() for u in first[len("-- uses:"):].split(",") if u.strip()]
