@@ -13,7 +13,7 @@ from lexirank.plans import names, ranking
 from lexirank.session import get_session
 
 
-def main(argv: list[str] | None = None) -> None:
+def main(argv: list[str] | None = None, stop_session: bool = True) -> None:
     parser = argparse.ArgumentParser(prog="lexirank")
     parser.add_argument("job")
     parser.add_argument("--corpus")
@@ -49,7 +49,8 @@ def main(argv: list[str] | None = None) -> None:
         jobs.run_listing_names(spark, args.pages, args.output, args.side_output or f"{args.output}-failed")
     else:
         parser.error(f"unknown job {args.job}")
-    spark.stop()
+    if stop_session:
+        spark.stop()
 
 
 if __name__ == "__main__":

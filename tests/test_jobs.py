@@ -58,3 +58,12 @@ def test_split_dump_equals_parse_and_quarantine(spark, sf0001, scratch):
     assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, dump.parse_articles(lines).collect()))
     assert sorted(map(tuple, quarantine.collect())) == \
         sorted(map(tuple, dump.malformed_article_lines(lines).collect()))
+
+
+def test_command_line_word_count(spark, sf0001, scratch):
+    from lexirank.__main__ import main
+
+    out = f"{scratch}/cli-counts"
+    main(["word-count", "--corpus", os.path.join(sf0001, "corpus_lines.parquet"), "--output", out],
+         stop_session=False)
+    assert glob.glob(os.path.join(out, "part-*"))
