@@ -213,21 +213,20 @@ def release_prepared(spark: SparkSession, vertex_ids: DataFrame, weights: DataFr
 def prepared_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Vertex ids and edge weights ready for the rounds.
 
-    Both are written once (which ends their lineage at files), then the
-    weights are hash-partitioned by source and kept in memory, so every
-    round joins them with the rank vector without moving edges and plans
-    only the rounds themselves.
+    The weights are written once (which ends the edge lineage at files), then
+    hash-partitioned by source and kept in memory, so every round joins them
+    with the rank vector without moving edges.  The vertex ids are cached as
+    they are.
     """
-    vertex_table = checkpointed(vertices.select("vertex"))
     weight_table = checkpointed(closed_weights(edges))
-    vertex_ids = vertex_table.persist(StorageLevel.MEMORY_AND_DISK)
+    vertex_ids = vertices.select("vertex").persist(StorageLevel.MEMORY_AND_DISK)
     weights = weight_table.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
-    _PREPARED_TABLES[id(weights)] = (vertex_table, weight_table)
+    _PREPARED_TABLES[id(weights)] = (weight_table,)
     return vertex_ids, weights
 
 
 # The written tables behind each prepared graph, for release after the loop.
-_PREPARED_TABLES: dict[int, tuple[DataFrame, DataFrame]] = {}
+_PREPARED_TABLES: dict[int, tuple[DataFrame, ...]] = {}
 
 
 def closed_round_with_change(weights: DataFrame, ranks: DataFrame,

@@ -225,19 +225,19 @@ def corpus_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct terms (1% target error).
+    """HyperLogLog++ estimate of the number of distinct terms (0.5% target error).
 
     Redelivered copies hold the same terms, so the estimate skips the
     deduplication shuffle entirely.
     """
     tokens = corpus_tokens(_corpus(spark, tables_dir), dedup=False)
-    return tokens.agg(F.approx_count_distinct("term", rsd=0.01).cast("double").alias("terms_estimate"))
+    return tokens.agg(F.approx_count_distinct("term", rsd=0.005).cast("double").alias("terms_estimate"))
 
 
 def approx_distinct_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of the number of distinct pairs (1% target error)."""
+    """HyperLogLog++ estimate of the number of distinct pairs (0.5% target error)."""
     pairs = corpus_pairs(_corpus(spark, tables_dir), dedup=False)
-    return pairs.agg(F.approx_count_distinct("pair", rsd=0.01).cast("double").alias("pairs_estimate"))
+    return pairs.agg(F.approx_count_distinct("pair", rsd=0.005).cast("double").alias("pairs_estimate"))
 
 
 def heavy_hitters(counts: DataFrame, column: str, share: float = HEAVY_HITTER_SHARE,
