@@ -34,6 +34,10 @@ from lexirank.session import new_folder
 
 DAMPING = 0.85
 ROUNDS = 5
+# A source whose edge rows exceed this many, and a share of the table, is
+# split into SALT_PIECES pieces in the round join.
+HOT_MIN_ROWS = 100_000
+SALT_PIECES = 16
 
 
 # Folders written by ``checkpointed`` in this process, keyed by the id of the
@@ -73,13 +77,70 @@ def release(spark: SparkSession, df: DataFrame | None) -> None:
     jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
 
 
+# --- skewed sources --------------------------------------------------------
+
+def hot_sources(weights: DataFrame, degree: str = "out_degree",
+                min_rows: int | None = None) -> list:
+    """Sources with more edge rows than a task should join alone.
+
+    A source is hot when its out-degree exceeds both ``min_rows`` and a
+    quarter of an even partition's share (edges / (4 * shuffle partitions)).
+    At most ``4 * partitions`` sources can pass the second test, so the list
+    is bounded by construction.
+    """
+    spark = weights.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    total = weights.count()
+    floor = HOT_MIN_ROWS if min_rows is None else min_rows
+    limit = max(total // (4 * partitions), floor)
+    rows = weights.where(F.col(degree) > limit).select("src").distinct().collect()
+    return [r["src"] for r in rows]
+
+
+def salted_weights(weights: DataFrame, hot: list) -> DataFrame:
+    """Edge weights with a ``salt``: a hot source's edges spread over
+    ``SALT_PIECES`` pieces by a hash of the target, other sources use 0."""
+    if not hot:
+        return weights.withColumn("salt", F.lit(0))
+    salt = F.when(F.col("src").isin(hot), F.pmod(F.xxhash64("dst"), F.lit(SALT_PIECES)))
+    return weights.withColumn("salt", F.coalesce(salt, F.lit(0)).cast("int"))
+
+
+def salted_ranks(ranks: DataFrame, key: str, hot: list) -> DataFrame:
+    """Rank rows repeated once per salt piece for hot sources (one row
+    otherwise), ready to join :func:`salted_weights` on key and salt."""
+    if not hot:
+        return ranks.withColumn("salt", F.lit(0))
+    pieces = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(SALT_PIECES - 1))) \
+        .otherwise(F.array(F.lit(0)))
+    return ranks.withColumn("salt", F.explode(pieces))
+
+
+def partition_columns(hot: list) -> list[str]:
+    """Layout of the cached edges: by source, and by salt once any is hot,
+    matching the keys of the round join."""
+    return ["src", "salt"] if hot else ["src"]
+
+
+def _join_edges(weights: DataFrame, ranks: DataFrame, key: str, hot: list,
+                how: str = "inner") -> DataFrame:
+    """Join edge weights to ranks on source, salted when sources are hot."""
+    if not hot:
+        return ranks.join(weights, ranks[key] == weights["src"], how) if how == "left" \
+            else weights.join(ranks, weights["src"] == ranks[key])
+    r = salted_ranks(ranks, key, hot).withColumnRenamed("salt", "_salt")
+    cond = (r[key] == weights["src"]) & (r["_salt"] == weights["salt"])
+    return r.join(weights, cond, how) if how == "left" else weights.join(r, cond)
+
+
 # --- open PageRank ---------------------------------------------------------
 
 def open_edges(dlinks: DataFrame) -> DataFrame:
-    """``src, dst, weight`` with weight ``1 / out_degree(src)`` over distinct links."""
+    """``src, dst, weight, out_degree`` with weight ``1 / out_degree(src)``
+    over distinct links."""
     degree = dlinks.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     return (dlinks.join(degree, "src")
-            .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("weight")))
+            .select("src", "dst", (F.lit(1.0) / F.col("out_degree")).alias("weight"), "out_degree"))
 
 
 def open_seed(edges: DataFrame) -> DataFrame:
@@ -87,9 +148,9 @@ def open_seed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("title")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def open_contributions(edges: DataFrame, ranks: DataFrame) -> DataFrame:
+def open_contributions(edges: DataFrame, ranks: DataFrame, hot: list | None = None) -> DataFrame:
     """``src, dst, share`` for every link whose source holds a rank."""
-    return (edges.join(ranks, edges["src"] == ranks["title"])
+    return (_join_edges(edges, ranks, "title", hot or [])
             .select("src", "dst", (F.col("rank") * F.col("weight")).alias("share")))
 
 
@@ -108,7 +169,8 @@ class OpenRun:
 
 
 def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float = DAMPING,
-                  checkpoint_every: int = 5, with_stats: bool = False) -> OpenRun:
+                  checkpoint_every: int = 5, with_stats: bool = False,
+                  hot_min_rows: int | None = None) -> OpenRun:
     """Open PageRank over distinct exact-string links.
 
     With ``with_stats`` each round is materialised and counted (contributions
@@ -117,13 +179,15 @@ def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float =
     """
     spark = dlinks.sparkSession
     edge_table = checkpointed(open_edges(dlinks))
-    edges = edge_table.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    hot = hot_sources(edge_table, min_rows=hot_min_rows)
+    edges = (salted_weights(edge_table, hot).repartition(*partition_columns(hot))
+             .persist(StorageLevel.MEMORY_AND_DISK))
     ranks = open_seed(edges)
     stats: list[tuple[int, int, int]] = []
     previous: DataFrame | None = None
     try:
         for round_no in range(1, iterations + 1):
-            contributions = open_contributions(edges, ranks)
+            contributions = open_contributions(edges, ranks, hot)
             if with_stats:
                 contributions = contributions.persist(StorageLevel.MEMORY_AND_DISK)
                 sent = contributions.count()
@@ -144,21 +208,22 @@ def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float =
 # --- closed PageRank -------------------------------------------------------
 
 def closed_weights(edges: DataFrame) -> DataFrame:
-    """Parallel edges collapsed: ``src, dst, weight = multiplicity / out_degree``."""
+    """Parallel edges collapsed: ``src, dst, weight = multiplicity /
+    out_degree, out_degree``."""
     multiplicity = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
     degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
     return (multiplicity.join(degree, "src")
-            .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("weight")))
+            .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("weight"), "out_degree"))
 
 
 def closed_round(weights: DataFrame, ranks: DataFrame, vertex_ids: DataFrame,
-                 damping: float = DAMPING) -> DataFrame:
+                 damping: float = DAMPING, hot: list | None = None) -> DataFrame:
     """One synchronous round over all vertices: ``vertex, rank``.
 
     Vertices join the contributions as zero rows inside the same aggregate,
     so vertices without in-links are ranked without an extra join.
     """
-    sent = (weights.join(ranks, weights["src"] == ranks["vertex"])
+    sent = (_join_edges(weights, ranks, "vertex", hot or [])
             .select(F.col("dst").alias("vertex"), (F.col("rank") * F.col("weight")).alias("c")))
     zeros = vertex_ids.select("vertex", F.lit(0.0).alias("c"))
     return (sent.unionByName(zeros).groupBy("vertex").agg(F.sum("c").alias("received"))
@@ -180,19 +245,19 @@ def rescale_to_vertex_count(ranks: DataFrame) -> DataFrame:
 
 def pagerank_closed(vertices: DataFrame, edges: DataFrame, iterations: int = ROUNDS,
                     damping: float = DAMPING, initial: float = 1.0, normalize: bool = True,
-                    checkpoint_every: int = 5) -> DataFrame:
+                    checkpoint_every: int = 5, hot_min_rows: int | None = None) -> DataFrame:
     """Closed PageRank: ``vertex, rank`` for every vertex.
 
     ``initial=0.15, normalize=False`` gives the behaviour of older releases
     (start at 0.15, no rescaling).
     """
     spark = vertices.sparkSession
-    vertex_ids, weights = prepared_graph(vertices, edges)
+    vertex_ids, weights, hot = prepared_graph(vertices, edges, hot_min_rows)
     ranks = vertex_ids.select("vertex", F.lit(float(initial)).alias("rank"))
     previous: DataFrame | None = None
     try:
         for round_no in range(1, iterations + 1):
-            ranks = closed_round(weights, ranks, vertex_ids, damping)
+            ranks = closed_round(weights, ranks, vertex_ids, damping, hot)
             if round_no % checkpoint_every == 0 or round_no == iterations:
                 ranks = checkpointed(ranks)
                 release(spark, previous)
@@ -210,19 +275,23 @@ def release_prepared(spark: SparkSession, vertex_ids: DataFrame, weights: DataFr
         release(spark, table)
 
 
-def prepared_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+def prepared_graph(vertices: DataFrame, edges: DataFrame,
+                   hot_min_rows: int | None = None) -> tuple[DataFrame, DataFrame, list]:
     """Vertex ids and edge weights ready for the rounds.
 
     The weights are written once (which ends the edge lineage at files), then
-    hash-partitioned by source and kept in memory, so every round joins them
-    with the rank vector without moving edges.  The vertex ids are cached as
-    they are.
+    hash-partitioned by source (and salt, for hot sources) and kept in
+    memory, so every round joins them with the rank vector without moving
+    edges.  The vertex ids are cached as they are.  Also returns the hot
+    sources (see :func:`hot_sources`).
     """
     weight_table = checkpointed(closed_weights(edges))
+    hot = hot_sources(weight_table, min_rows=hot_min_rows)
     vertex_ids = vertices.select("vertex").persist(StorageLevel.MEMORY_AND_DISK)
-    weights = weight_table.repartition("src").persist(StorageLevel.MEMORY_AND_DISK)
+    weights = (salted_weights(weight_table, hot).repartition(*partition_columns(hot))
+               .persist(StorageLevel.MEMORY_AND_DISK))
     _PREPARED_TABLES[id(weights)] = (weight_table,)
-    return vertex_ids, weights
+    return vertex_ids, weights, hot
 
 
 # The written tables behind each prepared graph, for release after the loop.
@@ -230,7 +299,7 @@ _PREPARED_TABLES: dict[int, tuple[DataFrame, ...]] = {}
 
 
 def closed_round_with_change(weights: DataFrame, ranks: DataFrame,
-                             damping: float = DAMPING) -> DataFrame:
+                             damping: float = DAMPING, hot: list | None = None) -> DataFrame:
     """One round that also carries each vertex's previous rank: ``vertex,
     rank, previous``.
 
@@ -238,7 +307,7 @@ def closed_round_with_change(weights: DataFrame, ranks: DataFrame,
     weights yields, per row, the vertex itself (a zero share carrying its
     old rank) and the share it sends, so the plan stays linear in rounds.
     """
-    joined = ranks.join(weights, ranks["vertex"] == weights["src"], "left")
+    joined = _join_edges(weights, ranks, "vertex", hot or [], how="left")
     rows = F.explode(F.array(
         F.struct(F.col("vertex").alias("v"), F.lit(0.0).alias("c"), F.col("rank").alias("p")),
         F.struct(F.col("dst").alias("v"), (F.col("rank") * F.col("weight")).alias("c"),
@@ -264,7 +333,7 @@ def pagerank_closed_converged(vertices: DataFrame, edges: DataFrame, tolerance:
     checkpointed every ``checkpoint_every`` rounds, which truncates lineage.
     """
     spark = vertices.sparkSession
-    vertex_ids, weights = prepared_graph(vertices, edges)
+    vertex_ids, weights, hot = prepared_graph(vertices, edges)
     ranks = vertex_ids.select("vertex", F.lit(1.0).alias("rank"))
     rounds = 0
     held: DataFrame | None = None
@@ -272,7 +341,7 @@ def pagerank_closed_converged(vertices: DataFrame, edges: DataFrame, tolerance:
     try:
         while rounds < max_rounds:
             rounds += 1
-            step = closed_round_with_change(weights, ranks, damping)
+            step = closed_round_with_change(weights, ranks, damping, hot)
             if rounds % checkpoint_every == 0:
                 step = checkpointed(step)
                 written.append(step)
@@ -319,7 +388,7 @@ def resumable_pagerank_closed(spark: SparkSession, vertices: DataFrame, edges: D
         if done(n):
             start = n
             break
-    vertex_ids, weights = prepared_graph(vertices, edges)
+    vertex_ids, weights, hot = prepared_graph(vertices, edges)
     if start:
         ranks = spark.read.parquet(f"{state_dir}/round={start}")
     else:
@@ -328,7 +397,7 @@ def resumable_pagerank_closed(spark: SparkSession, vertices: DataFrame, edges: D
         for round_no in range(start + 1, iterations + 1):
             if stop_after is not None and round_no > stop_after:
                 return None
-            new = closed_round(weights, ranks, vertex_ids, damping)
+            new = closed_round(weights, ranks, vertex_ids, damping, hot)
             new.write.mode("overwrite").parquet(f"{state_dir}/round={round_no}")
             ranks = spark.read.parquet(f"{state_dir}/round={round_no}")
     finally:

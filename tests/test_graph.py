@@ -196,3 +196,32 @@ def test_hash32_identity_merges_colliding_titles(spark):
     assert as_dict(vertices, "vertex", "title") == {3117: "An", java_hash("z"): "Z"}
     ranks = closed_ranks(arts, identity="hash32")
     assert ranks.where(F.col("title") == "An").count() == 1
+
+
+@settings(max_examples=6, deadline=None)
+@given(graph_strategy)
+def test_salted_rounds_match_models(spark, links):
+    dlinks = spark.createDataFrame(links, "src string, dst string").distinct()
+    got_open = as_dict(pagerank.pagerank_open(dlinks, 5, hot_min_rows=0).ranks, "title", "rank")
+    want_open = open_pagerank(links)
+    assert set(got_open) == set(want_open)
+    for k, v in want_open.items():
+        assert got_open[k] == pytest.approx(v, rel=1e-12)
+    names = sorted({s for s, _ in links})
+    edges = [(s, t) for s, t in links if t in names]
+    vertices = spark.createDataFrame([(v,) for v in names], "vertex string")
+    edge_df = spark.createDataFrame(edges, "src string, dst string") if edges else \
+        spark.createDataFrame([], "src string, dst string")
+    got = as_dict(pagerank.pagerank_closed(vertices, edge_df, hot_min_rows=0), "vertex", "rank")
+    for k, v in closed_pagerank(names, edges).items():
+        assert got[k] == pytest.approx(v, rel=1e-12)
+
+
+def test_hot_sources_are_bounded(spark):
+    rows = [("hub", str(i), 1.0, 400) for i in range(400)] + [(f"s{i}", "hub", 1.0, 1) for i in range(40)]
+    weights = spark.createDataFrame(rows, "src string, dst string, weight double, out_degree bigint")
+    assert pagerank.hot_sources(weights, min_rows=0) == ["hub"]
+    assert pagerank.hot_sources(weights) == []
+    salted = pagerank.salted_weights(weights, ["hub"])
+    pieces = {r.salt for r in salted.where("src = 'hub'").collect()}
+    assert len(pieces) > 1 and pieces <= set(range(pagerank.SALT_PIECES))
