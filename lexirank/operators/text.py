@@ -81,7 +81,6 @@ def pair_occurrences(pieces: DataFrame, keep: Sequence[str] = (), text: str = "t
     right = raw_second if join_raw else trim_controls(raw_second)
     return (
         pieces.select("line_id", "piece", *keep, tokens.alias("tokens"))
-        .where(F.size("tokens") > 1)
         .select("line_id", "piece", *keep, "tokens",
                 F.posexplode("tokens").alias("pos", "raw"))
         .where(F.col("pos") < F.size("tokens") - 1)
