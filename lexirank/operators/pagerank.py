@@ -90,9 +90,11 @@ def hot_sources(weights: DataFrame, degree: str = "out_degree",
     """
     spark = weights.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    total = weights.count()
+    stats = weights.agg(F.count(F.lit(1)).alias("rows"), F.max(degree).alias("top")).first()
     floor = HOT_MIN_ROWS if min_rows is None else min_rows
-    limit = max(total // (4 * partitions), floor)
+    limit = max(stats["rows"] // (4 * partitions), floor)
+    if stats["top"] is None or stats["top"] <= limit:
+        return []
     rows = weights.where(F.col(degree) > limit).select("src").distinct().collect()
     return [r["src"] for r in rows]
 
