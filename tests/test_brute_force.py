@@ -91,3 +91,25 @@ def test_target_heavy_hitters(spark, sf001):
     got = {r.dst: r.links_estimate for r in articles.approx_top_targets(spark, sf001).collect()}
     assert {d for d, n in counts.items() if n >= 0.001 * total} <= set(got)
     assert all(counts[d] >= 0.0008 * total for d in got)
+
+
+def test_iteration_stats_match_model(spark, sf001):
+    from lexirank.plans import ranking
+
+    links = [(r.src, r.dst) for r in articles.distinct_links(spark, sf001).collect()]
+    out: dict[str, list[str]] = {}
+    for s, t in links:
+        out.setdefault(s, []).append(t)
+    ranks = {s: 1.0 for s in out}
+    expected = []
+    for round_no in range(1, 6):
+        sent = sum(len(out[s]) for s in ranks if s in out)
+        received: dict[str, float] = {}
+        for s, r in ranks.items():
+            for t in out.get(s, ()):
+                received[t] = received.get(t, 0.0) + r / len(out[s])
+        ranks = {t: 0.15 + 0.85 * v for t, v in received.items()}
+        expected.append((round_no, sent, len(ranks)))
+    got = [(r["round"], r.n_contributions, r.n_ranks)
+           for r in ranking.iteration_stats(spark, sf001).orderBy("round").collect()]
+    assert got == expected
