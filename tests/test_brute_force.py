@@ -113,3 +113,20 @@ def test_iteration_stats_match_model(spark, sf001):
     got = [(r["round"], r.n_contributions, r.n_ranks)
            for r in ranking.iteration_stats(spark, sf001).orderBy("round").collect()]
     assert got == expected
+
+
+def test_rank_report_lines_match_expected_ranking(spark, sf001):
+    from lexirank.functions.ranks import jvm_double_string
+    from lexirank.plans import ranking
+    from lexirank.plans import sql as expected_sql
+
+    con = duckdb.connect()
+    for table in ["corpus_lines", "dictionary_lines", "article_lines", "name_lines", "listing_pages"]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sf001, table)}.parquet')")
+    best = con.execute(expected_sql.statement("top_pages_closed")).fetchall()
+    rows = ranking.write_rank_report(spark, sf001).orderBy("position").collect()
+    assert [r.position for r in rows] == list(range(1, len(best) + 1))
+    assert [r.title for r in rows] == [t for t, _ in best]
+    for r in rows:
+        assert r.line == f"{r.title} page has rank: {jvm_double_string(r.rank)}"
+        assert abs(r.rank - dict(best)[r.title]) <= 1e-9 * r.rank
