@@ -130,3 +130,30 @@ def test_rank_report_lines_match_expected_ranking(spark, sf001):
     for r in rows:
         assert r.line == f"{r.title} page has rank: {jvm_double_string(r.rank)}"
         assert abs(r.rank - dict(best)[r.title]) <= 1e-9 * r.rank
+
+
+def test_top_listed_pages_match_parser_names(spark, sf001):
+    import html
+    from decimal import Decimal
+
+    from lexirank.plans import sql as expected_sql
+
+    con = duckdb.connect()
+    for table in ["corpus_lines", "dictionary_lines", "article_lines", "name_lines", "listing_pages"]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sf001, table)}.parquet')")
+    closed = con.execute(expected_sql.statement("pagerank_closed")).fetchall()
+    pages = con.execute("SELECT html FROM listing_pages WHERE http_status = 200 AND html IS NOT NULL").fetchall()
+    listed = set()
+    for (body,) in pages:
+        parser = IconParser()
+        parser.feed(body)
+        parser.close()
+        listed |= {html.unescape(n) for n in parser.names}
+
+    def key(row):
+        rank = float(f"{Decimal(row[2]):.11e}")
+        return (-rank, row[1].encode("utf-8"))
+
+    expected = [r[1] for r in sorted((r for r in closed if r[1] in listed), key=key)[:100]]
+    got = [r.title for r in names.top_listed_pages(spark, sf001).collect()]
+    assert sorted(got) == sorted(expected)
