@@ -157,3 +157,22 @@ def test_top_listed_pages_match_parser_names(spark, sf001):
     expected = [r[1] for r in sorted((r for r in closed if r[1] in listed), key=key)[:100]]
     got = [r.title for r in names.top_listed_pages(spark, sf001).collect()]
     assert sorted(got) == sorted(expected)
+
+
+def test_listing_name_counts_match_parser(spark, sf001):
+    import html
+
+    rows = duckdb.sql(f"SELECT url, html FROM '{os.path.join(sf001, 'listing_pages.parquet')}' "
+                      "WHERE http_status = 200 AND html IS NOT NULL").fetchall()
+    icons: dict[str, int] = {}
+    urls: dict[str, set[str]] = {}
+    for url, body in rows:
+        parser = IconParser()
+        parser.feed(body)
+        parser.close()
+        for name in parser.names:
+            name = html.unescape(name)
+            icons[name] = icons.get(name, 0) + 1
+            urls.setdefault(name, set()).add(url)
+    got = {html.unescape(r.name): (r.icons, r.urls) for r in names.listing_name_counts(spark, sf001).collect()}
+    assert got == {n: (icons[n], len(urls[n])) for n in icons}
