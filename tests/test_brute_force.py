@@ -176,3 +176,38 @@ def test_listing_name_counts_match_parser(spark, sf001):
             urls.setdefault(name, set()).add(url)
     got = {html.unescape(r.name): (r.icons, r.urls) for r in names.listing_name_counts(spark, sf001).collect()}
     assert got == {n: (icons[n], len(urls[n])) for n in icons}
+
+
+def test_hash32_ranking_matches_model(spark, sf001):
+    from decimal import Decimal
+
+    from lexirank.plans import ranking
+    from lexirank.plans import sql as expected_sql
+    from tests.models import closed_pagerank
+
+    con = duckdb.connect()
+    for table in ["corpus_lines", "dictionary_lines", "article_lines", "name_lines", "listing_pages"]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{os.path.join(sf001, table)}.parquet')")
+    links = con.execute(expected_sql.statement("extract_links")).fetchall()
+    titles = [r[0] for r in con.execute(expected_sql.statement("latest_articles")
+                                        .replace("SELECT id, title, modified, xml, line_id, dump_file FROM current_articles",
+                                                 "SELECT title FROM current_articles")).fetchall()]
+
+    def ident(text):
+        return java_hash(text.lower().replace(" ", ""))
+
+    display: dict[int, str] = {}
+    for t in titles:
+        if t:
+            h = ident(t)
+            if h not in display or t.encode("utf-8") < display[h].encode("utf-8"):
+                display[h] = t
+    edges = [(ident(src), ident(dst)) for _, src, _, dst in links if src and ident(dst) in display]
+    ranks = closed_pagerank(sorted(display), edges)
+
+    def key(item):
+        return (-float(f"{Decimal(item[1]):.11e}"), display[item[0]].encode("utf-8"))
+
+    expected = [display[v] for v, _ in sorted(ranks.items(), key=key)[:100]]
+    got = [r.title for r in ranking.top_pages_closed_hash32(spark, sf001).collect()]
+    assert got == expected
