@@ -211,3 +211,30 @@ def test_hash32_ranking_matches_model(spark, sf001):
     expected = [display[v] for v, _ in sorted(ranks.items(), key=key)[:100]]
     got = [r.title for r in ranking.top_pages_closed_hash32(spark, sf001).collect()]
     assert got == expected
+
+
+def test_converged_pagerank_matches_model(spark, sf001):
+    from lexirank.plans import ranking
+
+    vertices = [r.vertex for r in articles.closed_vertices(spark, sf001).collect()]
+    edges = [(r.src, r.dst) for r in articles.closed_edges(spark, sf001).collect()]
+    degree: dict[str, int] = {}
+    for s, _ in edges:
+        degree[s] = degree.get(s, 0) + 1
+    ranks = {v: 1.0 for v in vertices}
+    rounds = 0
+    while rounds < 100:
+        rounds += 1
+        received = {v: 0.0 for v in vertices}
+        for s, t in edges:
+            received[t] += ranks[s] / degree[s]
+        new = {v: 0.15 + 0.85 * received[v] for v in vertices}
+        change = max(abs(new[v] - ranks[v]) for v in vertices)
+        ranks = new
+        if change < 1e-6:
+            break
+    factor = len(ranks) / sum(ranks.values())
+    got = ranking.pagerank_closed_converged(spark, sf001).collect()
+    assert {r.rounds for r in got} == {rounds}
+    for r in got:
+        assert abs(r.rank - ranks[r.vertex] * factor) <= 1e-4 * ranks[r.vertex] * factor
