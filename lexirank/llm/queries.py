@@ -3,11 +3,41 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lexirank.llm.knn import top_k_inner_product
 from lexirank.llm.ngram_join import ngram_jaccard_join
+from lexirank.llm.packing import pack_documents
 from lexirank.llm.tables import documents
+from lexirank.llm.token_output import read_token_files, write_token_files
+from lexirank.llm.tokens import tokenizer_path
+from lexirank.session import new_folder, table_path
 
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate group: five-word shingles, Jaccard 0.8 or more."""
     return ngram_jaccard_join(documents(spark, tables_dir))
+
+
+def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each piece of every document stands in sequences of 1024 tokens."""
+    pieces = pack_documents(documents(spark, tables_dir), tokenizer_path("byte_bpe_50k.json"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
+                         "sequence_id", "offset")
+
+
+def token_id_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position, length and checksum of every document in the written token-id files."""
+    path = new_folder(spark, "token-files")
+    write_token_files(documents(spark, tables_dir), path, tokenizer_path("byte_bpe_50k.json"), end_id=2)
+    return read_token_files(spark, path).select(
+        "doc_id", "start", (F.length("ids") / 4).cast("bigint").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 closest other embeddings of every twentieth one, by whole-number inner product."""
+    vectors = spark.read.schema("vec_id bigint, embedding array<float>").parquet(table_path(tables_dir, "embeddings"))
+    usable = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    vectors = vectors.where(F.coalesce(usable, F.lit(False))).select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
+    return top_k_inner_product(vectors, vectors.where("vec_id % 20 = 0"), k=20)

@@ -131,3 +131,8 @@ class UnitEncoder:
         for i in odd:
             parts[i] = self.encode_whole([data[offsets[i]:offsets[i + 1]].tobytes().decode()])[0]
         return np.concatenate(parts), np.concatenate([[0], np.cumsum([len(x) for x in parts])])
+
+
+def tokenizer_path(name: str, folder: str | None = None) -> str:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
