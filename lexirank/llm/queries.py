@@ -6,13 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.llm.knn import top_k_inner_product
+from lexirank.llm.line_dedup import remove_repeated_lines
 from lexirank.llm.ngram_join import ngram_jaccard_join
 from lexirank.llm.packing import pack_documents
-from lexirank.llm.tables import documents
+from lexirank.llm.quality import quality_rules
+from lexirank.llm.surrogates import replace_personal_data
+from lexirank.llm.tables import documents, labels
 from lexirank.llm.token_output import read_token_files, write_token_files
 from lexirank.llm.tokens import tokenizer_path
+from lexirank.llm.toxicity import fit, score
 from lexirank.session import new_folder, table_path
 
+# Production runs pass their own secret to replace_personal_data.
+SURROGATE_KEY = "lexirank"
+
 
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's near-duplicate group: five-word shingles, Jaccard 0.8 or more."""
@@ -41,3 +48,28 @@ def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = vectors.where(F.coalesce(usable, F.lit(False))).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(64 * x.cast("double"))).alias("vector"))
     return top_k_inner_product(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts and verdict for every document, with labelled good ones as the trusted sample."""
+    trusted = labels(spark, tables_dir).where("quality = 1")
+    return quality_rules(documents(spark, tables_dir), trusted).select("doc_id", "quality.*")
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that match an earlier line of the corpus."""
+    return remove_repeated_lines(documents(spark, tables_dir)).select("doc_id", "text", "removed_lines")
+
+
+def documents_with_surrogates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with its personal data replaced."""
+    return replace_personal_data(documents(spark, tables_dir), SURROGATE_KEY).select("doc_id", "text", "replaced")
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document; a third of the ids is held out from learning."""
+    docs = documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    weights = fit(docs, labels(spark, tables_dir).where(~held_out))
+    return score(docs, weights).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                                       (F.col("score") >= 0.7).cast("int").alias("predicted"))
