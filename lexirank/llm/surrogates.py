@@ -205,10 +205,11 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
                                                  [*columns, "replaced", "__entities"])
 
     done = stored(docs.mapInArrow(rewrite, schema), "surrogates")
-    # Separators may differ between two forms of one number, so only letters and digits count.
-    plain = lambda c: F.regexp_replace(F.col(c), r"[^\p{L}\p{N}]", "").alias(c)
-    shared = (done.select(F.explode("__entities").alias("e")).select("e.kind", plain("e.entity"), F.lower("e.surrogate").alias("surrogate"))
-              .groupBy("kind", "surrogate").agg(F.min("entity").alias("a"), F.max("entity").alias("b")).where("lower(a) <> lower(b)"))
+    # One phone or card number may be written with different separators.
+    plain = lambda c: F.when(F.col("e.kind").isin("phone", "card"), F.regexp_replace(c, "[^0-9]", "")).otherwise(
+        F.lower(c)).alias(c.split(".")[1])
+    shared = (done.select(F.explode("__entities").alias("e")).select("e.kind", plain("e.entity"), plain("e.surrogate"))
+              .groupBy("kind", "surrogate").agg(F.min("entity").alias("a"), F.max("entity").alias("b")).where("a <> b"))
     if not shared.isEmpty():
         raise RuntimeError("two entities share a surrogate; use another key")
     return done.drop("__entities")
