@@ -9,6 +9,7 @@ from lexirank.llm.knn import top_k_inner_product
 from lexirank.llm.line_dedup import remove_repeated_lines
 from lexirank.llm.ngram_join import ngram_jaccard_join
 from lexirank.llm.packing import pack_documents
+from lexirank.llm.pieces import decode_pieces, encode_pieces
 from lexirank.llm.quality import quality_rules
 from lexirank.llm.surrogates import replace_personal_data
 from lexirank.llm.tables import documents, labels
@@ -73,3 +74,11 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     weights = fit(docs, labels(spark, tables_dir).where(~held_out))
     return score(docs, weights).select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                                        (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Piece ids of every document, counted and checked, and a hash of the text they decode to."""
+    model = tokenizer_path("piece_bpe_32k.model")
+    decoded = decode_pieces(encode_pieces(documents(spark, tables_dir), model), model)
+    return decoded.select("doc_id", (F.length("ids") / 4).cast("bigint").alias("n_pieces"),
+                          F.crc32("ids").alias("ids_crc32"), F.md5("text").alias("text_md5"))

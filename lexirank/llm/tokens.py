@@ -43,51 +43,32 @@ def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
 
 
-class UnitEncoder:
-    def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+class UnitTable:
+    """Ids of the units seen so far; a unit starts where ``space`` begins.
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
-        # In a byte-level vocabulary each character stands for one byte.
-        self.width = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
-        for token, i in vocab.items():
-            self.width[i] = len(token)
+    Subclasses say how new units are encoded.
+    """
+
+    space = SPACE
+
+    def __init__(self) -> None:
         self.clear()
 
+    def encode_units(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the units, and how many each has."""
+        raise NotImplementedError
+
     def clear(self) -> None:
         self.keys = np.zeros(0, np.uint64)
         self.at = np.zeros(0, np.int64)
         self.length = np.zeros(0, np.int64)
         self.flat = np.zeros(0, np.uint32)
 
-    def encode_whole(self, texts: list[str]) -> list[np.ndarray]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, dtype=np.uint32) for x in found]
-
     def _learn(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, keys: np.ndarray) -> None:
-        """Encode units that aren't in the table yet and add them."""
-        # Runs of units that start with white space and end without it can be
-        # encoded as one text and cut again by the byte widths of the ids.
-        joins = SPACE[data[starts]] & ~SPACE[data[ends - 1]]
-        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
-        starts, ends, keys, together = starts[order], ends[order], keys[order], int(joins.sum())
-        texts = []
-        for i in range(0, together, 500):
-            j = min(i + 500, together)
-            texts.append(data[_ranges(starts[i:j], ends[i:j] - starts[i:j])].tobytes().decode())
-        texts += [data[a:b].tobytes().decode() for a, b in zip(starts[together:], ends[together:])]
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        flat = np.fromiter(chain.from_iterable(x.ids for x in found), dtype=np.uint32)
-        edges = np.concatenate([[0], np.cumsum(self.width[flat])])
-        cuts = np.searchsorted(edges, np.concatenate([[0], np.cumsum(ends - starts)]))
-        counts = np.diff(cuts)
-        at = np.concatenate([self.at, cuts[:-1] + len(self.flat)])
+        flat, counts = self.encode_units(data, starts, ends)
+        at = np.concatenate([self.at, len(self.flat) + np.cumsum(counts) - counts])
         self.flat = np.concatenate([self.flat, flat])
-        keys = np.concatenate([self.keys, keys])
-        length = np.concatenate([self.length, counts])
+        keys, length = np.concatenate([self.keys, keys]), np.concatenate([self.length, counts])
         order = np.argsort(keys, kind="stable")
         self.keys, self.at, self.length = keys[order], at[order], length[order]
 
@@ -100,7 +81,7 @@ class UnitEncoder:
         rows = len(offsets) - 1
         if not len(data):
             return np.zeros(0, np.uint32), np.zeros(rows + 1, np.int64)
-        space = SPACE[data]
+        space = self.space[data]
         first = space.copy()
         first[1:] &= ~space[:-1]
         first[offsets[:-1][offsets[:-1] < len(data)]] = True
@@ -123,7 +104,49 @@ class UnitEncoder:
         ids = self.flat[_ranges(self.at[place], lengths)]
         row = np.searchsorted(offsets, starts, side="right") - 1
         counts = np.bincount(row, weights=lengths, minlength=rows).astype(np.int64)
-        offsets_out = np.concatenate([[0], np.cumsum(counts)])
+        return ids, np.concatenate([[0], np.cumsum(counts)])
+
+class UnitEncoder(UnitTable):
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True
+        vocab = self.tokenizer.get_vocab(with_added_tokens=True)
+        # In a byte-level vocabulary each character stands for one byte.
+        self.width = np.zeros(max(vocab.values()) + 1, dtype=np.int64)
+        for token, i in vocab.items():
+            self.width[i] = len(token)
+        super().__init__()
+
+    def encode_whole(self, texts: list[str]) -> list[np.ndarray]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(x.ids, dtype=np.uint32) for x in found]
+
+    def encode_units(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        # Runs of units that start with white space and end without it can be
+        # encoded as one text and cut again by the byte widths of the ids.
+        joins = SPACE[data[starts]] & ~SPACE[data[ends - 1]]
+        order = np.concatenate([np.flatnonzero(joins), np.flatnonzero(~joins)])
+        starts, ends, together = starts[order], ends[order], int(joins.sum())
+        texts = []
+        for i in range(0, together, 500):
+            j = min(i + 500, together)
+            texts.append(data[_ranges(starts[i:j], ends[i:j] - starts[i:j])].tobytes().decode())
+        texts += [data[a:b].tobytes().decode() for a, b in zip(starts[together:], ends[together:])]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        flat = np.fromiter(chain.from_iterable(x.ids for x in found), dtype=np.uint32)
+        edges = np.concatenate([[0], np.cumsum(self.width[flat])])
+        cuts = np.searchsorted(edges, np.concatenate([[0], np.cumsum(ends - starts)]))
+        # Back to the order in which the units came.
+        back = np.argsort(order)
+        counts = np.diff(cuts)
+        return flat[_ranges(cuts[:-1][back], counts[back])], counts[back]
+
+    def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, offsets_out = super().encode(column)
+        data, offsets = text_bytes(column)
         odd = {int(np.searchsorted(offsets, x.start(), side="right")) - 1 for x in OTHER_SPACE.finditer(data)}
         if not odd:
             return ids, offsets_out
