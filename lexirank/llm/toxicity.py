@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -109,14 +110,14 @@ def fit(docs: DataFrame, labels: DataFrame, settings: Settings = Settings(), id_
 
     def train(table: pa.Table) -> pa.Table:
         rows = sorted(set(zip(table.column("id").to_pylist(), table.column("label").to_pylist(),
-                              table.column("found").to_pylist())), key=lambda r: (hash((r[0], 1)), r))[:settings.rows]
+                              table.column("found").to_pylist())), key=lambda r: (crc32(str(r[0]).encode()), r))[:settings.rows]
         examples = [np.append(np.frombuffer(found, np.int32), BIAS) for _, _, found in rows]
         weights = learn(examples, np.array([label for _, label, _ in rows]), settings)
         used = np.flatnonzero(weights)
         return pa.table({"bucket": used, "weight": weights[used]})
 
-    trained = (texts.mapInArrow(read, "id bigint, label int, found binary")
-               .groupBy(F.lit(1)).applyInArrow(train, "bucket bigint, weight double").toArrow())
+    trained = (texts.mapInArrow(read, "id bigint, label int, found binary").withColumn("model", F.lit("toxicity"))
+               .groupBy("model").applyInArrow(train, "bucket bigint, weight double").toArrow())
     weights = np.zeros(BUCKETS + 1)
     weights[trained.column("bucket").to_numpy()] = trained.column("weight").to_numpy()
     return weights
