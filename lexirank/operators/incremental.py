@@ -1,16 +1,18 @@
 """Running word-count totals maintained batch by batch.
 
-Delivery batches are merged in ascending ``batch_id`` order into a totals
-table kept as one folder per applied batch (``totals/batch=<b>``).  A batch
-counts as applied once its folder carries the ``_SUCCESS`` marker of a
-completed write, so a stop in the middle of a batch is redone and a batch
-already applied is skipped.  Redelivered copies of a line are identical,
-batch number included, so removing them within the batch counts each line
-once overall.
+Delivery batches are merged into a totals table, each into a new folder
+(``totals/step=<n>-batch=<b>``) that starts from the last complete one.  A batch
+counts as applied once its folder carries the ``_SUCCESS`` marker of a completed
+write, so a stop in the middle of a batch is redone, a batch already applied is
+skipped, and a batch that arrives after later ones is still counted.
+Redelivered copies of a line are identical, batch number included, so removing
+them within the batch counts each line once overall.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,30 +26,34 @@ def _fs(spark: SparkSession, path: str):
     return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def applied_batches(spark: SparkSession, state_dir: str) -> list[int]:
-    """Batch numbers whose totals were written completely, ascending."""
+def _steps(spark: SparkSession, state_dir: str) -> dict[int, int]:
+    """Batch of each complete step."""
     root, fs = _fs(spark, f"{state_dir.rstrip('/')}/totals")
     if not fs.exists(root):
-        return []
-    done = []
+        return {}
+    done = {}
     for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(
-                spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            done.append(int(name.split("=", 1)[1]))
-    return sorted(done)
+        found = re.fullmatch(r"step=(\d+)-batch=(-?\d+)", status.getPath().getName())
+        if found and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done[int(found[1])] = int(found[2])
+    return done
+
+
+def applied_batches(spark: SparkSession, state_dir: str) -> list[int]:
+    """Batch numbers whose totals were written completely, ascending."""
+    return sorted(_steps(spark, state_dir).values())
 
 
 def merge_batch(totals: DataFrame, batch_counts: DataFrame, batch_id: int) -> DataFrame:
     """Add one batch's ``term, n`` counts to ``totals``."""
     old = totals.alias("o")
     new = batch_counts.alias("b")
+    own = F.when(F.col("b.n").isNotNull(), F.lit(batch_id).cast("int"))
     return (old.join(new, F.col("o.term") == F.col("b.term"), "full_outer")
             .select(F.coalesce("o.term", "b.term").alias("term"),
                     (F.coalesce("o.n", F.lit(0)) + F.coalesce("b.n", F.lit(0))).cast("bigint").alias("n"),
-                    F.coalesce("o.first_batch", F.lit(batch_id)).cast("int").alias("first_batch"),
-                    F.when(F.col("b.n").isNotNull(), F.lit(batch_id))
-                    .otherwise(F.col("o.last_batch")).cast("int").alias("last_batch")))
+                    F.least("o.first_batch", own).alias("first_batch"),
+                    F.greatest("o.last_batch", own).alias("last_batch")))
 
 
 def apply_batches(spark: SparkSession, corpus: DataFrame, state_dir: str,
@@ -59,21 +65,21 @@ def apply_batches(spark: SparkSession, corpus: DataFrame, state_dir: str,
     batch, read to the driver to drive the loop.
     """
     state = state_dir.rstrip("/")
-    done = applied_batches(spark, state)
+    done = _steps(spark, state)
+    applied = set(done.values())
     pending = [r["batch_id"] for r in
-               corpus.select("batch_id").distinct().orderBy("batch_id").collect()
-               if r["batch_id"] not in set(done)]
+               corpus.select("batch_id").where("batch_id is not null").distinct().orderBy("batch_id").collect()
+               if r["batch_id"] not in applied]
+    step = max(done, default=0)
     if done:
-        pending = [b for b in pending if b > done[-1]]
-        totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{state}/totals/batch={done[-1]}")
+        totals = spark.read.schema(TOTALS_SCHEMA).parquet(f"{state}/totals/step={step}-batch={done[step]}")
     else:
         totals = spark.createDataFrame([], TOTALS_SCHEMA)
-    for applied, batch_id in enumerate(pending):
-        if stop_after is not None and applied >= stop_after:
-            break
+    for batch_id in pending[:stop_after]:
+        step += 1
         lines = corpus.where(F.col("batch_id") == batch_id)
         counts = corpus_tokens(lines).groupBy("term").agg(F.count(F.lit(1)).alias("n"))
-        target = f"{state}/totals/batch={batch_id}"
+        target = f"{state}/totals/step={step}-batch={batch_id}"
         merge_batch(totals, counts, batch_id).write.mode("overwrite").parquet(target)
         totals = spark.read.schema(TOTALS_SCHEMA).parquet(target)
     return totals

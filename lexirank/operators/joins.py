@@ -12,11 +12,10 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only if it has at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even when
-    the side turns out to be large; beyond the bound the join falls back to a
-    shuffle join, which adaptive execution may still turn into a broadcast.
+    The rows are counted where they are; beyond the bound the join falls back to
+    a shuffle join, which adaptive execution may still turn into a broadcast.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df
 

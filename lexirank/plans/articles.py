@@ -186,7 +186,7 @@ def link_target_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
 def orphan_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices no other vertex links to, with their out-edge counts."""
     vertices, edges = closed_graph(current_articles(spark, tables_dir))
-    linked = edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("vertex"))
+    linked = edges.where(F.col("src") != F.col("dst")).select(F.col("dst").alias("vertex")).distinct()
     return (graph.out_degrees(edges, vertices).join(linked, "vertex", "left_anti")
             .select("vertex", "title", "out_edges"))
 
@@ -194,7 +194,7 @@ def orphan_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dead_end_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vertices with no closed out-edge, with their in-edge counts."""
     vertices, edges = closed_graph(current_articles(spark, tables_dir))
-    sources = edges.select(F.col("src").alias("vertex"))
+    sources = edges.select(F.col("src").alias("vertex")).distinct()
     return (graph.in_degree(edges, vertices).join(sources, "vertex", "left_anti")
             .select("vertex", "title", "in_edges"))
 

@@ -67,14 +67,14 @@ def top_named_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_top_named_pages(spark: SparkSession, dump_path: str, names_path: str,
                         report_path: str, k: int = TOP_K,
                         ranks_path: str | None = None) -> DataFrame:
-    """Job: rank listed names, reusing a stored closed ranking when one exists.
+    """Job: rank listed names, reusing a complete stored closed ranking.
 
     ``ranks_path`` holds ``vertex, title, rank`` as written by the closed
-    ranking job; when it exists it is read instead of recomputing PageRank.
+    ranking job; when it was written completely it is read instead of recomputing PageRank.
     Report lines read ``TITLE university has rank : RANK``, best first.
     """
     ranks = None
-    if ranks_path and _exists(spark, ranks_path):
+    if ranks_path and _exists(spark, f"{ranks_path.rstrip('/')}/_SUCCESS"):
         ranks = spark.read.parquet(ranks_path)
     if ranks is None:
         lines = tables.read_table(spark, dump_path, tables.ARTICLE_LINES)

@@ -21,8 +21,9 @@ from lexirank.functions.text import trim_controls
 HIDDEN_PATTERN = (r"(?is)<!--.*?(?:-->|\z)"
                   r"|<script\b[^>]*>.*?(?:</script\s*>|\z)"
                   r"|<style\b[^>]*>.*?(?:</style\s*>|\z)")
-# An img start tag; quoted values may contain '>'.
-IMG_PATTERN = r"""(?i)<img(?=[\s/>])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# An img start tag; quoted values may contain '>'.  The quantifiers are possessive, so
+# that a very long tag needs no stack.
+IMG_PATTERN = r"""(?i)<img(?=[\s/>])(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""
 # One attribute: a name and an optional quoted or unquoted value.
 ATTR_PATTERN = r"""[^\s"'<>/=]+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s>]*))?"""
 ICON_SUFFIX = ".png"

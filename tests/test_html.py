@@ -52,3 +52,8 @@ def test_failed_fetches_and_scanned_pages_partition_all(spark):
     failed = {r.page_id: (r.http_status, r.has_body) for r in html.failed_fetches(df).collect()}
     assert failed == {2: (404, False), 3: (503, True), 4: (200, False)}
     assert [r.page_id for r in html.listing_names(df).collect()] == [1]
+
+
+def test_very_long_tag(spark):
+    body = '<img src="a.png" width="16"' + " " * 200_000 + 'alt="far">'
+    assert names_of(spark, body) == ["far"]

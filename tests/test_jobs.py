@@ -8,7 +8,7 @@ import os
 import pytest
 
 from lexirank import jobs
-from lexirank.plans import articles as article_plans
+from lexirank.plans import articles as article_plans, names
 from tests.helpers import as_dict
 
 
@@ -67,3 +67,15 @@ def test_command_line_word_count(spark, sf0001, scratch):
     main(["word-count", "--corpus", os.path.join(sf0001, "corpus_lines.parquet"), "--output", out],
          stop_session=False)
     assert glob.glob(os.path.join(out, "part-*"))
+
+
+def test_only_complete_rankings_are_reused(spark, sf0001, scratch):
+    dump, listed = f"{sf0001}/article_lines.parquet", f"{sf0001}/name_lines.parquet"
+    fresh = names.run_top_named_pages(spark, dump, listed, f"{scratch}/a").collect()
+    ranks = f"{scratch}/ranks"
+    made_up = spark.createDataFrame([("x", fresh[0]["title"], 5.0)], "vertex string, title string, rank double")
+    made_up.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(ranks)
+    assert names.run_top_named_pages(spark, dump, listed, f"{scratch}/b", ranks_path=ranks).collect() == fresh
+    made_up.write.parquet(f"{scratch}/complete")
+    reused = names.run_top_named_pages(spark, dump, listed, f"{scratch}/c", ranks_path=f"{scratch}/complete")
+    assert [r["title"] for r in reused.collect()] == [fresh[0]["title"]]

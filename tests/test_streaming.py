@@ -127,3 +127,12 @@ def test_incremental_totals_resume(spark, scratch):
 def test_stream_helpers_handle_empty_sinks(spark, scratch):
     assert corpus_streams.current_term_counts(spark, f"{scratch}/none").count() == 0
     assert corpus_streams.current_top_words(spark, f"{scratch}/none").count() == 0
+
+
+def test_late_batch_is_counted(spark, scratch):
+    rows = all_rows(spark)
+    for batches in ((1, 3), (1, 2, 3)):
+        late = incremental.apply_batches(spark, rows.where(F.col("batch_id").isin(*batches)), f"{scratch}/late")
+    assert incremental.applied_batches(spark, f"{scratch}/late") == [1, 2, 3]
+    in_order = incremental.apply_batches(spark, rows, f"{scratch}/order")
+    assert sorted(map(tuple, late.collect())) == sorted(map(tuple, in_order.collect()))
