@@ -1,6 +1,7 @@
 """Removes lines that repeat or nearly repeat an earlier line of the corpus.
 
-An exact set-similarity self-join over the lines' tokens, in Spark SQL only.  A
+An exact set-similarity self-join over the lines' tokens.  Arrow batches are hashed
+in numpy; everything after that is DataFrame operations.  A
 line's tokens are its five-word shingles (a shorter line is one token), so common
 words alone never make two lines candidates.
 
@@ -17,35 +18,49 @@ words alone never make two lines candidates.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexirank.llm.columns import let, word_list
+from lexirank.llm.columns import let
+from lexirank.llm.ngram_join import least_shared, ngram_sets_of, set_ids
+from lexirank.llm.spans import slices, text_bytes
 from lexirank.llm.tables import stored
 
 WORDS = 5
 
+# A list of line numbers by document is sent to every task up to this many numbers.
+BROADCAST_LINES = 2_000_000
 
-def line_tokens(line: Column) -> Column:
-    """Sorted distinct shingle hashes of a line; empty for a blank line."""
-    def shingles(h: Column) -> Column:
-        return F.transform(F.sequence(F.lit(0), F.size(h) - WORDS),
-                           lambda i: F.xxhash64(*[F.get(h, i + k) for k in range(WORDS)]))
 
-    hashes = F.transform(word_list(F.translate(line, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")),
-                         lambda w: F.xxhash64(w))
-    none = F.array().cast("array<bigint>")
-    return let(hashes, lambda h: F.when(F.size(h) == 0, none).when(F.size(h) < WORDS, F.array(F.xxhash64(h)))
-               .otherwise(F.sort_array(F.array_distinct(shingles(h)))))
+def line_sets(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Row and number of each line that has words, sorted token hashes of all, and their offsets."""
+    data, offsets = text_bytes(part.column("text"))
+    breaks = np.flatnonzero(data == 10)
+    starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
+    starts = starts[starts < len(data)]
+    tokens, cuts = ngram_sets_of(data, np.append(starts, len(data)), WORDS)
+    row = np.searchsorted(offsets, starts, side="right") - 1
+    number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[row])
+    full = np.diff(cuts) > 0
+    return row[full], number[full], tokens, np.append(cuts[:-1][full], len(tokens))
 
 
-def prefix_length(n: Column, percent: int) -> Column:
-    return n - F.ceil(n * percent / 100).cast("int") + 1
+def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    return pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(values.view(np.int64))).cast(pa.list_(pa.int64()))
+
+
+def with_line_numbers(docs: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
+    """Join documents with ``id, lines``, an array of line numbers, without a shuffle where these are few."""
+    few = (numbers.agg(F.sum(F.size("lines") + 4)).first()[0] or 0) <= BROADCAST_LINES
+    return docs.join(F.broadcast(numbers) if few else numbers, "id", how)
 
 
-def corpus_lines(docs: DataFrame) -> DataFrame:
-    """``id, line_no, line`` of every line of ``id, text``."""
-    return docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def prefix_length(n: Column, percent: int) -> Column:
+    return n - F.ceil(n * percent / 100).cast("int") + 1
 
 
 def _first_of(rows: DataFrame) -> DataFrame:
@@ -62,11 +77,21 @@ def repeated_sets(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
     firsts = stored(lines.join(near, "set", "left_semi").groupBy("set").agg(F.min(F.struct("id", "line_no")).alias("first")), "line-sets")
 
     # Whole token sets of what is left, read again from their first lines.
-    texts = docs.join(firsts.select(F.col("first.id").alias("id")).distinct(), "id", "left_semi")
-    wanted = firsts.select("set", "first", F.col("first.id").alias("id"), F.col("first.line_no").alias("line_no"))
-    sets = stored(corpus_lines(texts).join(wanted, ["id", "line_no"])
-                  .select("set", "first", line_tokens(F.col("line")).alias("tokens"))
-                  .where(F.col("set") == F.xxhash64("tokens")).dropDuplicates(["set"]), "line-token-sets")
+    wanted = stored(firsts.groupBy("first.id").agg(F.collect_list("first.line_no").alias("lines")), "lines-to-read")
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                row, number, tokens, cuts = line_sets(part)
+                lines = [set(x) for x in part.column("lines").to_pylist()]
+                keep = np.array([n in lines[r] for r, n in zip(row.tolist(), number.tolist())], bool)
+                lengths = np.diff(cuts)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(set_ids(tokens, cuts).view(np.int64)[keep]), _lists(tokens[np.repeat(keep, lengths)], lengths[keep])],
+                    ["set", "tokens"])
+
+    whole = with_line_numbers(docs, wanted, "inner").select("text", "lines").mapInArrow(read, "set bigint, tokens array<bigint>")
+    sets = stored(whole.dropDuplicates(["set"]).join(firsts, "set"), "line-token-sets")
     rows = sets.select("set", F.explode("tokens").alias("token"))
     counts = rows.groupBy("token").agg(F.count("*").alias("holders"))
     n = F.size("ordered")
@@ -110,22 +135,31 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
     own = own.withColumn("id", F.coalesce("id", F.lit(-2**63)))
 
-    def keys(tokens: Column) -> Column:
-        return F.struct(F.xxhash64(tokens).alias("set"), F.slice(tokens, 1, prefix_length(F.size(tokens), percent)).alias("prefix"))
-
-    lines = stored(corpus_lines(own).select("id", "line_no", let(line_tokens(F.col("line")), lambda t: F.when(F.size(t) > 0, keys(t))).alias("k"))
-                   .where("k is not null").select("id", "line_no", "k.*"), "line-tokens")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                row, number, tokens, cuts = line_sets(part)
+                lengths = np.diff(cuts)
+                prefix = lengths - least_shared(lengths, percent) + 1
+                place = np.arange(len(tokens)) - np.repeat(cuts[:-1], lengths)
+                yield pa.RecordBatch.from_arrays(
+                    [part.column("id").take(pa.array(row)), pa.array(number, pa.int32()), pa.array(set_ids(tokens, cuts).view(np.int64)),
+                     _lists(tokens[place < np.repeat(prefix, lengths)], prefix)], ["id", "line_no", "set", "prefix"])
+
+    lines = stored(own.mapInArrow(read, "id bigint, line_no int, set bigint, prefix array<bigint>"), "line-tokens")
     repeated = repeated_sets(own, lines, percent).withColumn("repeated", F.lit(True))
     firsts = lines.groupBy("set").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("lines"))
     marked = firsts.join(repeated, "set", "left").where("repeated or lines > 1")
-    removed = (lines.select("id", "line_no", "set").join(marked, "set")
-               .where(F.col("repeated") | (F.struct("id", "line_no") != F.col("first")))
-               .groupBy("id").agg(F.sort_array(F.collect_set("line_no")).alias("gone"))
-               .select(F.col("id").alias("__id"), "gone"))
-    kept = let(F.col("gone"), lambda gone: F.array_join(F.filter(
-        F.split(text_col, "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n"))
-    columns = [F.when(F.col("gone").isNull(), F.col(c)).otherwise(kept).alias(c) if c == text_col else F.col(c)
-               for c in docs.columns if c != "removed_lines"]
+    removed = stored(lines.select("id", "line_no", "set").join(marked, "set")
+                     .where(F.col("repeated") | (F.struct("id", "line_no") != F.col("first")))
+                     .groupBy("id").agg(F.sort_array(F.collect_set("line_no")).alias("lines")), "repeated-lines")
+    kept = let(F.col("__d.lines"), lambda gone: F.array_join(F.filter(
+        F.split(F.col("__d.row")[text_col], "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n"))
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63))
-    return docs.join(removed, key == F.col("__id"), "left").select(
-        *columns, F.when(F.col(text_col).isNull() | F.col("gone").isNull(), 0).otherwise(F.size("gone")).alias("removed_lines"))
+    rows = docs.select(key.alias("id"), F.struct(*docs.columns).alias("row"))
+    joined = with_line_numbers(rows, removed, "left").select(F.struct("row", "lines").alias("__d"))
+    row, gone = F.col("__d.row"), F.col("__d.lines")
+    untouched = gone.isNull() | row[text_col].isNull()
+    columns = [F.when(untouched, row[c]).otherwise(kept).alias(c) if c == text_col else row[c].alias(c)
+               for c in docs.columns if c != "removed_lines"]
+    return joined.select(*columns, F.when(untouched, 0).otherwise(F.size(gone)).alias("removed_lines"))

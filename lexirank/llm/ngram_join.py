@@ -46,7 +46,11 @@ def ngram_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     A row with fewer than ``n`` words has its whole word sequence as one n-gram;
     a row without words has none.
     """
-    data, offsets = text_bytes(column)
+    return ngram_sets_of(*text_bytes(column), n)
+
+
+def ngram_sets_of(data: np.ndarray, offsets: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The same for rows that are ranges of ``data``."""
     rows = len(offsets) - 1
     data = LOWER[data]
     starts, ends, row = words(data, offsets)
@@ -68,14 +72,14 @@ def ngram_sets(column: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
     return found, np.searchsorted(of, np.arange(rows + 1))
 
 
-def _set_ids(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def set_ids(found: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """A hash of each row's set; 0 for the empty set."""
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(found ^ np.uint64(0x5DEECE66D)), dtype=np.uint64)])
     size = np.diff(offsets)
     return np.where(size > 0, mix(sums[offsets[1:]] - sums[offsets[:-1]] + size.astype(np.uint64)), np.uint64(0))
 
 
-def _least_shared(size: np.ndarray, percent: int) -> np.ndarray:
+def least_shared(size: np.ndarray, percent: int) -> np.ndarray:
     """n-grams that a set of this size shares with any partner, at least."""
     return -(-size * percent // 100)
 
@@ -86,7 +90,7 @@ def set_table(docs: DataFrame, n: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text"):
                 found, offsets = ngram_sets(part.column("text"), n)
-                ids = _set_ids(found, offsets)
+                ids = set_ids(found, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("id"), pa.array(np.diff(offsets), pa.int64()),
                      pa.array(ids.view(np.int64), mask=ids == 0)], ["id", "size", "set_id"])
@@ -122,10 +126,10 @@ def rare_columns(docs: DataFrame, n: int, percent: int, blocks: int) -> DataFram
                 size = np.diff(offsets)
                 low = found < LOW
                 lows = np.diff(np.concatenate([[0], np.cumsum(low)])[offsets])
-                whole = lows < size - _least_shared(size, percent) + 1
+                whole = lows < size - least_shared(size, percent) + 1
                 used = low | np.repeat(whole, size)
                 yield _blocks((found[used] % np.uint64(blocks)).astype(np.int64), blocks, ngrams=found[used],
-                              sets=np.repeat(_set_ids(found, offsets), size)[used],
+                              sets=np.repeat(set_ids(found, offsets), size)[used],
                               sizes=np.repeat(size, size)[used].astype(np.uint32))
 
     def count(table: pa.Table) -> pa.Table:
@@ -159,7 +163,7 @@ def rare_columns(docs: DataFrame, n: int, percent: int, blocks: int) -> DataFram
         weight = np.where(holders > 0, 1, -holders)
         before = np.concatenate([[0], np.cumsum(weight)[:-1]]) if len(sets) else weight
         before = before - np.repeat(before[begin], length)
-        keep = (holders > 0) & (before < sizes - _least_shared(sizes, percent) + 1)
+        keep = (holders > 0) & (before < sizes - least_shared(sizes, percent) + 1)
         return pa.table({"set_id": sets[keep].view(np.int64), "size": sizes[keep], "ngram": ngrams[keep].view(np.int64)})
 
     entries = docs.select("text").mapInArrow(spread, "block bigint, ngrams binary, sets binary, sizes binary")
@@ -231,7 +235,7 @@ def set_links(docs: DataFrame, sets: DataFrame, n: int, percent: int) -> DataFra
             for part in slices(batch, "text"):
                 found, offsets = ngram_sets(part.column("text"), n)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(_set_ids(found, offsets).view(np.int64)),
+                    [pa.array(set_ids(found, offsets).view(np.int64)),
                      pa.array([found[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])], pa.binary())],
                     ["set_id", "ngrams"])
 
