@@ -99,8 +99,11 @@ class PieceEncoder(UnitTable):
         word = re.search(f"(?<!{MARK}){MARK}", text[1:size])
         cut = word.start() + 1 if word else None
         after = self.best(text, cut, size)[0] if cut is not None else {}
+        after = {end: s for end, s in after.items() if end >= size}
         for entry in range(min(self.longest, size + 1)):
-            if cut is not None and entry <= cut:
+            if cut is not None:
+                if entry > cut:  # no piece reaches over the start of a word
+                    break
                 scores = self.best(text, entry, cut)[0]
                 scores = {end: scores[cut] + s for end, s in after.items()}
             else:
