@@ -96,7 +96,7 @@ class PieceEncoder(UnitTable):
         ``text`` goes on after the chunk as far as a piece can reach.
         """
         matrix = np.full((self.longest, self.longest), -np.inf)
-        word = re.search(f"(?<!{MARK}){MARK}", text[1:size])
+        word = re.search(f"[^{MARK}]{MARK}", text[:size])
         cut = word.start() + 1 if word else None
         after = self.best(text, cut, size)[0] if cut is not None else {}
         after = {end: s for end, s in after.items() if end >= size}
