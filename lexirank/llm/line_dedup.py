@@ -1,164 +1,159 @@
 """Removes lines that repeat or nearly repeat an earlier line of the corpus.
 
-An exact set-similarity self-join over the lines' tokens.  Arrow batches are hashed
-in numpy; everything after that is DataFrame operations.  A
-line's tokens are its five-word shingles (a shorter line is one token), so common
-words alone never make two lines candidates.
-
-1. Lines with equal token sets become one set, named by its hash.
-2. Two sets with Jaccard similarity ``t`` share a token among the first
-   ``n - ceil(t * n) + 1`` of each in any common order.  In hash order this
-   needs no counts; sets that share no such token leave here.
+An exact set-similarity self-join over the lines' tokens, made of DataFrame
+operations only.  A line's tokens are its five-word shingles (a shorter line is one
+token), so common words alone never make two lines candidates.
+
+1. Lines with equal words become one entry, named by the hash of the words.
+2. Two token sets with Jaccard similarity ``t`` share a token among the first
+   ``n - ceil(t * n) + 1`` of each in any common order.  The first order needs no
+   counts: shingles whose first word has a low hash lead, then shingle hashes decide.
+   Most lines have enough leading shingles, and their other shingles are never
+   hashed.  Lines that share no such token leave here.
 3. The rest order their tokens by rarity, and the prefix, positional and
-   length filters choose the pairs whose Jaccard similarity is computed.  A set
-   is first compared with the earliest set of each token.  Only sets that this
+   length filters choose the pairs whose Jaccard similarity is computed.  Tokens
+   that one line holds alone count as not shared.  A line
+   is first compared with the earliest line of each token.  Only lines that this
    doesn't remove are joined with all others, so large groups of near copies
    don't multiply.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexirank.llm.columns import let
-from lexirank.llm.ngram_join import least_shared, ngram_sets_of, set_ids
-from lexirank.llm.spans import slices, text_bytes
 from lexirank.llm.tables import stored
 
 WORDS = 5
 
-# A list of line numbers by document is sent to every task up to this many numbers.
-BROADCAST_LINES = 2_000_000
+# Two fifths of the words lead.
+LEADING = -2**63 + int(0.4 * 2**64)
+
+# Keys or line numbers by document are sent to every task up to this many numbers.
+BROADCAST_NUMBERS = 2_000_000
 
 
-def line_sets(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Row and number of each line that has words, sorted token hashes of all, and their offsets."""
-    data, offsets = text_bytes(part.column("text"))
-    breaks = np.flatnonzero(data == 10)
-    starts = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
-    starts = starts[starts < len(data)]
-    tokens, cuts = ngram_sets_of(data, np.append(starts, len(data)), WORDS)
-    row = np.searchsorted(offsets, starts, side="right") - 1
-    number = np.searchsorted(breaks, starts) - np.searchsorted(breaks, offsets[row])
-    full = np.diff(cuts) > 0
-    return row[full], number[full], tokens, np.append(cuts[:-1][full], len(tokens))
+def line_words(line: Column) -> Column:
+    """Lower-case words of a line, cut at ASCII white space."""
+    line = F.lower(line)
+    for space in "\t\x0b\f\r":
+        line = F.replace(line, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(line, " "), "")
 
 
-def _lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    return pa.LargeListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]), pa.array(values.view(np.int64))).cast(pa.list_(pa.int64()))
+def shingles(words: Column, leading_only: bool = False) -> Column:
+    """Distinct shingle hashes in descending order, leading ones first.
 
+    Places without a shingle, or without a leading one if only those are asked for, become one null
+    at the end.
+    """
+    def shingle(word: Column, i: Column) -> Column:
+        token = F.xxhash64(*[F.get(words, i + k) for k in range(WORDS)])
+        whole, leads = (i == 0) | (i <= F.size(words) - WORDS), F.xxhash64(word) < LEADING
+        first = token.bitwiseAND(F.lit(2**63 - 1))
+        if leading_only:
+            return F.when(leads & whole, first)
+        return F.when(whole, F.when(leads, first).otherwise(token.bitwiseOR(F.lit(-2**63))))
 
-def with_line_numbers(docs: DataFrame, numbers: DataFrame, how: str) -> DataFrame:
-    """Join documents with ``id, lines``, an array of line numbers, without a shuffle where these are few."""
-    few = (numbers.agg(F.sum(F.size("lines") + 4)).first()[0] or 0) <= BROADCAST_LINES
-    return docs.join(F.broadcast(numbers) if few else numbers, "id", how)
+    return F.sort_array(F.array_distinct(F.transform(words, shingle)), asc=False)
 
 
 def prefix_length(n: Column, percent: int) -> Column:
     return n - F.ceil(n * percent / 100).cast("int") + 1
 
 
-def _first_of(rows: DataFrame) -> DataFrame:
-    """The first set of each token, by the place of its first line."""
-    return rows.groupBy("token").agg(F.min(F.struct("first", "set")).alias("head")).select("token", "head.*")
-
-
-def repeated_sets(docs: DataFrame, lines: DataFrame, percent: int) -> DataFrame:
-    """``set`` of every token set that is similar to one with an earlier first line."""
-    prefixes = lines.select("set", F.explode("prefix").alias("token"))
-    shared = (prefixes.groupBy("token").agg(F.min("set").alias("a"), F.max("set").alias("b"))
-              .where("a <> b").select("token"))
-    near = prefixes.join(shared, "token", "left_semi").select("set").distinct()
-    firsts = stored(lines.join(near, "set", "left_semi").groupBy("set").agg(F.min(F.struct("id", "line_no")).alias("first")), "line-sets")
-
-    # Whole token sets of what is left, read again from their first lines.
-    wanted = stored(firsts.groupBy("first.id").agg(F.collect_list("first.line_no").alias("lines")), "lines-to-read")
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                row, number, tokens, cuts = line_sets(part)
-                lines = [set(x) for x in part.column("lines").to_pylist()]
-                keep = np.array([n in lines[r] for r, n in zip(row.tolist(), number.tolist())], bool)
-                lengths = np.diff(cuts)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(set_ids(tokens, cuts).view(np.int64)[keep]), _lists(tokens[np.repeat(keep, lengths)], lengths[keep])],
-                    ["set", "tokens"])
-
-    whole = with_line_numbers(docs, wanted, "inner").select("text", "lines").mapInArrow(read, "set bigint, tokens array<bigint>")
-    sets = stored(whole.dropDuplicates(["set"]).join(firsts, "set"), "line-token-sets")
-    rows = sets.select("set", F.explode("tokens").alias("token"))
-    counts = rows.groupBy("token").agg(F.count("*").alias("holders"))
-    n = F.size("ordered")
-    ordered = (rows.join(counts, "token").groupBy("set")
-               .agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("ordered"))
-               .select("set", n.alias("n"), F.posexplode(F.slice("ordered", 1, prefix_length(n, percent))).alias("place", "at"))
-               .where("at.holders > 1"))
-    entries = stored(ordered.join(sets.select("set", "first"), "set").select("set", "first", "n", "place", "at.token"), "line-prefixes")
+def corpus_lines(docs: DataFrame, percent: int) -> DataFrame:
+    """``id, line_no, line, entry, prefix`` of every line with words of ``id, text``."""
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    words = lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("words", line_words(F.col("line")))
+    # Repeated shingles only make the prefix longer than it has to be.
+    length = prefix_length(F.greatest(F.size("words") - WORDS + 1, F.lit(1)), percent)
+    found = words.withColumn("length", length).withColumn("leading", shingles(F.col("words"), leading_only=True))
+    prefix = (F.when(F.get("leading", F.col("length") - 1).isNotNull(), F.slice("leading", 1, F.col("length")))
+              .otherwise(F.slice(F.array_compact(shingles(F.col("words"))), 1, F.col("length"))))
+    return found.select("id", "line_no", "line", F.xxhash64("words").alias("entry"), prefix.alias("prefix"))
+
+
+def _small(rows: DataFrame, numbers: Column) -> DataFrame:
+    """``rows`` marked for a broadcast if they hold few enough numbers."""
+    return F.broadcast(rows) if (rows.agg(F.sum(numbers)).first()[0] or 0) <= BROADCAST_NUMBERS else rows
+
+
+def repeated_entries(lines: DataFrame, percent: int) -> DataFrame:
+    """``entry`` of every line that is similar to an earlier line with other words."""
+    prefixes = lines.select("entry", F.explode("prefix").alias("token"))
+    shared = stored(prefixes.groupBy("token").agg(F.min("entry").alias("a"), F.max("entry").alias("b"))
+                    .where("a <> b").select("token"), "shared-line-tokens")
+    near = stored(prefixes.join(_small(shared, F.lit(1)), "token", "left_semi").select("entry").distinct(), "near-lines")
+    tokens = F.array_compact(shingles(F.col("words")))
+    sets = stored(lines.join(_small(near, F.lit(1)), "entry", "left_semi").groupBy("entry")
+                  .agg(F.min(F.struct("id", "line_no")).alias("first"), F.first("line").alias("line"))
+                  .withColumn("words", line_words(F.col("line")))
+                  .select("entry", "first", tokens.alias("tokens")), "line-token-sets")
+
+    rows = sets.select("entry", F.explode("tokens").alias("token"))
+    counts = rows.groupBy("token").agg(F.count("*").alias("holders")).where("holders > 1")
+    held = rows.join(counts, "token").groupBy("entry").agg(F.sort_array(F.collect_list(F.struct("holders", "token"))).alias("held"))
+    # Tokens that one line holds alone come first in its order; they have no row in ``held``.
+    n = F.size("tokens")
+    alone = n - F.size("held")
+    entries = stored(held.join(sets, "entry")
+                     .select("entry", "first", n.alias("n"), alone.alias("alone"), (prefix_length(n, percent) - alone).alias("left"), "held")
+                     .where("left > 0")
+                     .select("entry", "first", "n", "alone", F.posexplode(F.slice("held", 1, F.col("left"))).alias("place", "at"))
+                     .select("entry", "first", "n", "alone", "place", "at.token"), "line-prefixes")
 
     def similar(pairs: DataFrame) -> DataFrame:
-        """Later sets of ``set, other`` whose Jaccard similarity is high enough."""
-        left = sets.select("set", F.col("tokens").alias("x"))
-        right = sets.select(F.col("set").alias("other"), F.col("tokens").alias("y"))
+        """Later entries of ``entry, other`` whose Jaccard similarity is high enough."""
+        left = sets.select("entry", F.col("tokens").alias("x"))
+        right = sets.select(F.col("entry").alias("other"), F.col("tokens").alias("y"))
         both = F.size(F.array_intersect("x", "y"))
-        return (pairs.join(left, "set").join(right, "other").withColumn("both", both)
-                .where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))).select("set").distinct())
-
-    heads = _first_of(entries).withColumnRenamed("set", "other")
-    found = stored(similar(entries.join(heads.select("token", "other"), "token").where("set <> other")
-                           .select("set", "other").distinct()), "line-matches")
-    later = entries.join(found, "set", "left_anti")
-    earlier = entries.select("token", *[F.col(c).alias(f"{c}_2") for c in ("set", "first", "n", "place")])
-    # Tokens after a shared one bound the overlap.
-    bound = 1 + F.least(F.col("n") - F.col("place"), F.col("n_2") - F.col("place_2")) - 1 + F.least("place", "place_2")
-    pairs = (later.join(earlier, "token").where(F.col("first_2") < F.col("first"))
-             .where((100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
-                    & (100 * bound >= percent * (F.col("n") + F.col("n_2") - bound)))
-             .select("set", F.col("set_2").alias("other")).distinct())
-    return found.unionByName(similar(pairs))
+        return (pairs.join(left, "entry").join(right, "other").withColumn("both", both)
+                .where(100 * F.col("both") >= percent * (F.size("x") + F.size("y") - F.col("both"))).select("entry").distinct())
+
+    earlier = entries.select("token", *[F.col(c).alias(f"{c}_2") for c in ("entry", "first", "n", "alone", "place")])
+    # Only shared tokens before the common one, and the tokens from there on, can overlap.
+    rest = F.least(F.col("n") - F.col("alone") - F.col("place"), F.col("n_2") - F.col("alone_2") - F.col("place_2"))
+    bound = rest + F.least("place", "place_2")
+    possible = ((F.col("first_2") < F.col("first"))
+                & (100 * F.least("n", "n_2") >= percent * F.greatest("n", "n_2"))
+                & (100 * bound >= percent * (F.col("n") + F.col("n_2") - bound)))
+
+    def pairs(left: DataFrame, right: DataFrame) -> DataFrame:
+        return left.join(right, "token").where(possible).select("entry", F.col("entry_2").alias("other")).distinct()
+
+    heads = (earlier.groupBy("token").agg(F.min(F.struct("first_2", "entry_2", "n_2", "alone_2", "place_2")).alias("head"))
+             .select("token", "head.*"))
+    found = stored(similar(pairs(entries, heads)), "line-matches")
+    return found.unionByName(similar(pairs(entries.join(found, "entry", "left_anti"), earlier)))
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """``docs`` without the lines that match an earlier one, and their number as ``removed_lines``.
 
     Earlier means a smaller id, or a smaller line number in the same document.  Two lines match
-    if their token sets are equal or have a Jaccard similarity of ``percent`` or more.
-    Blank lines and null texts stay as they are.  Rows without an id come first; rows that
+    if their words are equal or their token sets have a Jaccard similarity of ``percent`` or more;
+    case doesn't count.  Blank lines and null texts stay as they are.  Rows without an id come first; rows that
     share an id lose the same lines.  A text that loses all its lines becomes empty.  An existing column
     ``removed_lines`` is replaced.
     """
-    own = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    own = own.withColumn("id", F.coalesce("id", F.lit(-2**63)))
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                row, number, tokens, cuts = line_sets(part)
-                lengths = np.diff(cuts)
-                prefix = lengths - least_shared(lengths, percent) + 1
-                place = np.arange(len(tokens)) - np.repeat(cuts[:-1], lengths)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id").take(pa.array(row)), pa.array(number, pa.int32()), pa.array(set_ids(tokens, cuts).view(np.int64)),
-                     _lists(tokens[place < np.repeat(prefix, lengths)], prefix)], ["id", "line_no", "set", "prefix"])
-
-    lines = stored(own.mapInArrow(read, "id bigint, line_no int, set bigint, prefix array<bigint>"), "line-tokens")
-    repeated = repeated_sets(own, lines, percent).withColumn("repeated", F.lit(True))
-    firsts = lines.groupBy("set").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("lines"))
-    marked = firsts.join(repeated, "set", "left").where("repeated or lines > 1")
-    removed = stored(lines.select("id", "line_no", "set").join(marked, "set")
-                     .where(F.col("repeated") | (F.struct("id", "line_no") != F.col("first")))
-                     .groupBy("id").agg(F.sort_array(F.collect_set("line_no")).alias("lines")), "repeated-lines")
-    kept = let(F.col("__d.lines"), lambda gone: F.array_join(F.filter(
-        F.split(F.col("__d.row")[text_col], "\n"), lambda line, i: ~F.array_contains(gone, i)), "\n"))
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63))
+    own = docs.select(key.alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
+    lines = stored(corpus_lines(own, percent), "line-tokens")
+    repeated = repeated_entries(lines, percent).withColumn("repeated", F.lit(True))
+    firsts = lines.groupBy("entry").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("lines"))
+    marked = firsts.join(repeated, "entry", "left").where("repeated or lines > 1")
+    removed = stored(lines.select("id", "line_no", "entry").join(marked, "entry")
+                     .where(F.col("repeated") | (F.struct("id", "line_no") != F.col("first")))
+                     .groupBy("id").agg(F.collect_set("line_no").alias("lines")), "repeated-lines")
+
     rows = docs.select(key.alias("id"), F.struct(*docs.columns).alias("row"))
-    joined = with_line_numbers(rows, removed, "left").select(F.struct("row", "lines").alias("__d"))
+    joined = rows.join(_small(removed, F.size("lines") + 4), "id", "left").select(F.struct("row", "lines").alias("__d"))
     row, gone = F.col("__d.row"), F.col("__d.lines")
+    kept = let(F.split(row[text_col], "\n"), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone), lambda i: F.get(lines, i)), "\n"))
     untouched = gone.isNull() | row[text_col].isNull()
     columns = [F.when(untouched, row[c]).otherwise(kept).alias(c) if c == text_col else row[c].alias(c)
                for c in docs.columns if c != "removed_lines"]
