@@ -9,7 +9,8 @@ token), so common words alone never make two lines candidates.
    ``n - ceil(t * n) + 1`` of each in any common order.  The first order needs no
    counts: shingles whose first word has a low hash lead, then shingle hashes decide.
    Most lines have enough leading shingles, and their other shingles are never
-   hashed.  Lines that share no such token leave here.
+   hashed.  With ``SHARED - 1`` tokens more, similar lines have ``SHARED`` of them in common.
+   Lines with fewer shared tokens leave here.
 3. The rest order their tokens by rarity, and the prefix, positional and
    length filters choose the pairs whose Jaccard similarity is computed.  Tokens
    that one line holds alone count as not shared.  A line
@@ -31,6 +32,9 @@ WORDS = 5
 # Two fifths of the words lead.
 LEADING = -2**63 + int(0.4 * 2**64)
 
+# Tokens that similar lines must share at the start of the first order.
+SHARED = 3
+
 # Keys or line numbers by document are sent to every task up to this many numbers.
 BROADCAST_NUMBERS = 2_000_000
 
@@ -65,15 +69,20 @@ def prefix_length(n: Column, percent: int) -> Column:
 
 
 def corpus_lines(docs: DataFrame, percent: int) -> DataFrame:
-    """``id, line_no, line, entry, prefix`` of every line with words of ``id, text``."""
+    """``id, line_no, line, entry, prefix, needed`` of every line with words of ``id, text``.
+
+    ``needed`` tokens of ``prefix`` at least are also in the prefix of any similar line.
+    """
     lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     words = lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("words", line_words(F.col("line")))
     # Repeated shingles only make the prefix longer than it has to be.
-    length = prefix_length(F.greatest(F.size("words") - WORDS + 1, F.lit(1)), percent)
+    length = prefix_length(F.greatest(F.size("words") - WORDS + 1, F.lit(1)), percent) + SHARED - 1
     found = words.withColumn("length", length).withColumn("leading", shingles(F.col("words"), leading_only=True))
     prefix = (F.when(F.get("leading", F.col("length") - 1).isNotNull(), F.slice("leading", 1, F.col("length")))
               .otherwise(F.slice(F.array_compact(shingles(F.col("words"))), 1, F.col("length"))))
-    return found.select("id", "line_no", "line", F.xxhash64("words").alias("entry"), prefix.alias("prefix"))
+    found = found.select("id", "line_no", "line", F.xxhash64("words").alias("entry"), "length", prefix.alias("prefix"))
+    return found.select("id", "line_no", "line", "entry", "prefix",
+                        F.greatest(F.size("prefix") - F.col("length") + SHARED, F.lit(1)).alias("needed"))
 
 
 def _small(rows: DataFrame, numbers: Column) -> DataFrame:
@@ -83,10 +92,12 @@ def _small(rows: DataFrame, numbers: Column) -> DataFrame:
 
 def repeated_entries(lines: DataFrame, percent: int) -> DataFrame:
     """``entry`` of every line that is similar to an earlier line with other words."""
-    prefixes = lines.select("entry", F.explode("prefix").alias("token"))
+    prefixes = lines.select("entry", "id", "line_no", "needed", F.explode("prefix").alias("token"))
     shared = stored(prefixes.groupBy("token").agg(F.min("entry").alias("a"), F.max("entry").alias("b"))
                     .where("a <> b").select("token"), "shared-line-tokens")
-    near = stored(prefixes.join(_small(shared, F.lit(1)), "token", "left_semi").select("entry").distinct(), "near-lines")
+    near = stored(prefixes.join(_small(shared, F.lit(1)), "token", "left_semi")
+                  .groupBy("entry", "id", "line_no", "needed").agg(F.count("*").alias("shared")).where("shared >= needed")
+                  .select("entry").distinct(), "near-lines")
     tokens = F.array_compact(shingles(F.col("words")))
     sets = stored(lines.join(_small(near, F.lit(1)), "entry", "left_semi").groupBy("entry")
                   .agg(F.min(F.struct("id", "line_no")).alias("first"), F.first("line").alias("line"))
