@@ -8,13 +8,14 @@ final aggregate; frequent terms are absorbed by the map-side partial step.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from lexirank.functions.text import java_split
 from lexirank.operators.dictionary import filter_by_dictionary, load_dictionary
 from lexirank.operators.joins import broadcast_if_bounded, single_row_product
+from lexirank.operators.pagerank import checkpointed
 from lexirank.operators.text import (
     corpus_pairs,
     corpus_tokens,
@@ -263,3 +264,33 @@ def incremental_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     from lexirank.operators.incremental import apply_batches
 
     return apply_batches(spark, _corpus(spark, tables_dir), new_folder(spark, "word-count-totals"))
+
+
+def top_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 adjacent word pairs that occur together most strongly beyond chance."""
+    return collocations(_corpus(spark, tables_dir))
+
+
+def collocations(corpus: DataFrame, k: int = TOP_K) -> DataFrame:
+    """``position, word_1, word_2, n, score`` by the log-likelihood ratio of each pair.
+
+    Word totals are sums over the counted pairs, so the text is read once.  Scores are
+    compared at 6 significant digits, ties by the words.
+    """
+    pairs = corpus_pairs(corpus, with_tokens=True).where("first <> '' and second <> ''")
+    counts = checkpointed(pairs.groupBy(F.col("first").alias("word_1"), F.col("second").alias("word_2"))
+                          .agg(F.count(F.lit(1)).alias("n")))
+    firsts = counts.groupBy("word_1").agg(F.sum("n").cast("double").alias("row"))
+    seconds = counts.groupBy("word_2").agg(F.sum("n").cast("double").alias("col"))
+    total = counts.agg(F.sum("n").cast("double").alias("total"))
+    row, col, every, n = (F.col(c) for c in ("row", "col", "total", "n"))
+
+    def part(seen: Column, across: Column, down: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * every / (across * down))).otherwise(0.0)
+
+    score = 2 * (part(n, row, col) + part(row - n, row, every - col) + part(col - n, every - row, col)
+                 + part(every - row - col + n, every - row, every - col))
+    order = [F.format_string("%.5e", "score").cast("double").desc(), F.col("word_1"), F.col("word_2")]
+    best = (counts.join(firsts, "word_1").join(seconds, "word_2").crossJoin(F.broadcast(total))
+            .where(n * every > row * col).select("word_1", "word_2", "n", score.alias("score")).orderBy(*order).limit(k))
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "word_1", "word_2", "n", "score")

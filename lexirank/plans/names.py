@@ -15,7 +15,7 @@ from lexirank.functions.titles import title_key
 from lexirank.operators import graph
 from lexirank.operators.joins import broadcast_if_bounded
 from lexirank.plans.articles import current_articles
-from lexirank.plans.ranking import TOP_K, closed_ranks, top_ranked
+from lexirank.plans.ranking import TOP_K, closed_ranks, pagerank_open, top_ranked, with_positions
 from lexirank.session import new_folder
 from lexirank.sources import html, sinks, tables
 
@@ -117,6 +117,33 @@ def listing_failed_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return html.failed_fetches(tables.listing_pages(spark, tables_dir))
 
 
+def named_pages_open(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All listed entities by open PageRank, where a name may match a link target without an article."""
+    names = load_names(tables.name_lines(spark, tables_dir))
+    ranked = with_positions(filter_by_names(pagerank_open(spark, tables_dir), names))
+    titles = current_articles(spark, tables_dir).select("title").distinct().withColumn("found", F.lit(True))
+    return (ranked.join(titles, "title", "left")
+            .select("position", "title", "rank", F.col("found").isNotNull().alias("is_article")))
+
+
+def listing_latest_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The latest successful fetch of each listing url and its number of icons.
+
+    Only the pages that stay are searched for icons.
+    """
+    return latest_fetches(tables.listing_pages(spark, tables_dir))
+
+
+def latest_fetches(pages: DataFrame) -> DataFrame:
+    """``url, page_id, fetched_at, icons``; a later failed fetch displaces nothing."""
+    latest = (pages.where("http_status = 200 and html is not null").groupBy("url")
+              .agg(F.max(F.struct("fetched_at", "page_id")).alias("last")).select("url", "last.*"))
+    icons = (html.listing_names(pages.join(latest, "page_id", "left_semi"))
+             .groupBy("page_id").agg(F.count(F.lit(1)).alias("icons")))
+    return (latest.join(icons, "page_id", "left")
+            .select("url", "page_id", "fetched_at", F.coalesce("icons", F.lit(0)).cast("bigint").alias("icons")))
+
+
 def listing_name_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Icons and distinct page urls per extracted name."""
     pages = tables.listing_pages(spark, tables_dir)

@@ -176,14 +176,31 @@ def top_pages_closed_hash32(spark: SparkSession, tables_dir: str) -> DataFrame:
     return top_ranked(closed_ranks(current_articles(spark, tables_dir), identity="hash32"))
 
 
+def delta_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Closed PageRank of every article before and after the delta dumps apply.
+
+    ``vertex, title, rank_before, rank_after``; a rank is null where the page doesn't exist.
+    """
+    lines = tables.article_lines(spark, tables_dir)
+    full = lines.where(~F.col("dump_file").endswith("-delta.tsv"))
+    before, after = (closed_ranks(dump.latest_articles(dump.parse_articles(x))) for x in (full, lines))
+    before = before.select("vertex", F.col("title").alias("old_title"), F.col("rank").alias("rank_before"))
+    return (after.withColumnRenamed("rank", "rank_after").join(before, "vertex", "full")
+            .select("vertex", F.coalesce("title", "old_title").alias("title"), "rank_before", "rank_after"))
+
+
 def rank_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every vertex with its 1-based position in the closed ranking.
+    """Every vertex with its 1-based position in the closed ranking."""
+    return with_positions(pagerank_closed(spark, tables_dir))
+
+
+def with_positions(ranks: DataFrame) -> DataFrame:
+    """``position, title, rank``, best first, with positions from 1.
 
     Distributed numbering: a global sort, ids that are consecutive inside
     each sorted partition, and per-partition offsets from a table with one
     row per partition (bounded by the partition count, hence broadcast).
     """
-    ranks = pagerank_closed(spark, tables_dir)
     ordered = pagerank.checkpointed(
         ranks.orderBy(*rank_ordering("rank", "title"))
         .select("title", "rank", F.monotonically_increasing_id().alias("mid")))
