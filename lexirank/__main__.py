@@ -1,7 +1,8 @@
 """Command-line entry: ``python -m lexirank <job> [options]``.
 
 Jobs: word-count, pair-count, dictionary-count, dedup, top-pages-open,
-top-pages-closed, top-named-pages, closed-graph, listing-names.
+top-pages-closed, top-named-pages, closed-graph, listing-names; over plain text
+files: text-word-count, text-named-pages.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from __future__ import annotations
 import argparse
 
 from lexirank import jobs
-from lexirank.plans import names, ranking
+from lexirank.plans import names, ranking, text_files
 from lexirank.session import get_session
 
 
@@ -47,6 +48,11 @@ def main(argv: list[str] | None = None, stop_session: bool = True) -> None:
         jobs.run_closed_graph(spark, args.dump, f"{args.output}/vertices", f"{args.output}/edges")
     elif args.job == "listing-names":
         jobs.run_listing_names(spark, args.pages, args.output, args.side_output or f"{args.output}-failed")
+    elif args.job == "text-word-count":
+        text_files.run_text_word_count(spark, args.corpus, args.dictionary, args.output)
+    elif args.job == "text-named-pages":
+        text_files.run_text_top_named_pages(spark, args.dump, args.names, args.output,
+                                            args.side_output or f"{args.output}-malformed", args.k)
     else:
         parser.error(f"unknown job {args.job}")
     if stop_session:
