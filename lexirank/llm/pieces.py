@@ -8,6 +8,9 @@ A text is segmented into the vocabulary pieces with the highest total score
 2. Matrices combine associatively under (max, +).  Their products say where the
    best segmentation crosses each boundary.
 3. With its two boundaries known, each chunk is traced back on its own.
+
+No piece reaches over the start of a word, so only the cut words at both ends of a chunk
+need the scan.  The words between them are looked up like those of ordinary texts.
 """
 
 from __future__ import annotations
@@ -35,6 +38,17 @@ def piece_encoder(path: str) -> PieceEncoder:
     return _encoders[path]
 
 
+def word_starts(text: str, size: int) -> tuple[int | None, int | None]:
+    """First and last start of a word after another character, before ``size``."""
+    word = re.search(f"[^{MARK}]{MARK}", text[:size])
+    if word is None:
+        return None, None
+    last = text.rindex(MARK, 0, size)
+    while text[last - 1] == MARK:
+        last -= 1
+    return word.start() + 1, last
+
+
 class PieceEncoder(UnitTable):
     """Segments with the pieces and scores of a model; unknown characters become bytes."""
 
@@ -73,6 +87,15 @@ class PieceEncoder(UnitTable):
                 scores[i + 1], back[i + 1] = here + self.unknown, (i, -1)
         return scores, back
 
+    def trace_chunk(self, text: str, begin: int, size: int, end: int) -> np.ndarray:
+        """``trace`` with a look-up of the whole words."""
+        first, last = word_starts(text, size)
+        if first is None:
+            return np.array(self.trace(text, begin, size, end), np.uint32)
+        whole, _ = self.encode(pa.array([text[first:last].replace(MARK, " ")]))
+        return np.concatenate([np.array(self.trace(text, begin, first, first), np.uint32), whole,
+                               np.array(self.trace(text, last, size, end), np.uint32)])
+
     def trace(self, text: str, begin: int, size: int, end: int) -> list[int]:
         """Ids of the best segmentation from ``begin`` to ``end``."""
         _, back = self.best(text, begin, size)
@@ -93,19 +116,18 @@ class PieceEncoder(UnitTable):
     def transfer(self, text: str, size: int) -> np.ndarray:
         """Best scores from each entry to each exit of a chunk of ``size`` characters.
 
-        ``text`` goes on after the chunk as far as a piece can reach.
+        ``text`` goes on after the chunk as far as a piece can reach.  The score of the
+        words between the first and the last word start is left out: it is the same on every way.
         """
         matrix = np.full((self.longest, self.longest), -np.inf)
-        word = re.search(f"[^{MARK}]{MARK}", text[:size])
-        cut = word.start() + 1 if word else None
-        after = self.best(text, cut, size)[0] if cut is not None else {}
-        after = {end: s for end, s in after.items() if end >= size}
+        first, last = word_starts(text, size)
+        after = self.best(text, last, size)[0] if first is not None else {}
         for entry in range(min(self.longest, size + 1)):
-            if cut is not None:
-                if entry > cut:  # no piece reaches over the start of a word
+            if first is not None:
+                if entry > first:  # no piece reaches over the start of a word
                     break
-                scores = self.best(text, entry, cut)[0]
-                scores = {end: scores[cut] + s for end, s in after.items()}
+                reached = self.best(text, entry, first)[0][first]
+                scores = {end: reached + s for end, s in after.items()}
             else:
                 scores = self.best(text, entry, size)[0]
             for end, s in scores.items():
@@ -172,7 +194,7 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.array(piece_encoder(model).trace(r["part"], r["entry"], r["size"], r["size"] + r["exit"]), np.uint32).tobytes()
+            found = [piece_encoder(model).trace_chunk(r["part"], r["entry"], r["size"], r["size"] + r["exit"]).tobytes()
                      for r in batch.to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("chunk"), pa.array(found, pa.binary())],
                                              ["key", "chunk", "ids"])
