@@ -27,10 +27,9 @@ def run_word_count(spark: SparkSession, corpus_path: str, output_path: str) -> D
     return counts
 
 
-def run_word_pair_count(spark: SparkSession, corpus_path: str, output_path: str,
-                        join_raw: bool = False) -> DataFrame:
+def run_word_pair_count(spark: SparkSession, corpus_path: str, output_path: str) -> DataFrame:
     """Write pair counts as sorted ``pair<TAB>n`` lines; returns the counts."""
-    counts = pair_counts(_corpus(spark, corpus_path), join_raw=join_raw)
+    counts = pair_counts(_corpus(spark, corpus_path))
     sinks.write_counts(counts, output_path, key="pair")
     return counts
 

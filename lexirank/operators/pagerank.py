@@ -207,6 +207,46 @@ def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float =
     return OpenRun(ranks=ranks, stats=stats)
 
 
+def pagerank_open_converged(dlinks: DataFrame, tolerance: float = 1e-6, max_rounds: int = 1000,
+                            damping: float = DAMPING) -> DataFrame:
+    """Open PageRank until a round ranks the same pages and changes no rank by ``tolerance``.
+
+    ``title, rank, dropped_round`` of every page that was ever ranked; a page that drops out has a
+    null rank and the round that took it.  Each round reads its state from files and writes the next.
+    """
+    spark = dlinks.sparkSession
+    edge_table = checkpointed(open_edges(dlinks))
+    hot = hot_sources(edge_table)
+    edges = (salted_weights(edge_table, hot).repartition(*partition_columns(hot))
+             .persist(StorageLevel.MEMORY_AND_DISK))
+    state = open_seed(edges).withColumn("dropped_round", F.lit(None).cast("int"))
+    written: DataFrame | None = None
+    rank, previous = F.col("rank"), F.col("previous")
+    try:
+        for round_no in range(1, max_rounds + 1):
+            ranked = state.where(rank.isNotNull()).select("title", "rank")
+            sent = open_contributions(edges, ranked, hot).select(F.col("dst").alias("title"), "share")
+            before = state.select("title", rank.alias("previous"), "dropped_round")
+            step = checkpointed(
+                sent.unionByName(before, allowMissingColumns=True).groupBy("title")
+                .agg(F.sum("share").alias("received"), F.max("previous").alias("previous"),
+                     F.max("dropped_round").alias("dropped_round"))
+                .select("title", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"), "previous",
+                        F.when(F.col("received").isNull() & previous.isNotNull(), F.lit(round_no))
+                        .otherwise(F.col("dropped_round")).alias("dropped_round")))
+            release(spark, written)
+            written = step
+            state = step.select("title", "rank", "dropped_round")
+            last = step.agg(F.max(F.abs(rank - previous)).alias("change"),
+                            F.max(rank.isNull() != previous.isNull()).alias("other_pages")).first()
+            if not last["other_pages"] and (last["change"] or 0.0) < tolerance:
+                break
+    finally:
+        edges.unpersist()
+        release(spark, edge_table)
+    return state
+
+
 # --- closed PageRank -------------------------------------------------------
 
 def closed_weights(edges: DataFrame) -> DataFrame:
@@ -269,6 +309,36 @@ def pagerank_closed(vertices: DataFrame, edges: DataFrame, iterations: int = ROU
     return rescale_to_vertex_count(ranks) if normalize else ranks
 
 
+def pagerank_from_seeds(vertices: DataFrame, edges: DataFrame, seeds: DataFrame, iterations: int = ROUNDS,
+                        damping: float = DAMPING) -> DataFrame:
+    """Closed PageRank that starts and restarts only at ``seeds``: ``vertex, rank`` of the pages reached.
+
+    The seeds share a rank of 1 at the start and ``1 - damping`` in each round.  Without seeds
+    there are no rows.
+    """
+    spark = vertices.sparkSession
+    starts = checkpointed(seeds.select("vertex").distinct())
+    share = 1.0 / max(starts.count(), 1)
+    restart = starts.select("vertex", F.lit((1.0 - damping) * share).alias("rank"))
+    ranks = starts.select("vertex", F.lit(share).alias("rank"))
+    vertex_ids, weights, hot = prepared_graph(vertices, edges)
+    previous: DataFrame | None = starts
+    try:
+        for round_no in range(1, iterations + 1):
+            sent = (_join_edges(weights, ranks, "vertex", hot)
+                    .select(F.col("dst").alias("vertex"), (F.lit(damping) * F.col("rank") * F.col("weight")).alias("rank")))
+            ranks = sent.unionByName(restart).groupBy("vertex").agg(F.sum("rank").alias("rank"))
+            if round_no % 5 == 0 or round_no == iterations:
+                ranks = checkpointed(ranks)
+                if previous is not starts:
+                    release(spark, previous)
+                previous = ranks
+    finally:
+        release_prepared(spark, vertex_ids, weights)
+        release(spark, starts)
+    return ranks
+
+
 def release_prepared(spark: SparkSession, vertex_ids: DataFrame, weights: DataFrame) -> None:
     """Drop the cached graph and delete the tables it was read from."""
     weights.unpersist()

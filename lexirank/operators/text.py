@@ -61,24 +61,19 @@ def tokenize(pieces: DataFrame, keep: Sequence[str] = (), text: str = "text") ->
     )
 
 
-def pair_occurrences(pieces: DataFrame, keep: Sequence[str] = (), text: str = "text",
-                     join_raw: bool = False) -> DataFrame:
+def pair_occurrences(pieces: DataFrame, keep: Sequence[str] = (), text: str = "text") -> DataFrame:
     """Adjacent token pairs with both tokens: ``line_id, piece, position,
     first, second, pair, *keep``.
 
-    ``first`` and ``second`` are the trimmed tokens.  ``pair`` joins them with
-    one space and trims the result, so a pair with an empty token collapses
-    to the other token.  With ``join_raw`` the untrimmed split fields are
-    joined instead (then trimmed as a whole), which keeps a control character
-    next to the inner space, e.g. ``'b\t c'``: the behaviour of jobs that
-    trim only the joined string.  Pairs never cross pieces; each is built
-    inside its row (no window, no shuffle).
+    ``first`` and ``second`` are the trimmed tokens.  ``pair`` joins the
+    untrimmed fields with one space and trims only the result: a pair with an
+    empty field collapses to the other one, and a control character next to
+    the inner space stays, e.g. ``'b\t c'``.  Pairs never cross pieces; each
+    is built inside its row (no window, no shuffle).
     """
     keep = list(keep)
     tokens = java_split(text, " ")
     raw_second = F.element_at("tokens", F.col("pos") + 2)
-    left = F.col("raw") if join_raw else trim_controls("raw")
-    right = raw_second if join_raw else trim_controls(raw_second)
     return (
         pieces.select("line_id", "piece", *keep, tokens.alias("tokens"))
         .select("line_id", "piece", *keep, "tokens",
@@ -86,7 +81,7 @@ def pair_occurrences(pieces: DataFrame, keep: Sequence[str] = (), text: str = "t
         .where(F.col("pos") < F.size("tokens") - 1)
         .select("line_id", "piece", (F.col("pos") + 1).cast("int").alias("position"),
                 trim_controls("raw").alias("first"), trim_controls(raw_second).alias("second"),
-                trim_controls(F.concat(left, F.lit(" "), right)).alias("pair"), *keep)
+                trim_controls(F.concat("raw", F.lit(" "), raw_second)).alias("pair"), *keep)
     )
 
 
@@ -128,13 +123,13 @@ def corpus_tokens(corpus: DataFrame, keep: Sequence[str] = (), dedup: bool = Tru
 
 
 def corpus_pairs(corpus: DataFrame, keep: Sequence[str] = (), dedup: bool = True,
-                 with_tokens: bool = False, join_raw: bool = False) -> DataFrame:
+                 with_tokens: bool = False) -> DataFrame:
     """Pair occurrences of a corpus table, each ``line_id`` once when ``dedup``."""
     keep = list(keep)
     lines = corpus.select("line_id", "value", *keep)
     if dedup:
         lines = distinct_lines(lines)
-    pairs = pair_occurrences(split_lines(lines, keep=keep), keep=keep, join_raw=join_raw)
+    pairs = pair_occurrences(split_lines(lines, keep=keep), keep=keep)
     if with_tokens:
         return pairs
     return pairs.drop("first", "second")

@@ -49,9 +49,9 @@ def word_counts(corpus: DataFrame, dedup: bool = True) -> DataFrame:
     return count_values(corpus_tokens(corpus, dedup=dedup), "term")
 
 
-def pair_counts(corpus: DataFrame, dedup: bool = True, join_raw: bool = False) -> DataFrame:
-    """``pair, n`` over a corpus table (see ``pair_occurrences`` for ``join_raw``)."""
-    return count_values(corpus_pairs(corpus, dedup=dedup, join_raw=join_raw), "pair")
+def pair_counts(corpus: DataFrame, dedup: bool = True) -> DataFrame:
+    """``pair, n`` over a corpus table."""
+    return count_values(corpus_pairs(corpus, dedup=dedup), "pair")
 
 
 def dictionary_counts(corpus: DataFrame, dictionary_lines: DataFrame) -> DataFrame:
@@ -94,16 +94,6 @@ def word_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pair_counts(_corpus(spark, tables_dir))
 
 
-def raw_word_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Pair counts with the untrimmed split fields joined, then trimmed.
-
-    This is how jobs that split on spaces and trim only the joined pair
-    count: a control character next to the inner space survives
-    (``'b\\t c'``).  :func:`word_pair_count` trims each token first.
-    """
-    return pair_counts(_corpus(spark, tables_dir), join_raw=True)
-
-
 def load_dictionary_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dictionary term set with occurrence counts in the side file."""
     return load_dictionary(_dictionary_lines(spark, tables_dir))
@@ -266,6 +256,29 @@ def incremental_word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return apply_batches(spark, _corpus(spark, tables_dir), new_folder(spark, "word-count-totals"))
 
 
+def file_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most distinctive words of each file."""
+    return distinctive_words(_corpus(spark, tables_dir))
+
+
+def distinctive_words(corpus: DataFrame, k: int = 10) -> DataFrame:
+    """``file_name, position, term, n, score``: words frequent in a file and rare among the others.
+
+    The score is ``n * ln(all files / files with the term)``, compared at 6 significant digits, ties
+    by term.  Words of every file are left out.  Each task keeps its best ``k`` terms of a file
+    before they are shuffled by file.
+    """
+    tokens = corpus_tokens(corpus, keep=("file_name",)).where("term <> ''")
+    counts = checkpointed(count_values(tokens, "term", by=("file_name",)))
+    spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("files"))
+    every = corpus.agg(F.count_distinct("file_name").alias("all_files"))
+    scored = (single_row_product(counts.join(spread, "term"), every).where("files < all_files")
+              .withColumn("score", F.col("n") * F.log(F.col("all_files") / F.col("files"))))
+    best = Window.partitionBy("file_name").orderBy(F.format_string("%.5e", "score").cast("double").desc(), "term")
+    return (scored.withColumn("position", F.row_number().over(best)).where(F.col("position") <= k)
+            .select("file_name", "position", "term", "n", "score"))
+
+
 def top_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 adjacent word pairs that occur together most strongly beyond chance."""
     return collocations(_corpus(spark, tables_dir))

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from lexirank.functions.titles import title_key
 from lexirank.operators import graph
 from lexirank.operators.joins import broadcast_if_bounded
-from lexirank.plans.articles import current_articles
-from lexirank.plans.ranking import TOP_K, closed_ranks, pagerank_open, top_ranked, with_positions
+from lexirank.operators.pagerank import checkpointed, pagerank_from_seeds
+from lexirank.plans.articles import closed_graph_of_matches, current_articles
+from lexirank.plans.ranking import TOP_K, closed_ranks, pagerank_open, ranked_graph, top_ranked, with_positions
 from lexirank.session import new_folder
 from lexirank.sources import html, sinks, tables
 
@@ -28,15 +29,20 @@ def load_names(lines: DataFrame) -> DataFrame:
     return lines.select("line_id", F.col("value").alias("name"))
 
 
-def filter_by_names(ranks: DataFrame, names: DataFrame) -> DataFrame:
-    """Ranked pages whose display title equals a listed name: ``title, rank``.
+def listed_pages(pages: DataFrame, names: DataFrame) -> DataFrame:
+    """The rows of ``pages`` whose ``title`` equals a listed name.
 
     A semi join, so repeated names never repeat rows; the distinct name set
     is broadcast when its size is bounded.
     """
     distinct = broadcast_if_bounded(names.select(F.col("name").alias("title")).distinct(),
                                     NAME_BROADCAST_ROWS)
-    return ranks.join(distinct, "title", "left_semi").select("title", "rank")
+    return pages.join(distinct, "title", "left_semi")
+
+
+def filter_by_names(ranks: DataFrame, names: DataFrame) -> DataFrame:
+    """Ranked pages whose display title equals a listed name: ``title, rank``."""
+    return listed_pages(ranks, names).select("title", "rank")
 
 
 def top_named(ranks: DataFrame, names: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -44,6 +50,46 @@ def top_named(ranks: DataFrame, names: DataFrame, k: int = TOP_K) -> DataFrame:
     return top_ranked(filter_by_names(ranks, names), k)
 
 
+def linked_together(vertices: DataFrame, edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Pairs of listed pages that the same articles link to: ``title_1, title_2, sources``.
+
+    Only distinct links to listed pages are paired, article by article.
+    """
+    listed = listed_pages(vertices, names).select(F.col("vertex").alias("dst"), "title")
+    links = checkpointed(edges.select("src", "dst").join(listed, "dst").select("src", "title").distinct())
+    first, second = (links.select("src", F.col("title").alias(name)) for name in ("title_1", "title_2"))
+    return (first.join(second, "src").where("title_1 < title_2")
+            .groupBy("title_1", "title_2").agg(F.count(F.lit(1)).alias("sources")))
+
+
+def rank_sources(vertices: DataFrame, edges: DataFrame, names: DataFrame, k: int = TOP_K) -> DataFrame:
+    """Which articles pass how much rank to the best listed pages: ``title, source, links, share``.
+
+    ``share`` is the part of the source's rank that its links to the page carry.
+    """
+    ranks = ranked_graph(vertices, edges)
+    best = F.broadcast(top_named(ranks, names, k).select("title"))
+    targets = F.broadcast(ranks.join(best, "title").select(F.col("vertex").alias("dst"), "title"))
+    links = edges.join(targets, "dst").groupBy("src", "title").agg(F.count(F.lit(1)).alias("links"))
+    degrees = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
+    sources = ranks.select(F.col("vertex").alias("src"), F.col("title").alias("source"), "rank")
+    return (links.join(degrees, "src").join(sources, "src")
+            .select("title", "source", "links", (F.col("links") * F.col("rank") / F.col("out_degree")).alias("share")))
+
+
+def ranks_around(vertices: DataFrame, edges: DataFrame, names: DataFrame) -> DataFrame:
+    """PageRank that restarts only at the listed pages: ``vertex, title, listed, rank``."""
+    seeds = listed_pages(vertices, names).select("vertex", F.lit(True).alias("listed"))
+    ranks = pagerank_from_seeds(vertices, edges, seeds)
+    return (ranks.join(vertices, "vertex").join(seeds, "vertex", "left")
+            .select("vertex", "title", F.coalesce("listed", F.lit(False)).alias("listed"), "rank"))
+
+
+def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Vertices and edges of the closed graph, from a written table of link matches."""
+    return closed_graph_of_matches(checkpointed(graph.link_matches(current_articles(spark, tables_dir))))
+
+
 # --- queries -------------------------------------------------------------
 
 def load_names_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,6 +137,21 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
+def named_pages_linked_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of listed entities that the same articles link to."""
+    return linked_together(*_graph(spark, tables_dir), load_names(tables.name_lines(spark, tables_dir)))
+
+
+def top_named_page_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The articles that pass rank to each of the 100 best listed entities."""
+    return rank_sources(*_graph(spark, tables_dir), load_names(tables.name_lines(spark, tables_dir)))
+
+
+def pagerank_around_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The articles most closely tied to the listed entities."""
+    return ranks_around(*_graph(spark, tables_dir), load_names(tables.name_lines(spark, tables_dir)))
+
+
 def name_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each distinct listed name matches: exact, variant or missing."""
     vertices = graph.closed_vertices(current_articles(spark, tables_dir))

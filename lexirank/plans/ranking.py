@@ -46,17 +46,22 @@ def closed_ranks(articles: DataFrame, identity: str = "key", iterations: int = R
     matches = graph.link_matches(articles).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vertices, edges = closed_graph_of_matches(matches, identity)
-        vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ranks = pagerank.pagerank_closed(vertices, edges, iterations, initial=initial,
-                                             normalize=normalize)
-            return pagerank.checkpointed(with_titles(ranks, vertices))
-        finally:
-            vertices.unpersist()
+        return ranked_graph(vertices, edges, iterations, initial, normalize)
     finally:
         matches.unpersist()
 
 
+def ranked_graph(vertices: DataFrame, edges: DataFrame, iterations: int = ROUNDS,
+                 initial: float = 1.0, normalize: bool = True) -> DataFrame:
+    """``vertex, title, rank`` of a closed graph, as a written table."""
+    vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        ranks = pagerank.pagerank_closed(vertices, edges, iterations, initial=initial, normalize=normalize)
+        return pagerank.checkpointed(with_titles(ranks, vertices))
+    finally:
+        vertices.unpersist()
+
+
 # --- open PageRank ---------------------------------------------------------
 
 def contributions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,6 +81,11 @@ def pagerank_open(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pagerank.pagerank_open(_dlinks(spark, tables_dir), ROUNDS).ranks
 
 
+def pagerank_open_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open PageRank iterated until it settles, with the pages that drop out."""
+    return pagerank.pagerank_open_converged(_dlinks(spark, tables_dir))
+
+
 def iteration_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contributions sent and pages ranked in each round of open PageRank."""
     run = pagerank.pagerank_open(_dlinks(spark, tables_dir), ROUNDS, with_stats=True)

@@ -23,7 +23,7 @@ fields AS (
   FROM pieces
 ),
 corpus_tokens AS (
-  SELECT line_id, file_name, batch_id, piece, f.position,
+  SELECT line_id, file_name, batch_id, piece, f.position, f.raw,
          regexp_replace(f.raw, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS term
   FROM fields,
        LATERAL (SELECT generate_subscripts(arr, 1) AS position, unnest(arr) AS raw) f

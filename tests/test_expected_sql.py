@@ -31,6 +31,7 @@ QUERIES = {
     "word_count_by_batch": corpus.word_count_by_batch,
     "term_file_frequency": corpus.term_file_frequency,
     "hapax_terms": corpus.hapax_terms,
+    "file_keywords": corpus.file_keywords,
     "corpus_stats": corpus.corpus_stats,
     "corpus_dedup": corpus.corpus_dedup,
     "parse_articles": articles.parse_articles,

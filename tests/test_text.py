@@ -97,11 +97,6 @@ def test_word_count_of_seven_lines(spark):
 
 def test_pair_count_of_seven_lines(spark):
     counts = as_dict(pair_counts(corpus(spark, SEVEN_LINES)), "pair", "n")
-    assert counts == {"A\tb b": 1, "a": 2, "a b": 2, "b": 1, "b c": 1, "b a": 1}
-
-
-def test_pair_count_joining_raw_fields(spark):
-    counts = as_dict(pair_counts(corpus(spark, SEVEN_LINES), join_raw=True), "pair", "n")
     assert counts == {"A\tb b": 1, "a": 2, "a b": 2, "b": 1, "b\t c": 1, "b a": 1}
 
 
