@@ -68,20 +68,24 @@ def prefix_length(n: Column, percent: int) -> Column:
     return n - F.ceil(n * percent / 100).cast("int") + 1
 
 
-def corpus_lines(docs: DataFrame, percent: int) -> DataFrame:
-    """``id, line_no, line, entry, prefix, needed`` of every line with words of ``id, text``.
+def worded_lines(docs: DataFrame) -> DataFrame:
+    """``id, line_no, line, words`` of every line with words of ``id, text``."""
+    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    return lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("words", line_words(F.col("line")))
+
+
+def line_prefixes(words: DataFrame, percent: int) -> DataFrame:
+    """``id, line_no, entry, prefix, needed`` of ``worded_lines``.
 
     ``needed`` tokens of ``prefix`` at least are also in the prefix of any similar line.
     """
-    lines = docs.select("id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = lines.where(F.col("line").rlike(r"[^ \t-\r]")).withColumn("words", line_words(F.col("line")))
     # Repeated shingles only make the prefix longer than it has to be.
     length = prefix_length(F.greatest(F.size("words") - WORDS + 1, F.lit(1)), percent) + SHARED - 1
     found = words.withColumn("length", length).withColumn("leading", shingles(F.col("words"), leading_only=True))
     prefix = (F.when(F.get("leading", F.col("length") - 1).isNotNull(), F.slice("leading", 1, F.col("length")))
               .otherwise(F.slice(F.array_compact(shingles(F.col("words"))), 1, F.col("length"))))
-    found = found.select("id", "line_no", "line", F.xxhash64("words").alias("entry"), "length", prefix.alias("prefix"))
-    return found.select("id", "line_no", "line", "entry", "prefix",
+    found = found.select("id", "line_no", F.xxhash64("words").alias("entry"), "length", prefix.alias("prefix"))
+    return found.select("id", "line_no", "entry", "prefix",
                         F.greatest(F.size("prefix") - F.col("length") + SHARED, F.lit(1)).alias("needed"))
 
 
@@ -90,8 +94,11 @@ def _small(rows: DataFrame, numbers: Column) -> DataFrame:
     return F.broadcast(rows) if (rows.agg(F.sum(numbers)).first()[0] or 0) <= BROADCAST_NUMBERS else rows
 
 
-def repeated_entries(lines: DataFrame, percent: int) -> DataFrame:
-    """``entry`` of every line that is similar to an earlier line with other words."""
+def repeated_entries(lines: DataFrame, words: DataFrame, percent: int) -> DataFrame:
+    """``entry`` of every line that is similar to an earlier line with other words.
+
+    The text of the few lines that need it is read again from ``words``, which takes less disk than keeping it.
+    """
     prefixes = lines.select("entry", "id", "line_no", "needed", F.explode("prefix").alias("token"))
     shared = stored(prefixes.groupBy("token").agg(F.min("entry").alias("a"), F.max("entry").alias("b"))
                     .where("a <> b").select("token"), "shared-line-tokens")
@@ -99,7 +106,8 @@ def repeated_entries(lines: DataFrame, percent: int) -> DataFrame:
                   .groupBy("entry", "id", "line_no", "needed").agg(F.count("*").alias("shared")).where("shared >= needed")
                   .select("entry").distinct(), "near-lines")
     tokens = F.array_compact(shingles(F.col("words")))
-    sets = stored(lines.join(_small(near, F.lit(1)), "entry", "left_semi").groupBy("entry")
+    sets = stored(words.select("id", "line_no", "line", F.xxhash64("words").alias("entry"))
+                  .join(_small(near, F.lit(1)), "entry", "left_semi").groupBy("entry")
                   .agg(F.min(F.struct("id", "line_no")).alias("first"), F.first("line").alias("line"))
                   .withColumn("words", line_words(F.col("line")))
                   .select("entry", "first", tokens.alias("tokens")), "line-token-sets")
@@ -152,8 +160,9 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63))
     own = docs.select(key.alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    lines = stored(corpus_lines(own, percent), "line-tokens")
-    repeated = repeated_entries(lines, percent).withColumn("repeated", F.lit(True))
+    words = worded_lines(own)
+    lines = stored(line_prefixes(words, percent), "line-tokens")
+    repeated = repeated_entries(lines, words, percent).withColumn("repeated", F.lit(True))
     firsts = lines.groupBy("entry").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("lines"))
     marked = firsts.join(repeated, "entry", "left").where("repeated or lines > 1")
     removed = stored(lines.select("id", "line_no", "entry").join(marked, "entry")
