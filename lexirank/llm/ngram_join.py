@@ -7,7 +7,10 @@ set's size decide what is multiplied:
 1. A set of ``n`` n-grams shares at least ``ceil(t * n)`` of them with any
    partner.  Each column block counts how many sets hold a column; a set with
    too many columns of its own can't reach the bound and leaves.  Three eighths
-   of the columns are enough for this, except for sets with too few of them.
+   of the columns, the low ones, are enough for this, except for sets with too
+   few of them.  Only those sets name their high columns, so a high column's
+   count leaves out other holders; every set's low columns come before its high
+   ones, where any link with such a holder shows.
 2. The rest name their rarest shared columns (so many that any partner shares
    one of them).  Sets that share such a column form a cluster.
 3. In a cluster, overlaps are accumulated block by block with the whole sets
@@ -142,24 +145,25 @@ def rare_columns(docs: DataFrame, n: int, percent: int, blocks: int) -> DataFram
         ngrams, sets, sizes = ngrams[first], sets[first], sizes[first]
         _, place, holders = np.unique(ngrams, return_inverse=True, return_counts=True)
         holders = holders[place]
-        # Columns that one set holds alone only count; they become one entry.
-        alone, where, many = np.unique(sets[holders == 1], return_index=True, return_counts=True)
         shared = holders > 1
-        sets_out = np.concatenate([alone, sets[shared]])
-        return pa.Table.from_batches([_blocks(
-            (sets_out % np.uint64(blocks)).astype(np.int64), blocks, sets=sets_out,
-            ngrams=np.concatenate([np.zeros(len(alone), np.uint64), ngrams[shared]]),
-            holders=np.concatenate([-many, holders[shared]]).astype(np.int32),
-            sizes=np.concatenate([sizes[holders == 1][where], sizes[shared]]))])
+        out = [(sets[shared], ngrams[shared], holders[shared], sizes[shared])]
+        # Columns that one set holds alone only count; the low ones become one entry, the high ones another.
+        for start, part in ((np.uint64(0), ngrams < LOW), (LOW, ngrams >= LOW)):
+            single = part & (holders == 1)
+            alone, where, many = np.unique(sets[single], return_index=True, return_counts=True)
+            out.append((alone, np.full(len(alone), start), -many, sizes[single][where]))
+        sets, ngrams, holders, sizes = map(np.concatenate, zip(*out))
+        return pa.Table.from_batches([_blocks((sets % np.uint64(blocks)).astype(np.int64), blocks, sets=sets,
+                                              ngrams=ngrams, holders=holders.astype(np.int32), sizes=sizes)])
 
     def choose(table: pa.Table) -> pa.Table:
         sets, ngrams = _column(table, "sets", np.uint64), _column(table, "ngrams", np.uint64)
         holders, sizes = _column(table, "holders", np.int32).astype(np.int64), _column(table, "sizes", np.uint32).astype(np.int64)
-        order = np.lexsort((ngrams, holders, ngrams >= LOW, holders > 0, sets))
+        order = np.lexsort((ngrams, holders, ngrams >= LOW, sets))
         sets, ngrams, holders, sizes = sets[order], ngrams[order], holders[order], sizes[order]
         begin = np.flatnonzero(np.concatenate([[True], sets[1:] != sets[:-1]])) if len(sets) else np.zeros(0, np.int64)
         length = np.diff(np.append(begin, len(sets)))
-        # Each entry's place in its set's order, columns held alone first.
+        # Each entry's place in its set's order: low columns first, and of each kind those held alone.
         weight = np.where(holders > 0, 1, -holders)
         before = np.concatenate([[0], np.cumsum(weight)[:-1]]) if len(sets) else weight
         before = before - np.repeat(before[begin], length)

@@ -68,6 +68,19 @@ def test_made_up_rows(spark, monkeypatch, block):
     assert result(ngram_join.ngram_jaccard_join(docs)) == all_pairs(rows)
 
 
+def test_short_pairs(spark):
+    """Invented pairs of 10 to 30 words, of which one has other or more words at its end."""
+    rng = random.Random(11)
+    texts = []
+    for _ in range(1500):
+        base = [f"w{rng.randrange(10**9)}" for _ in range(rng.randint(10, 30))]
+        more = [f"w{rng.randrange(10**9)}" for _ in range(rng.randint(1, 2))]
+        texts += [" ".join(base), " ".join((base[:-1] if rng.random() < 0.5 else base) + more)]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert result(ngram_join.ngram_jaccard_join(docs)) == all_pairs(rows)
+
+
 def test_documents(spark, data_dir):
     docs = documents(spark, f"{data_dir}/sf0.01")
     rows = [(r.doc_id, r.text) for r in docs.select("doc_id", "text").collect()]
