@@ -44,7 +44,10 @@ LOCAL = re.compile(r"[\w.+%-]{1,64}\Z")
 CODES = re.compile(r"""(?<![\w.])(?:
     (?P<ip>(?:\d{1,3}\.){3}\d{1,3})(?![\w]|\.\d)
   | (?P<ssn>\d{3}-\d{2}-\d{4})(?!\w)
-  | (?P<phone>(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?![\w-])
+  | (?P<phone>\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}(?!\w)
+      | \+\d{8,15}(?!\w)
+      | \+\d(?:(?:[ ./-]?\(|\)[ ./-]?|[ ./-])?\d){7,14}(?!\w)
+      | (?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-]))
   | (?P<card>\d(?:[ -]?\d){12,18})(?!\w)
   | (?P<secret>(?=[a-fA-F]{0,40}\d)[0-9a-fA-F]{32,64})(?!\w)
 )|(?<!\w)(?:token|key|secret|password)\s{0,3}[=:]\s{0,3}["'](?P<value>[^"'\s]{8,200})["']""", re.VERBOSE | re.IGNORECASE)
