@@ -58,6 +58,15 @@ _MARKS[[*range(48, 58), 64]] = True
 _TITLES = re.compile(TITLES.encode())
 
 
+def is_address(text: str) -> bool:
+    return max(map(int, text.split("."))) < 256
+
+
+def normal_form(kind: str, text: str) -> str:
+    """Addresses without leading zeros; other entities as they are."""
+    return ".".join(str(int(x)) for x in text.split(".")) if kind == "ip" and is_address(text) else text
+
+
 class Rewriter:
     """Keyed permutations of strings; ``key`` decides which."""
 
@@ -106,8 +115,13 @@ class Rewriter:
         return self.text("email", f"{local}@{host}") + dot + top
 
     def ip(self, text: str) -> str:
-        octets = list(map(int, text.split(".")))
-        return ".".join(map(str, self.permute("ip", octets, [256] * 4))) if max(octets) < 256 else self.digits("numbers", text)
+        """Addresses become addresses; other dotted numbers become others, so the two never meet."""
+        if is_address(text):
+            return ".".join(map(str, self.permute("ip", list(map(int, text.split("."))), [256] * 4)))
+        found = self.digits("numbers", text)
+        while is_address(found):
+            found = self.digits("numbers", found)
+        return found
 
     def card(self, text: str) -> str:
         """Keeps whether the check digit is right."""
@@ -150,7 +164,7 @@ def entities(text: str, write: Rewriter) -> list[tuple[int, int, str, str, str]]
         "ssn": lambda x: write.digits("ssn", x), "phone": lambda x: write.digits("phone", x, 10)}
     for m in CODES.finditer(text):
         kind = m.lastgroup
-        found.append((*m.span(kind), "secret" if kind == "value" else kind, m[kind], kinds[kind](m[kind])))
+        found.append((*m.span(kind), "secret" if kind == "value" else kind, normal_form(kind, m[kind]), kinds[kind](m[kind])))
     people: dict[str, tuple[str, str]] = {}
     for m in NAME.finditer(text):
         given, surname = (m[1], m[2]) if m[2] and m[2][0].isupper() else (None, m[1])
