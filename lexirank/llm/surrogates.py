@@ -52,10 +52,10 @@ CODES = re.compile(r"""(?<![\w.])(?:
   | (?P<secret>(?=[a-fA-F]{0,40}\d)[0-9a-fA-F]{32,64})(?!\w)
 )|(?<!\w)(?:token|key|secret|password)\s{0,3}[=:]\s{0,3}["'](?P<value>[^"'\s]{8,200})["']""", re.VERBOSE | re.IGNORECASE)
 
-# Bytes that some entity holds: digits and the at sign; names have titles.
+# Bytes that some entity holds: digits and the at sign; names have titles, quoted secrets a word before them.
 _MARKS = np.zeros(256, bool)
 _MARKS[[*range(48, 58), 64]] = True
-_TITLES = re.compile(TITLES.encode())
+_WORDS = re.compile(TITLES.encode() + b"|(?i:token|key|secret|password)")
 
 
 def is_address(text: str) -> bool:
@@ -206,7 +206,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") ->
                 data, offsets = text_bytes(part.column(text_col))
                 marks = np.concatenate([[0], np.cumsum(_MARKS[data])])[offsets]
                 some = set(np.flatnonzero(np.diff(marks)).tolist())
-                some |= {int(np.searchsorted(offsets, m.start(), side="right")) - 1 for m in _TITLES.finditer(data)}
+                some |= {int(np.searchsorted(offsets, m.start(), side="right")) - 1 for m in _WORDS.finditer(data)}
                 texts, counts, lists = part.column(text_col).to_pylist(), [0] * part.num_rows, [[]] * part.num_rows
                 for i in some:
                     pieces, end = [], 0
