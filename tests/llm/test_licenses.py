@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lexirank.llm.licenses import file_licenses
+from lexirank.llm.licenses import TEXTS, all_templates, file_licenses
 
 FILES = [
     ("a", "LICENSE", "Released under the MIT License.\n\nCopyright someone"),
@@ -30,3 +30,30 @@ def test_statements_and_inheritance(spark):
         ("b", "src/main.c"): (None, None), ("b", "LICENSE"): (None, None), ("", "license.md"): cc, ("", "f"): cc}
     assert file_licenses(files).count() == len(got)
     assert file_licenses(files.limit(0)).count() == 0
+
+
+def gnu_header(mark, kind, version):
+    return "\n".join(f"{mark} {line}".rstrip() for line in f"""Parser of the made-up format, copyright 2020 Someone
+
+This program is free software; you can redistribute it and/or modify
+it under the terms of the GNU {kind} Public License as published by
+the Free Software Foundation; either version {version} of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {kind} Public License for more details.""".split("\n"))
+
+
+def test_whole_headers_and_licence_files(spark):
+    files = {f"{name}/LICENSE": (name, text) for name, text in all_templates()[:len(TEXTS)]}
+    for name, kind, version in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
+                                ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3")]:
+        files[f"src/{name}.py"] = name, gnu_header("#", kind, version) + "\nimport os\n"
+        files[f"src/{name}.c"] = name, "/*\n" + gnu_header(" *", kind, version) + "\n */\nint main;"
+    files["src/plain.py"] = "Apache-2.0", "# The parser and its tests are licensed by their authors under the\n# Apache License, Version 2.0, as is the rest.\n"
+    files |= {f"prose/{i}.txt": (None, f"the story of a man by the sea and for the {i} friends of his, without a license") for i in range(30)}
+    rows = [("r", path, text) for path, (_, text) in files.items()]
+    got = file_licenses(spark.createDataFrame(rows, "repo string, path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, (name, _) in files.items()}
