@@ -33,10 +33,16 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = ngram_jaccard_join(docs)
-    copies = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each near-duplicate group: the one with the smallest id.
+
+    Repeated rows of that id count as copies too.  A row without an id stays only if no
+    row of its group has one, and then one such row does.
+    """
+    rows = stored(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = ngram_jaccard_join(rows, id_col="__row").join(rows.select("__row", "doc_id"), "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "__row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.__row")
+    return rows.join(kept, "__row", "left_semi").select(docs.columns)
 
 
 def replace_private_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
