@@ -9,6 +9,7 @@ from lexirank.llm.knn import top_k_inner_product
 from lexirank.llm.line_dedup import remove_repeated_lines
 from lexirank.llm.ngram_join import ngram_jaccard_join
 from lexirank.llm.packing import pack_documents
+from lexirank.llm.passages import remove_repeated_passages
 from lexirank.llm.pieces import decode_pieces, encode_pieces
 from lexirank.llm.quality import quality_rules
 from lexirank.llm.surrogates import replace_personal_data
@@ -82,3 +83,10 @@ def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = decode_pieces(encode_pieces(documents(spark, tables_dir), model), model)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("bigint").alias("n_pieces"),
                           F.crc32("ids").alias("ids_crc32"), F.md5("text").alias("text_md5"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts of every document and a hash of what stays without passages of 20 words seen earlier."""
+    cleaned = remove_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"), window=20)
+    return cleaned.select("doc_id", "n_words", F.col("removed_words").alias("n_removed"),
+                          F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))

@@ -83,13 +83,13 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = 4 << 20) -> Iterator
         begin = end
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every word, a longest run of bytes that aren't white space.
+def words(data: np.ndarray, offsets: np.ndarray, space: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word, a longest run of bytes that ``space`` doesn't mark.
 
     Words never reach over the end of a row.
     """
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~SPACE[data]
+    inside[1:-1] = ~space[data]
     here, before = inside[1:-1], inside[:-2].copy()
     before[offsets[:-1][offsets[:-1] < len(data)]] = False
     starts = np.flatnonzero(here & ~before)
@@ -109,3 +109,12 @@ def window_hashes(hashes: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndar
         total = total * np.uint64(_BASE) + hashes[k:k + count]
     whole = rows[:count] == rows[n - 1:]
     return mix(total[whole]), rows[:count][whole]
+
+
+def rolling_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
+    """Hash of every run of ``n`` neighbours, in time that doesn't depend on ``n``."""
+    count = max(len(hashes) - n + 1, 0)
+    powers, inverses = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers[:len(hashes)], dtype=np.uint64, out=sums[1:])
+    return mix((sums[n:n + count] - sums[:count]) * inverses[:count])
