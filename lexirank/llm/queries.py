@@ -10,6 +10,7 @@ from lexirank.llm.line_dedup import remove_repeated_lines
 from lexirank.llm.ngram_join import ngram_jaccard_join
 from lexirank.llm.packing import pack_documents
 from lexirank.llm.passages import remove_repeated_passages
+from lexirank.llm.phrases import collocations
 from lexirank.llm.pieces import decode_pieces, encode_pieces
 from lexirank.llm.quality import quality_rules
 from lexirank.llm.surrogates import replace_personal_data
@@ -90,3 +91,8 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
     cleaned = remove_repeated_passages(documents(spark, tables_dir).select("doc_id", "text"), window=20)
     return cleaned.select("doc_id", "n_words", F.col("removed_words").alias("n_removed"),
                           F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 most cohesive phrases of two or three words of each language."""
+    return collocations(documents(spark, tables_dir))

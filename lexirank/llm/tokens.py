@@ -16,7 +16,7 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 
-from lexirank.llm.spans import SPACE, span_hashes, text_bytes
+from lexirank.llm.spans import SPACE, ranges, span_hashes, text_bytes
 
 # White space outside ASCII, which tokenizers split at but unit boundaries don't
 # see; rows that hold any are encoded whole.
@@ -36,13 +36,6 @@ def encoder(path: str) -> UnitEncoder:
     return _encoders[path]
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The positions of several ranges, one after the other."""
-    ends = np.cumsum(lengths)
-    total = int(ends[-1]) if len(ends) else 0
-    return np.arange(total) + np.repeat(starts - (ends - lengths), lengths)
-
-
 class UnitTable:
     """Ids of the units seen so far; a unit starts where ``space`` begins.
 
@@ -101,7 +94,7 @@ class UnitTable:
             place = np.searchsorted(self.keys, keys)
         place = place[back]
         lengths = self.length[place]
-        ids = self.flat[_ranges(self.at[place], lengths)]
+        ids = self.flat[ranges(self.at[place], lengths)]
         row = np.searchsorted(offsets, starts, side="right") - 1
         counts = np.bincount(row, weights=lengths, minlength=rows).astype(np.int64)
         return ids, np.concatenate([[0], np.cumsum(counts)])
@@ -133,7 +126,7 @@ class UnitEncoder(UnitTable):
         texts = []
         for i in range(0, together, 500):
             j = min(i + 500, together)
-            texts.append(data[_ranges(starts[i:j], ends[i:j] - starts[i:j])].tobytes().decode())
+            texts.append(data[ranges(starts[i:j], ends[i:j] - starts[i:j])].tobytes().decode())
         texts += [data[a:b].tobytes().decode() for a, b in zip(starts[together:], ends[together:])]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         flat = np.fromiter(chain.from_iterable(x.ids for x in found), dtype=np.uint32)
@@ -142,7 +135,7 @@ class UnitEncoder(UnitTable):
         # Back to the order in which the units came.
         back = np.argsort(order)
         counts = np.diff(cuts)
-        return flat[_ranges(cuts[:-1][back], counts[back])], counts[back]
+        return flat[ranges(cuts[:-1][back], counts[back])], counts[back]
 
     def encode(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         ids, offsets_out = super().encode(column)
