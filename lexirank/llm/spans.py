@@ -125,3 +125,12 @@ def rolling_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
     np.cumsum(hashes * powers[:len(hashes)], dtype=np.uint64, out=sums[1:])
     return mix((sums[n:n + count] - sums[:count]) * inverses[:count])
+
+
+def prefix_hashes(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Hash of every beginning of each row's values, equal for equal beginnings."""
+    powers, inverses = _power_tables(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, dtype=np.uint64)
+    np.cumsum(hashes * powers[:len(hashes)], dtype=np.uint64, out=sums[1:])
+    starts = np.repeat(offsets[:-1], np.diff(offsets))
+    return mix((sums[1:] - sums[starts]) * inverses[starts] + (np.arange(len(hashes)) - starts).astype(np.uint64))
