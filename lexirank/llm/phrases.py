@@ -29,6 +29,9 @@ from lexirank.llm.tables import stored
 
 SHARDS = 3
 
+# Text looked at together; its arrays take about fifty times as much.
+SLICE_BYTES = 1 << 20
+
 # Bits of a bitmap: 8 MB.
 BITS = 1 << 26
 BITMAP_BITS = 8 * 4096  # of one aggregated piece
@@ -101,10 +104,10 @@ def bitmap_of(keys: DataFrame) -> np.ndarray:
 
 
 def scanned(texts: DataFrame, schema: str | StructType, rows: Callable[[Words, pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """``rows`` of all ``texts``, which have columns ``lang, text``, a few megabytes of text at a time."""
+    """``rows`` of all ``texts``, which have columns ``lang, text``, a megabyte of text at a time."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 yield from rows(Words(part), part)
 
     return texts.mapInArrow(scan, schema)
