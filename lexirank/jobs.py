@@ -95,8 +95,7 @@ def run_closed_graph(spark: SparkSession, dump_path: str, vertices_path: str,
                      edges_path: str) -> tuple[DataFrame, DataFrame]:
     """Write the closed graph's vertex and edge tables."""
     lines = tables.read_table(spark, dump_path, tables.ARTICLE_LINES)
-    arts = dump.latest_articles(dump.parse_articles(lines))
-    matches = graph.link_matches(arts)
+    matches = graph.link_matches(dump.current_articles(lines))
     vertices = graph.closed_vertices(matches)
     vertices.write.mode("overwrite").parquet(vertices_path)
     vertices = spark.read.parquet(vertices_path)

@@ -11,7 +11,7 @@ Two graphs are built from the same links:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexirank.functions.titles import title_hash32, title_key
@@ -20,14 +20,14 @@ from lexirank.functions.titles import title_hash32, title_key
 LINK_PATTERN = "<target>.+?</target>"
 
 
-def link_matches(articles: DataFrame) -> DataFrame:
-    """``id, title, matches``: each article with its raw link matches.
+def link_matches(articles: DataFrame, *others: Column | str) -> DataFrame:
+    """``id, title, matches``: each article with its raw link matches, and ``others``.
 
     This compact table (no XML body) is what graph jobs persist: vertices
     come from its titles and edges from its matches.
     """
     return articles.select(
-        "id", "title", F.regexp_extract_all(F.col("xml"), F.lit(LINK_PATTERN), 0).alias("matches"))
+        "id", "title", F.regexp_extract_all(F.col("xml"), F.lit(LINK_PATTERN), 0).alias("matches"), *others)
 
 
 def explode_links(matches: DataFrame) -> DataFrame:

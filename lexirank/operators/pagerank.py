@@ -30,7 +30,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexirank.session import new_folder
+from lexirank.written import checkpointed, release
 
 DAMPING = 0.85
 ROUNDS = 5
@@ -40,43 +40,6 @@ HOT_MIN_ROWS = 100_000
 SALT_PIECES = 16
 
 
-# Folders written by ``checkpointed`` in this process, keyed by the id of the
-# DataFrame that reads them; only these are ever deleted by ``release``.
-_MATERIALIZED: dict[int, str] = {}
-
-
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` as a parquet table in the session's shared folder
-    and continue from that table.
-
-    One job computes and writes the rows (an eager ``checkpoint`` of an
-    uncached plan would compute it twice), and the read-back plan starts at
-    the files, so lineage is cut and a lost executor re-reads files instead
-    of recomputing earlier rounds.
-    """
-    spark = df.sparkSession
-    path = new_folder(spark, "materialized")
-    df.write.parquet(path)
-    result = spark.read.parquet(path)
-    _MATERIALIZED[id(result)] = path
-    return result
-
-
-def release(spark: SparkSession, df: DataFrame | None) -> None:
-    """Delete the folder that :func:`checkpointed` wrote for ``df``.
-
-    Frames not returned by :func:`checkpointed` in this process are left
-    alone, whatever files they read.
-    """
-    if df is None:
-        return
-    path = _MATERIALIZED.pop(id(df), None)
-    if path is None:
-        return
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jpath, True)
-
-
 # --- skewed sources --------------------------------------------------------
 
 def hot_sources(weights: DataFrame, degree: str = "out_degree",
@@ -196,14 +159,14 @@ def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float =
             ranks = open_update(contributions, damping)
             if with_stats or round_no % checkpoint_every == 0 or round_no == iterations:
                 ranks = checkpointed(ranks)
-                release(spark, previous)
+                release(previous)
                 previous = ranks
             if with_stats:
                 stats.append((round_no, sent, ranks.count()))
                 contributions.unpersist()
     finally:
         edges.unpersist()
-        release(spark, edge_table)
+        release(edge_table)
     return OpenRun(ranks=ranks, stats=stats)
 
 
@@ -234,7 +197,7 @@ def pagerank_open_converged(dlinks: DataFrame, tolerance: float = 1e-6, max_roun
                 .select("title", (F.lit(1.0 - damping) + F.lit(damping) * F.col("received")).alias("rank"), "previous",
                         F.when(F.col("received").isNull() & previous.isNotNull(), F.lit(round_no))
                         .otherwise(F.col("dropped_round")).alias("dropped_round")))
-            release(spark, written)
+            release(written)
             written = step
             state = step.select("title", "rank", "dropped_round")
             last = step.agg(F.max(F.abs(rank - previous)).alias("change"),
@@ -243,7 +206,7 @@ def pagerank_open_converged(dlinks: DataFrame, tolerance: float = 1e-6, max_roun
                 break
     finally:
         edges.unpersist()
-        release(spark, edge_table)
+        release(edge_table)
     return state
 
 
@@ -302,7 +265,7 @@ def pagerank_closed(vertices: DataFrame, edges: DataFrame, iterations: int = ROU
             ranks = closed_round(weights, ranks, vertex_ids, damping, hot)
             if round_no % checkpoint_every == 0 or round_no == iterations:
                 ranks = checkpointed(ranks)
-                release(spark, previous)
+                release(previous)
                 previous = ranks
     finally:
         release_prepared(spark, vertex_ids, weights)
@@ -331,11 +294,11 @@ def pagerank_from_seeds(vertices: DataFrame, edges: DataFrame, seeds: DataFrame,
             if round_no % 5 == 0 or round_no == iterations:
                 ranks = checkpointed(ranks)
                 if previous is not starts:
-                    release(spark, previous)
+                    release(previous)
                 previous = ranks
     finally:
         release_prepared(spark, vertex_ids, weights)
-        release(spark, starts)
+        release(starts)
     return ranks
 
 
@@ -344,7 +307,7 @@ def release_prepared(spark: SparkSession, vertex_ids: DataFrame, weights: DataFr
     weights.unpersist()
     vertex_ids.unpersist()
     for table in _PREPARED_TABLES.pop(id(weights), ()):
-        release(spark, table)
+        release(table)
 
 
 def prepared_graph(vertices: DataFrame, edges: DataFrame,
@@ -431,7 +394,7 @@ def pagerank_closed_converged(vertices: DataFrame, edges: DataFrame, tolerance:
         if held is not None:
             held.unpersist()
         for table in written:
-            release(spark, table)
+            release(table)
         release_prepared(spark, vertex_ids, weights)
     return rescale_to_vertex_count(ranks), rounds
 

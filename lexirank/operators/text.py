@@ -7,12 +7,14 @@ several physical lines (LF, CR or CRLF inside), each tokenized on its own.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexirank.functions.text import java_split, physical_lines, trim_controls
+from lexirank.operators.joins import broadcast_if_bounded
+from lexirank.written import checkpointed
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
@@ -96,6 +98,23 @@ def count_values(df: DataFrame, column: str, out: str = "n",
     return df.groupBy(*by, column).agg(F.count(F.lit(1)).alias(out))
 
 
+def count_lines_once(corpus: DataFrame, rows: Callable[[DataFrame], DataFrame], *keys: str) -> DataFrame:
+    """``*keys, n``: how many of ``rows(corpus)`` have each key, every ``line_id`` counted once.
+
+    Text is counted where it is read.  Only line ids are shuffled to find the lines that
+    were delivered repeatedly; these few are counted again, and what their extra copies
+    added is taken off.  Copies hold the same text, so ``c`` copies add ``c`` times the
+    line's own counts.  Rows without a ``line_id`` count each time.
+    """
+    repeated = broadcast_if_bounded(checkpointed(
+        corpus.where("line_id is not null").groupBy("line_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")))
+
+    extra = (rows(corpus.join(repeated, "line_id")).groupBy(*keys, "copies").agg(F.count(F.lit(1)).alias("n"))
+             .select(*keys, F.expr("-(n * (copies - 1) div copies)").alias("n")))
+    return (rows(corpus.withColumn("copies", F.lit(1))).select(*keys, F.lit(1).cast("bigint").alias("n"))
+            .unionByName(extra).groupBy(*keys).agg(F.sum("n").alias("n")))
+
+
 def top_k(counts: DataFrame, column: str, k: int, n: str = "n") -> DataFrame:
     """The ``k`` most frequent values, ties to the smaller value in byte order,
     with a 1-based ``position``.

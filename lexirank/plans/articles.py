@@ -29,11 +29,7 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def current_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per article id from the full dump and its delta."""
-    return dump.latest_articles(dump.parse_articles(_lines(spark, tables_dir)))
-
-
-def links_of(articles: DataFrame) -> DataFrame:
-    return graph.extract_links(articles)
+    return dump.current_articles(_lines(spark, tables_dir))
 
 
 def closed_graph(articles: DataFrame, identity: str = "key") -> tuple[DataFrame, DataFrame]:

@@ -2,12 +2,14 @@
 
 All counts follow the same tokenization (see :mod:`lexirank.functions.text`)
 and count every ``line_id`` once, however often it was delivered.  The plans
-are scan -> dedup aggregate -> generate -> partial aggregate -> shuffle ->
-final aggregate; frequent terms are absorbed by the map-side partial step.
+are scan -> generate -> partial aggregate -> shuffle -> final aggregate, minus
+what redelivered lines added; frequent terms are absorbed by the map-side partial step.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -15,17 +17,17 @@ from pyspark.sql.utils import AnalysisException
 from lexirank.functions.text import java_split
 from lexirank.operators.dictionary import filter_by_dictionary, load_dictionary
 from lexirank.operators.joins import broadcast_if_bounded, single_row_product
-from lexirank.operators.pagerank import checkpointed
 from lexirank.operators.text import (
     corpus_pairs,
     corpus_tokens,
-    count_values,
+    count_lines_once,
     distinct_lines,
     split_lines,
     top_k,
 )
 from lexirank.session import new_folder
 from lexirank.sources import sinks, tables
+from lexirank.written import checkpointed
 
 TOP_K = 100
 # Heavy hitters: every term with at least this share of all tokens.
@@ -44,14 +46,22 @@ def _dictionary_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
             f"dictionary input is missing or unreadable under {tables_dir}: {err}") from err
 
 
-def word_counts(corpus: DataFrame, dedup: bool = True) -> DataFrame:
-    """``term, n`` over a corpus table."""
-    return count_values(corpus_tokens(corpus, dedup=dedup), "term")
+def _tokens(*keep: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda lines: corpus_tokens(lines, keep=(*keep, "copies"), dedup=False)
+
+
+def _pairs(*keep: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda lines: corpus_pairs(lines, keep=(*keep, "copies"), dedup=False, with_tokens=True)
+
 
+def word_counts(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``*by, term, n`` over a corpus table, every ``line_id`` once."""
+    return count_lines_once(corpus, _tokens(*by), *by, "term")
 
-def pair_counts(corpus: DataFrame, dedup: bool = True) -> DataFrame:
-    """``pair, n`` over a corpus table."""
-    return count_values(corpus_pairs(corpus, dedup=dedup), "pair")
+
+def pair_counts(corpus: DataFrame) -> DataFrame:
+    """``pair, n`` over a corpus table, every ``line_id`` once."""
+    return count_lines_once(corpus, _pairs(), "pair")
 
 
 def dictionary_counts(corpus: DataFrame, dictionary_lines: DataFrame) -> DataFrame:
@@ -61,7 +71,7 @@ def dictionary_counts(corpus: DataFrame, dictionary_lines: DataFrame) -> DataFra
     reach the partial aggregate and the shuffle.
     """
     terms = broadcast_if_bounded(load_dictionary(dictionary_lines).select("term"))
-    return count_values(filter_by_dictionary(corpus_tokens(corpus), terms), "term")
+    return count_lines_once(corpus, lambda lines: filter_by_dictionary(_tokens()(lines), terms), "term")
 
 
 # --- queries -------------------------------------------------------------
@@ -123,9 +133,11 @@ def dictionary_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dictionary_word_pair_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts of adjacent pairs whose two tokens are both dictionary terms."""
     terms = broadcast_if_bounded(load_dictionary(_dictionary_lines(spark, tables_dir)).select("term"))
-    pairs = corpus_pairs(_corpus(spark, tables_dir), with_tokens=True)
-    both = filter_by_dictionary(filter_by_dictionary(pairs, terms, "first"), terms, "second")
-    return count_values(both, "pair")
+
+    def both(lines: DataFrame) -> DataFrame:
+        return filter_by_dictionary(filter_by_dictionary(_pairs()(lines), terms, "first"), terms, "second")
+
+    return count_lines_once(_corpus(spark, tables_dir), both, "pair")
 
 
 def write_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,8 +164,7 @@ def top_word_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term counts per source file."""
-    tokens = corpus_tokens(_corpus(spark, tables_dir), keep=("file_name",))
-    return count_values(tokens, "term", by=("file_name",)).select("file_name", "term", "n")
+    return word_counts(_corpus(spark, tables_dir), by=("file_name",))
 
 
 def term_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -162,15 +173,13 @@ def term_file_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     Two aggregation levels: (term, file) counts first, then per term; the
     first level is partially aggregated before any shuffle.
     """
-    tokens = corpus_tokens(_corpus(spark, tables_dir), keep=("file_name",))
-    per_file = count_values(tokens, "term", by=("file_name",))
+    per_file = word_counts(_corpus(spark, tables_dir), by=("file_name",))
     return per_file.groupBy("term").agg(F.count(F.lit(1)).alias("files"), F.sum("n").alias("n"))
 
 
 def word_count_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Term counts of each delivery batch."""
-    tokens = corpus_tokens(_corpus(spark, tables_dir), keep=("batch_id",))
-    return count_values(tokens, "term", by=("batch_id",)).select("batch_id", "term", "n")
+    return word_counts(_corpus(spark, tables_dir), by=("batch_id",))
 
 
 def hapax_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -268,8 +277,7 @@ def distinctive_words(corpus: DataFrame, k: int = 10) -> DataFrame:
     by term.  Words of every file are left out.  Each task keeps its best ``k`` terms of a file
     before they are shuffled by file.
     """
-    tokens = corpus_tokens(corpus, keep=("file_name",)).where("term <> ''")
-    counts = checkpointed(count_values(tokens, "term", by=("file_name",)))
+    counts = checkpointed(word_counts(corpus, by=("file_name",)).where("term <> ''"))
     spread = counts.groupBy("term").agg(F.count(F.lit(1)).alias("files"))
     every = corpus.agg(F.count_distinct("file_name").alias("all_files"))
     scored = (single_row_product(counts.join(spread, "term"), every).where("files < all_files")
@@ -290,9 +298,8 @@ def collocations(corpus: DataFrame, k: int = TOP_K) -> DataFrame:
     Word totals are sums over the counted pairs, so the text is read once.  Scores are
     compared at 6 significant digits, ties by the words.
     """
-    pairs = corpus_pairs(corpus, with_tokens=True).where("first <> '' and second <> ''")
-    counts = checkpointed(pairs.groupBy(F.col("first").alias("word_1"), F.col("second").alias("word_2"))
-                          .agg(F.count(F.lit(1)).alias("n")))
+    counts = checkpointed(count_lines_once(corpus, _pairs(), "first", "second").where("first <> '' and second <> ''")
+                          .withColumnsRenamed({"first": "word_1", "second": "word_2"}))
     firsts = counts.groupBy("word_1").agg(F.sum("n").cast("double").alias("row"))
     seconds = counts.groupBy("word_2").agg(F.sum("n").cast("double").alias("col"))
     total = counts.agg(F.sum("n").cast("double").alias("total"))

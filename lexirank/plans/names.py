@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 from lexirank.functions.titles import title_key
 from lexirank.operators import graph
 from lexirank.operators.joins import broadcast_if_bounded
-from lexirank.operators.pagerank import checkpointed, pagerank_from_seeds
+from lexirank.operators.pagerank import pagerank_from_seeds
 from lexirank.plans.articles import closed_graph_of_matches, current_articles
 from lexirank.plans.ranking import TOP_K, closed_ranks, pagerank_open, ranked_graph, top_ranked, with_positions
 from lexirank.session import new_folder
 from lexirank.sources import html, sinks, tables
+from lexirank.written import checkpointed
 
 # Name lists up to this many distinct names are shipped to every task.
 NAME_BROADCAST_ROWS = 1_000_000
@@ -125,7 +126,7 @@ def run_top_named_pages(spark: SparkSession, dump_path: str, names_path: str,
     if ranks is None:
         lines = tables.read_table(spark, dump_path, tables.ARTICLE_LINES)
         from lexirank.sources import articles as dump
-        ranks = closed_ranks(dump.latest_articles(dump.parse_articles(lines)))
+        ranks = closed_ranks(dump.current_articles(lines))
     names = load_names(tables.read_table(spark, names_path, tables.NAME_LINES))
     top = top_named(ranks, names, k)
     sinks.write_rank_report(top, report_path, "named")

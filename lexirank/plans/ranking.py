@@ -12,6 +12,7 @@ from lexirank.plans.articles import closed_graph, closed_graph_of_matches, curre
 from lexirank.session import new_folder
 from lexirank.sources import articles as dump
 from lexirank.sources import sinks, tables
+from lexirank.written import checkpointed
 
 TOP_K = 100
 ROUNDS = pagerank.ROUNDS
@@ -37,13 +38,19 @@ def with_titles(ranks: DataFrame, vertices: DataFrame) -> DataFrame:
 
 def closed_ranks(articles: DataFrame, identity: str = "key", iterations: int = ROUNDS,
                  initial: float = 1.0, normalize: bool = True) -> DataFrame:
-    """``vertex, title, rank`` of the closed PageRank of ``articles``.
+    """``vertex, title, rank`` of the closed PageRank of ``articles``."""
+    return closed_ranks_of_matches(graph.link_matches(articles), identity, iterations, initial, normalize)
+
+
+def closed_ranks_of_matches(matches: DataFrame, identity: str = "key", iterations: int = ROUNDS,
+                            initial: float = 1.0, normalize: bool = True) -> DataFrame:
+    """``vertex, title, rank`` from a :func:`graph.link_matches` table.
 
     The graph is built once: the compact link table and the vertex table
     are persisted while PageRank runs, and the labelled result is
     checkpointed, so callers read a materialised ranking.
     """
-    matches = graph.link_matches(articles).persist(StorageLevel.MEMORY_AND_DISK)
+    matches = matches.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         vertices, edges = closed_graph_of_matches(matches, identity)
         return ranked_graph(vertices, edges, iterations, initial, normalize)
@@ -57,7 +64,7 @@ def ranked_graph(vertices: DataFrame, edges: DataFrame, iterations: int = ROUNDS
     vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         ranks = pagerank.pagerank_closed(vertices, edges, iterations, initial=initial, normalize=normalize)
-        return pagerank.checkpointed(with_titles(ranks, vertices))
+        return checkpointed(with_titles(ranks, vertices))
     finally:
         vertices.unpersist()
 
@@ -99,15 +106,13 @@ def top_pages_open(spark: SparkSession, tables_dir: str) -> DataFrame:
                               new_folder(spark, "article-quarantine"))
 
 
-def _parsed_dump(spark: SparkSession, dump_path: str, quarantine_path: str | None) -> DataFrame:
-    """Parsed dump rows; with ``quarantine_path`` the dump is classified in
-    one pass and the malformed lines are also written there as a table."""
-    lines = tables.read_table(spark, dump_path, tables.ARTICLE_LINES)
-    if not quarantine_path:
-        return dump.parse_articles(lines)
-    parsed, quarantine = dump.split_dump(lines, new_folder(spark, "dump-split"))
-    quarantine.write.mode("overwrite").parquet(quarantine_path)
-    return parsed
+def current_links(spark: SparkSession, dump_path: str, quarantine_path: str | None = None) -> DataFrame:
+    """Titles and link matches of a dump's current articles; with ``quarantine_path``
+    its malformed lines are also written there as a table.  The dump is read once."""
+    matches, malformed = dump.link_table(tables.read_table(spark, dump_path, tables.ARTICLE_LINES))
+    if quarantine_path:
+        malformed.write.mode("overwrite").parquet(quarantine_path)
+    return dump.newest_lines(matches)
 
 
 def run_top_pages_open(spark: SparkSession, dump_path: str, report_path: str,
@@ -118,8 +123,8 @@ def run_top_pages_open(spark: SparkSession, dump_path: str, report_path: str,
     Report lines read ``TITLE has rank - RANK``, best first; an earlier report
     at ``report_path`` is replaced.  Returns the top ``k`` rows.
     """
-    arts = dump.latest_articles(_parsed_dump(spark, dump_path, quarantine_path))
-    ranks = pagerank.pagerank_open(graph.distinct_links(graph.extract_links(arts)), rounds).ranks
+    links = graph.explode_links(current_links(spark, dump_path, quarantine_path))
+    ranks = pagerank.pagerank_open(graph.distinct_links(links), rounds).ranks
     top = top_ranked(ranks, k)
     sinks.write_rank_report(top, report_path, "open")
     return top
@@ -172,8 +177,7 @@ def run_top_pages_closed(spark: SparkSession, dump_path: str, report_path: str,
     once, rank it, optionally store the full ranking at ``ranks_path``, and
     write ``TITLE page has rank: RANK`` lines best first to ``report_path``.
     """
-    arts = dump.latest_articles(_parsed_dump(spark, dump_path, quarantine_path))
-    ranks = closed_ranks(arts, iterations=rounds)
+    ranks = closed_ranks_of_matches(current_links(spark, dump_path, quarantine_path), iterations=rounds)
     if ranks_path:
         ranks.write.mode("overwrite").parquet(ranks_path)
     top = top_ranked(ranks, k)
@@ -193,7 +197,7 @@ def delta_rank_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lines = tables.article_lines(spark, tables_dir)
     full = lines.where(~F.col("dump_file").endswith("-delta.tsv"))
-    before, after = (closed_ranks(dump.latest_articles(dump.parse_articles(x))) for x in (full, lines))
+    before, after = (closed_ranks(dump.current_articles(x)) for x in (full, lines))
     before = before.select("vertex", F.col("title").alias("old_title"), F.col("rank").alias("rank_before"))
     return (after.withColumnRenamed("rank", "rank_after").join(before, "vertex", "full")
             .select("vertex", F.coalesce("title", "old_title").alias("title"), "rank_before", "rank_after"))
@@ -211,7 +215,7 @@ def with_positions(ranks: DataFrame) -> DataFrame:
     each sorted partition, and per-partition offsets from a table with one
     row per partition (bounded by the partition count, hence broadcast).
     """
-    ordered = pagerank.checkpointed(
+    ordered = checkpointed(
         ranks.orderBy(*rank_ordering("rank", "title"))
         .select("title", "rank", F.monotonically_increasing_id().alias("mid")))
     pid = F.shiftright(F.col("mid"), 33)

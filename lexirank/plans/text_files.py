@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from lexirank.functions.text import java_split, trim_controls
 from lexirank.operators.joins import broadcast_if_bounded
-from lexirank.operators.pagerank import checkpointed
 from lexirank.operators.text import count_values
 from lexirank.plans.names import top_named
 from lexirank.plans.ranking import TOP_K, closed_ranks
 from lexirank.sources import articles as dump
 from lexirank.sources import sinks
+from lexirank.written import checkpointed
 
 
 def text_terms(spark: SparkSession, path: str) -> DataFrame:

@@ -16,6 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexirank.functions.text import trim_controls
+from lexirank.operators.graph import link_matches
+from lexirank.operators.joins import broadcast_if_bounded
+from lexirank.written import checkpointed
 
 # An optional minus sign and decimal digits; the cast checks the 64-bit range.
 ID_PATTERN = r"^-?[0-9]+$"
@@ -23,10 +26,6 @@ ID_PATTERN = r"^-?[0-9]+$"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssX"
 
-# Layout of the split dump table; ``malformed`` is its partition column.
-SPLIT_SCHEMA = ("line_id bigint, dump_file string, value string, id bigint, title string, "
-                "modified timestamp, xml string, reason string, malformed boolean")
-
 UNDER_2_FIELDS = "under_2_fields"
 UNDER_4_FIELDS = "under_4_fields"
 BAD_ID = "bad_id"
@@ -88,28 +87,20 @@ def malformed_article_lines(lines: DataFrame) -> DataFrame:
             .select("line_id", "dump_file", "value", "reason"))
 
 
-def split_dump(lines: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Classify dump lines in one pass and write them to ``folder``,
-    partitioned into parsed and malformed lines.
+def link_table(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """What link graphs need of a dump, and its malformed lines, written in one pass.
 
-    Returns ``(parsed, quarantine)`` read back from the two partitions, so
-    callers continue from files (lineage ends here) and never parse the dump
-    twice.  Parsed rows do not keep the raw line; quarantined rows keep only
-    the raw line and the reason.
+    Returns ``line_id, id, title, modified, matches`` (see
+    :func:`lexirank.operators.graph.link_matches`) and ``line_id, dump_file, value, reason``.
+    Neither the article text nor the XML is written.
     """
     malformed = F.col("reason").isNotNull()
-    (classify_article_lines(lines)
-     .select("line_id", "dump_file",
-             F.when(malformed, F.col("value")).alias("value"),
-             "id", "title", "modified", "xml", "reason", malformed.alias("malformed"))
-     .write.partitionBy("malformed").parquet(folder))
-    spark = lines.sparkSession
-    split = spark.read.schema(SPLIT_SCHEMA).parquet(folder)
-    parsed = (split.where(~F.col("malformed"))
-              .select("line_id", "dump_file", "id", "title", "modified", "xml"))
-    quarantine = (split.where(F.col("malformed"))
-                  .select("line_id", "dump_file", "value", "reason"))
-    return parsed, quarantine
+    table = checkpointed(
+        link_matches(classify_article_lines(lines),
+                     "line_id", "dump_file", "modified", "reason", F.when(malformed, F.col("value")).alias("value"),
+                     malformed.alias("malformed")), "malformed")
+    return (table.where(~F.col("malformed")).select("line_id", "id", "title", "modified", "matches"),
+            table.where("malformed").select("line_id", "dump_file", "value", "reason"))
 
 
 def parse_counts(lines: DataFrame) -> DataFrame:
@@ -122,17 +113,41 @@ def parse_counts(lines: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("lines")))
 
 
+def newest_lines(parsed: DataFrame) -> DataFrame:
+    """``parsed`` rows without those that another line of the same article replaces.
+
+    The same rows as :func:`latest_articles` for dump lines, which have ids of their own.
+    Only ids and times are shuffled: they tell which articles have several lines and
+    which line is the newest.  That short list is then held against the rows where
+    they are; a list too long for a broadcast makes it a shuffle join.
+    """
+    revised = checkpointed(parsed.groupBy("id").agg(F.max_by("line_id", _newness()).alias("newest"),
+                                                    F.count(F.lit(1)).alias("lines"))
+                           .where("lines > 1").select("id", "newest"))
+    return (parsed.join(broadcast_if_bounded(revised), "id", "left")
+            .where("newest is null or newest = line_id").select(*parsed.columns))
+
+
+def _newness() -> Column:
+    return F.struct(F.col("modified").isNotNull(), F.col("modified"), F.col("line_id"))
+
+
+def current_articles(lines: DataFrame) -> DataFrame:
+    """One current row per article id of the dump ``lines``."""
+    return (newest_lines(parse_articles(lines))
+            .select("id", "title", "modified", "xml", "line_id", "dump_file"))
+
+
 def latest_articles(parsed: DataFrame) -> DataFrame:
-    """One current row per article id.
+    """One current row per article id, also where a line occurs repeatedly.
 
     The winner has the latest ``modified`` (NULL loses to any time), then the
     greatest ``line_id``.  ``max_by`` is a declarative aggregate, so each map
     task keeps one candidate per id before the shuffle, which also collapses
     repeated lines and absorbs ids with many revisions.
     """
-    order = F.struct(F.col("modified").isNotNull(), F.col("modified"), F.col("line_id"))
     row = F.struct("id", "title", "modified", "xml", "line_id", "dump_file")
-    return (parsed.groupBy("id").agg(F.max_by(row, order).alias("a"))
+    return (parsed.groupBy("id").agg(F.max_by(row, _newness()).alias("a"))
             .select("a.id", "a.title", "a.modified", "a.xml", "a.line_id", "a.dump_file"))
 
 

@@ -8,7 +8,10 @@ import os
 import pytest
 
 from lexirank import jobs
-from lexirank.plans import articles as article_plans, names
+from lexirank.operators import graph
+from lexirank.plans import articles as article_plans, names, ranking
+from lexirank.sources import articles as dump
+from lexirank.sources import tables
 from tests.helpers import as_dict
 
 
@@ -49,17 +52,25 @@ def test_closed_graph_tables(spark, sf0001, scratch):
     assert edges.count() == article_plans.closed_edges(spark, sf0001).count()
 
 
-def test_split_dump_equals_parse_and_quarantine(spark, sf0001, scratch):
-    from lexirank.sources import articles as dump
-    from lexirank.sources import tables
-
+def test_link_table_equals_parse_and_quarantine(spark, sf0001, scratch):
     lines = tables.read_table(spark, os.path.join(sf0001, "article_lines.parquet"), tables.ARTICLE_LINES)
-    parsed, quarantine = dump.split_dump(lines, f"{scratch}/split")
-    assert sorted(map(tuple, parsed.collect())) == sorted(map(tuple, dump.parse_articles(lines).collect()))
-    assert sorted(map(tuple, quarantine.collect())) == \
+    links, malformed = dump.link_table(lines)
+    expected = graph.link_matches(dump.parse_articles(lines), "line_id", "modified").select(*links.columns)
+    assert sorted(map(str, links.collect())) == sorted(map(str, expected.collect()))
+    assert sorted(map(tuple, malformed.collect())) == \
         sorted(map(tuple, dump.malformed_article_lines(lines).collect()))
 
 
+def test_ranking_jobs_write_no_article_text(spark, sf0001, scratch):
+    _, malformed = dump.link_table(tables.article_lines(spark, sf0001))
+    folder = malformed.inputFiles()[0].split("malformed=")[0]
+    assert "xml" not in spark.read.parquet(folder).columns
+    quarantine = f"{scratch}/quarantine"
+    ranking.run_top_pages_closed(spark, f"{sf0001}/article_lines.parquet", f"{scratch}/report", k=3, rounds=1,
+                                 quarantine_path=quarantine)
+    assert sorted(map(tuple, spark.read.parquet(quarantine).collect())) == sorted(map(tuple, malformed.collect()))
+
+
 def test_command_line_word_count(spark, sf0001, scratch):
     from lexirank.__main__ import main
 
@@ -70,12 +81,12 @@ def test_command_line_word_count(spark, sf0001, scratch):
 
 
 def test_only_complete_rankings_are_reused(spark, sf0001, scratch):
-    dump, listed = f"{sf0001}/article_lines.parquet", f"{sf0001}/name_lines.parquet"
-    fresh = names.run_top_named_pages(spark, dump, listed, f"{scratch}/a").collect()
+    lines, listed = f"{sf0001}/article_lines.parquet", f"{sf0001}/name_lines.parquet"
+    fresh = names.run_top_named_pages(spark, lines, listed, f"{scratch}/a").collect()
     ranks = f"{scratch}/ranks"
     made_up = spark.createDataFrame([("x", fresh[0]["title"], 5.0)], "vertex string, title string, rank double")
     made_up.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(ranks)
-    assert names.run_top_named_pages(spark, dump, listed, f"{scratch}/b", ranks_path=ranks).collect() == fresh
+    assert names.run_top_named_pages(spark, lines, listed, f"{scratch}/b", ranks_path=ranks).collect() == fresh
     made_up.write.parquet(f"{scratch}/complete")
-    reused = names.run_top_named_pages(spark, dump, listed, f"{scratch}/c", ranks_path=f"{scratch}/complete")
+    reused = names.run_top_named_pages(spark, lines, listed, f"{scratch}/c", ranks_path=f"{scratch}/complete")
     assert [r["title"] for r in reused.collect()] == [fresh[0]["title"]]

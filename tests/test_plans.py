@@ -4,8 +4,9 @@ pruned scans."""
 from __future__ import annotations
 
 import os
+import re
 
-from lexirank.plans import corpus
+from lexirank.plans import articles, corpus
 from lexirank.plans.ranking import top_ranked
 from lexirank.sources import tables
 
@@ -14,6 +15,24 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(df) -> set[str]:
+    """Names of all columns that the plan moves between tasks, broadcasts aside."""
+    text = df._jdf.queryExecution().explainString(df._sc._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    inputs = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", text)
+    return {name for columns in inputs for name in re.findall(r"(\w+)#", columns)}
+
+
+def test_counting_shuffles_no_text(spark, sf001):
+    for query in (corpus.word_count, corpus.word_pair_count, corpus.dictionary_word_count):
+        assert shuffled_columns(query(spark, sf001)) <= {"term", "pair", "copies", "sum", "count"}
+
+
+def test_merging_articles_shuffles_no_xml(spark, sf001):
+    assert shuffled_columns(articles.latest_articles(spark, sf001)) == set()
+    assert not {"xml", "value", "kept"} & shuffled_columns(articles.article_title_keys(spark, sf001))
+    assert shuffled_columns(articles.closed_vertices(spark, sf001)) <= {"_groupingexpression", "min"}
+
+
 def test_dictionary_count_broadcasts_the_term_set(spark, sf001):
     text = plan_text(corpus.dictionary_word_count(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
