@@ -44,6 +44,8 @@ def main(argv: list[str] | None = None, stop_session: bool = True) -> None:
                                      args.side_output, args.ranks)
     elif args.job == "top-named-pages":
         names.run_top_named_pages(spark, args.dump, args.names, args.output, args.k, args.ranks)
+    elif args.job == "ranking-session":
+        names.run_ranking_session(spark, args.dump, args.names, args.output, args.ranks or f"{args.output}/ranks", args.k)
     elif args.job == "closed-graph":
         jobs.run_closed_graph(spark, args.dump, f"{args.output}/vertices", f"{args.output}/edges")
     elif args.job == "listing-names":

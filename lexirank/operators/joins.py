@@ -20,6 +20,15 @@ def broadcast_if_bounded(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS)
     return df
 
 
+def lies_in_few_parts(table: DataFrame) -> bool:
+    """Whether a table read from files has fewer parts than tasks can run at a time.
+
+    Such a table is small.  Working where its rows are would leave most cores idle, and
+    a shuffle of its text costs little and spreads the work.
+    """
+    return table.rdd.getNumPartitions() < table.sparkSession.sparkContext.defaultParallelism
+
+
 def single_row_product(*frames: DataFrame) -> DataFrame:
     """Place global aggregates side by side.
 

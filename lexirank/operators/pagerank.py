@@ -25,72 +25,70 @@ first round.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lexirank.operators.numbering import numbered
 from lexirank.written import checkpointed, release
 
 DAMPING = 0.85
 ROUNDS = 5
-# A source whose edge rows exceed this many, and a share of the table, is
-# split into SALT_PIECES pieces in the round join.
+# A source is split in the round join only beyond this many edge rows.
 HOT_MIN_ROWS = 100_000
-SALT_PIECES = 16
 
 
 # --- skewed sources --------------------------------------------------------
 
-def hot_sources(weights: DataFrame, degree: str = "out_degree",
-                min_rows: int | None = None) -> list:
-    """Sources with more edge rows than a task should join alone.
+def hot_sources(weights: DataFrame, min_rows: int | None = None) -> DataFrame | None:
+    """``src, pieces`` of the sources with more edge rows than a task should join alone, None without any.
 
-    A source is hot when its out-degree exceeds both ``min_rows`` and a
-    quarter of an even partition's share (edges / (4 * shuffle partitions)).
-    At most ``4 * partitions`` sources can pass the second test, so the list
-    is bounded by construction.
+    That is more than ``min_rows`` and than a quarter of an even partition's share.  At
+    most ``4 * partitions`` sources can have so many, whatever their out-degree, and
+    each is cut into pieces of about that size.
     """
-    spark = weights.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    stats = weights.agg(F.count(F.lit(1)).alias("rows"), F.max(degree).alias("top")).first()
-    floor = HOT_MIN_ROWS if min_rows is None else min_rows
-    limit = max(stats["rows"] // (4 * partitions), floor)
+    partitions = int(weights.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    stats = weights.agg(F.count(F.lit(1)).alias("rows"), F.max("out_degree").alias("top")).first()
+    limit = max(stats["rows"] // (4 * partitions), HOT_MIN_ROWS if min_rows is None else min_rows, 1)
+    # Parallel links share a row, so no source has more rows than links.
     if stats["top"] is None or stats["top"] <= limit:
-        return []
-    rows = weights.where(F.col(degree) > limit).select("src").distinct().collect()
-    return [r["src"] for r in rows]
+        return None
+    hot = checkpointed(weights.groupBy("src").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > limit)
+                       .select("src", F.ceil(F.col("rows") / limit).cast("int").alias("pieces")))
+    return None if hot.isEmpty() else hot
 
 
-def salted_weights(weights: DataFrame, hot: list) -> DataFrame:
-    """Edge weights with a ``salt``: a hot source's edges spread over
-    ``SALT_PIECES`` pieces by a hash of the target, other sources use 0."""
-    if not hot:
+def salted_weights(weights: DataFrame, hot: DataFrame | None) -> DataFrame:
+    """Edge weights with a ``salt``: a hot source's edges are spread over its
+    pieces by a hash of the target, other sources use 0."""
+    if hot is None:
         return weights.withColumn("salt", F.lit(0))
-    salt = F.when(F.col("src").isin(hot), F.pmod(F.xxhash64("dst"), F.lit(SALT_PIECES)))
-    return weights.withColumn("salt", F.coalesce(salt, F.lit(0)).cast("int"))
+    salt = F.pmod(F.xxhash64("dst"), F.coalesce("pieces", F.lit(1))).cast("int")
+    return weights.join(F.broadcast(hot), "src", "left").withColumn("salt", salt).drop("pieces")
 
 
-def salted_ranks(ranks: DataFrame, key: str, hot: list) -> DataFrame:
-    """Rank rows repeated once per salt piece for hot sources (one row
+def salted_ranks(ranks: DataFrame, key: str, hot: DataFrame | None) -> DataFrame:
+    """Rank rows repeated once per piece for hot sources (one row
     otherwise), ready to join :func:`salted_weights` on key and salt."""
-    if not hot:
+    if hot is None:
         return ranks.withColumn("salt", F.lit(0))
-    pieces = F.when(F.col(key).isin(hot), F.sequence(F.lit(0), F.lit(SALT_PIECES - 1))) \
-        .otherwise(F.array(F.lit(0)))
-    return ranks.withColumn("salt", F.explode(pieces))
+    pieces = F.sequence(F.lit(0), F.coalesce("pieces", F.lit(1)) - 1)
+    return (ranks.join(F.broadcast(hot.withColumnRenamed("src", key)), key, "left")
+            .withColumn("salt", F.explode(pieces)).drop("pieces"))
 
 
-def partition_columns(hot: list) -> list[str]:
+def partition_columns(hot: DataFrame | None) -> list[str]:
     """Layout of the cached edges: by source, and by salt once any is hot,
     matching the keys of the round join."""
-    return ["src", "salt"] if hot else ["src"]
+    return ["src"] if hot is None else ["src", "salt"]
 
 
-def _join_edges(weights: DataFrame, ranks: DataFrame, key: str, hot: list,
+def _join_edges(weights: DataFrame, ranks: DataFrame, key: str, hot: DataFrame | None,
                 how: str = "inner") -> DataFrame:
     """Join edge weights to ranks on source, salted when sources are hot."""
-    if not hot:
+    if hot is None:
         return ranks.join(weights, ranks[key] == weights["src"], how) if how == "left" \
             else weights.join(ranks, weights["src"] == ranks[key])
     r = salted_ranks(ranks, key, hot).withColumnRenamed("salt", "_salt")
@@ -113,9 +111,9 @@ def open_seed(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("title")).distinct().withColumn("rank", F.lit(1.0))
 
 
-def open_contributions(edges: DataFrame, ranks: DataFrame, hot: list | None = None) -> DataFrame:
+def open_contributions(edges: DataFrame, ranks: DataFrame, hot: DataFrame | None = None) -> DataFrame:
     """``src, dst, share`` for every link whose source holds a rank."""
-    return (_join_edges(edges, ranks, "title", hot or [])
+    return (_join_edges(edges, ranks, "title", hot)
             .select("src", "dst", (F.col("rank") * F.col("weight")).alias("share")))
 
 
@@ -146,6 +144,7 @@ def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float =
     edge_table = checkpointed(open_edges(dlinks))
     hot = hot_sources(edge_table, min_rows=hot_min_rows)
     edges = (salted_weights(edge_table, hot).repartition(*partition_columns(hot))
+             .sortWithinPartitions(*partition_columns(hot))
              .persist(StorageLevel.MEMORY_AND_DISK))
     ranks = open_seed(edges)
     stats: list[tuple[int, int, int]] = []
@@ -170,10 +169,13 @@ def pagerank_open(dlinks: DataFrame, iterations: int = ROUNDS, damping: float =
     return OpenRun(ranks=ranks, stats=stats)
 
 
-def pagerank_open_converged(dlinks: DataFrame, tolerance: float = 1e-6, max_rounds: int = 1000,
+def pagerank_open_converged(dlinks: DataFrame, tolerance: float = 1e-6, max_rounds: int | None = None,
                             damping: float = DAMPING) -> DataFrame:
     """Open PageRank until a round ranks the same pages and changes no rank by ``tolerance``.
 
+    A chain of links loses one page per round and takes as many rounds as it has links.  With ``max_rounds``, a
+    ranking that hasn't settled by then raises a ``RuntimeError``.
+
     ``title, rank, dropped_round`` of every page that was ever ranked; a page that drops out has a
     null rank and the round that took it.  Each round reads its state from files and writes the next.
     """
@@ -181,12 +183,15 @@ def pagerank_open_converged(dlinks: DataFrame, tolerance: float = 1e-6, max_roun
     edge_table = checkpointed(open_edges(dlinks))
     hot = hot_sources(edge_table)
     edges = (salted_weights(edge_table, hot).repartition(*partition_columns(hot))
+             .sortWithinPartitions(*partition_columns(hot))
              .persist(StorageLevel.MEMORY_AND_DISK))
     state = open_seed(edges).withColumn("dropped_round", F.lit(None).cast("int"))
     written: DataFrame | None = None
     rank, previous = F.col("rank"), F.col("previous")
     try:
-        for round_no in range(1, max_rounds + 1):
+        for round_no in count(1):
+            if max_rounds is not None and round_no > max_rounds:
+                raise RuntimeError(f"ranks still change after {max_rounds} rounds")
             ranked = state.where(rank.isNotNull()).select("title", "rank")
             sent = open_contributions(edges, ranked, hot).select(F.col("dst").alias("title"), "share")
             before = state.select("title", rank.alias("previous"), "dropped_round")
@@ -212,6 +217,19 @@ def pagerank_open_converged(dlinks: DataFrame, tolerance: float = 1e-6, max_roun
 
 # --- closed PageRank -------------------------------------------------------
 
+def numbered_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``vertices`` with a number for each ``page``, and the edges ``src, dst`` between these numbers.
+
+    Rounds then shuffle eight bytes for a page instead of its title.
+    """
+    pages = numbered(vertices, "page")
+    source = pages.select(F.col("vertex").alias("src"), F.col("page").alias("from"))
+    target = pages.select(F.col("vertex").alias("dst"), F.col("page").alias("to"))
+    links = edges.select("src", "dst").join(source, "src").join(target, "dst")
+    return pages, links.select(F.col("from").alias("src"), F.col("to").alias("dst"))
+
+
+
 def closed_weights(edges: DataFrame) -> DataFrame:
     """Parallel edges collapsed: ``src, dst, weight = multiplicity /
     out_degree, out_degree``."""
@@ -222,13 +240,13 @@ def closed_weights(edges: DataFrame) -> DataFrame:
 
 
 def closed_round(weights: DataFrame, ranks: DataFrame, vertex_ids: DataFrame,
-                 damping: float = DAMPING, hot: list | None = None) -> DataFrame:
+                 damping: float = DAMPING, hot: DataFrame | None = None) -> DataFrame:
     """One synchronous round over all vertices: ``vertex, rank``.
 
     Vertices join the contributions as zero rows inside the same aggregate,
     so vertices without in-links are ranked without an extra join.
     """
-    sent = (_join_edges(weights, ranks, "vertex", hot or [])
+    sent = (_join_edges(weights, ranks, "vertex", hot)
             .select(F.col("dst").alias("vertex"), (F.col("rank") * F.col("weight")).alias("c")))
     zeros = vertex_ids.select("vertex", F.lit(0.0).alias("c"))
     return (sent.unionByName(zeros).groupBy("vertex").agg(F.sum("c").alias("received"))
@@ -268,7 +286,7 @@ def pagerank_closed(vertices: DataFrame, edges: DataFrame, iterations: int = ROU
                 release(previous)
                 previous = ranks
     finally:
-        release_prepared(spark, vertex_ids, weights)
+        release_prepared(vertex_ids, weights)
     return rescale_to_vertex_count(ranks) if normalize else ranks
 
 
@@ -297,21 +315,20 @@ def pagerank_from_seeds(vertices: DataFrame, edges: DataFrame, seeds: DataFrame,
                     release(previous)
                 previous = ranks
     finally:
-        release_prepared(spark, vertex_ids, weights)
+        release_prepared(vertex_ids, weights)
         release(starts)
     return ranks
 
 
-def release_prepared(spark: SparkSession, vertex_ids: DataFrame, weights: DataFrame) -> None:
+def release_prepared(vertex_ids: DataFrame, weights: DataFrame) -> None:
     """Drop the cached graph and delete the tables it was read from."""
     weights.unpersist()
     vertex_ids.unpersist()
-    for table in _PREPARED_TABLES.pop(id(weights), ()):
-        release(table)
+    release(weights.weight_table)
 
 
 def prepared_graph(vertices: DataFrame, edges: DataFrame,
-                   hot_min_rows: int | None = None) -> tuple[DataFrame, DataFrame, list]:
+                   hot_min_rows: int | None = None) -> tuple[DataFrame, DataFrame, DataFrame | None]:
     """Vertex ids and edge weights ready for the rounds.
 
     The weights are written once (which ends the edge lineage at files), then
@@ -324,17 +341,14 @@ def prepared_graph(vertices: DataFrame, edges: DataFrame,
     hot = hot_sources(weight_table, min_rows=hot_min_rows)
     vertex_ids = vertices.select("vertex").persist(StorageLevel.MEMORY_AND_DISK)
     weights = (salted_weights(weight_table, hot).repartition(*partition_columns(hot))
+             .sortWithinPartitions(*partition_columns(hot))
                .persist(StorageLevel.MEMORY_AND_DISK))
-    _PREPARED_TABLES[id(weights)] = (weight_table,)
+    weights.weight_table = weight_table
     return vertex_ids, weights, hot
 
 
-# The written tables behind each prepared graph, for release after the loop.
-_PREPARED_TABLES: dict[int, tuple[DataFrame, ...]] = {}
-
-
 def closed_round_with_change(weights: DataFrame, ranks: DataFrame,
-                             damping: float = DAMPING, hot: list | None = None) -> DataFrame:
+                             damping: float = DAMPING, hot: DataFrame | None = None) -> DataFrame:
     """One round that also carries each vertex's previous rank: ``vertex,
     rank, previous``.
 
@@ -342,7 +356,7 @@ def closed_round_with_change(weights: DataFrame, ranks: DataFrame,
     weights yields, per row, the vertex itself (a zero share carrying its
     old rank) and the share it sends, so the plan stays linear in rounds.
     """
-    joined = _join_edges(weights, ranks, "vertex", hot or [], how="left")
+    joined = _join_edges(weights, ranks, "vertex", hot, how="left")
     rows = F.explode(F.array(
         F.struct(F.col("vertex").alias("v"), F.lit(0.0).alias("c"), F.col("rank").alias("p")),
         F.struct(F.col("dst").alias("v"), (F.col("rank") * F.col("weight")).alias("c"),
@@ -395,7 +409,7 @@ def pagerank_closed_converged(vertices: DataFrame, edges: DataFrame, tolerance:
             held.unpersist()
         for table in written:
             release(table)
-        release_prepared(spark, vertex_ids, weights)
+        release_prepared(vertex_ids, weights)
     return rescale_to_vertex_count(ranks), rounds
 
 
@@ -436,5 +450,5 @@ def resumable_pagerank_closed(spark: SparkSession, vertices: DataFrame, edges: D
             new.write.mode("overwrite").parquet(f"{state_dir}/round={round_no}")
             ranks = spark.read.parquet(f"{state_dir}/round={round_no}")
     finally:
-        release_prepared(spark, vertex_ids, weights)
+        release_prepared(vertex_ids, weights)
     return rescale_to_vertex_count(ranks)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexirank.functions.text import java_split, physical_lines, trim_controls
-from lexirank.operators.joins import broadcast_if_bounded
+from lexirank.operators.joins import broadcast_if_bounded, lies_in_few_parts
 from lexirank.written import checkpointed
 
 
@@ -98,16 +98,25 @@ def count_values(df: DataFrame, column: str, out: str = "n",
     return df.groupBy(*by, column).agg(F.count(F.lit(1)).alias(out))
 
 
-def count_lines_once(corpus: DataFrame, rows: Callable[[DataFrame], DataFrame], *keys: str) -> DataFrame:
+def count_lines_once(corpus: DataFrame, rows: Callable[[DataFrame], DataFrame], *keys: str,
+                     in_place: bool | None = None) -> DataFrame:
     """``*keys, n``: how many of ``rows(corpus)`` have each key, every ``line_id`` counted once.
 
     Text is counted where it is read.  Only line ids are shuffled to find the lines that
     were delivered repeatedly; these few are counted again, and what their extra copies
     added is taken off.  Copies hold the same text, so ``c`` copies add ``c`` times the
-    line's own counts.  Rows without a ``line_id`` count each time.
+    line's own counts.
+
+    Without ``in_place``, which is the default for tables in few parts, copies are removed first instead.
     """
+    if in_place is None:
+        in_place = not lies_in_few_parts(corpus)
+    if not in_place:
+        columns = [c for c in ("line_id", "value", *keys) if c in corpus.columns]
+        lines = distinct_lines(corpus.select(*columns)).withColumn("copies", F.lit(1))
+        return rows(lines).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
     repeated = broadcast_if_bounded(checkpointed(
-        corpus.where("line_id is not null").groupBy("line_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")))
+        corpus.groupBy("line_id").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")))
 
     extra = (rows(corpus.join(repeated, "line_id")).groupBy(*keys, "copies").agg(F.count(F.lit(1)).alias("n"))
              .select(*keys, F.expr("-(n * (copies - 1) div copies)").alias("n")))

@@ -54,24 +54,25 @@ def _pairs(*keep: str) -> Callable[[DataFrame], DataFrame]:
     return lambda lines: corpus_pairs(lines, keep=(*keep, "copies"), dedup=False, with_tokens=True)
 
 
-def word_counts(corpus: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def word_counts(corpus: DataFrame, by: Sequence[str] = (), in_place: bool | None = None) -> DataFrame:
     """``*by, term, n`` over a corpus table, every ``line_id`` once."""
-    return count_lines_once(corpus, _tokens(*by), *by, "term")
+    return count_lines_once(corpus, _tokens(*by), *by, "term", in_place=in_place)
 
 
-def pair_counts(corpus: DataFrame) -> DataFrame:
+def pair_counts(corpus: DataFrame, in_place: bool | None = None) -> DataFrame:
     """``pair, n`` over a corpus table, every ``line_id`` once."""
-    return count_lines_once(corpus, _pairs(), "pair")
+    return count_lines_once(corpus, _pairs(), "pair", in_place=in_place)
 
 
-def dictionary_counts(corpus: DataFrame, dictionary_lines: DataFrame) -> DataFrame:
+def dictionary_counts(corpus: DataFrame, dictionary_lines: DataFrame, in_place: bool | None = None) -> DataFrame:
     """Counts of dictionary terms found in the corpus (absent terms: no row).
 
     The term set is broadcast to the token scan, so only matching tokens
     reach the partial aggregate and the shuffle.
     """
     terms = broadcast_if_bounded(load_dictionary(dictionary_lines).select("term"))
-    return count_lines_once(corpus, lambda lines: filter_by_dictionary(_tokens()(lines), terms), "term")
+    return count_lines_once(corpus, lambda lines: filter_by_dictionary(_tokens()(lines), terms), "term",
+                            in_place=in_place)
 
 
 # --- queries -------------------------------------------------------------

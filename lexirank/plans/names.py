@@ -8,6 +8,8 @@ best pages.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,18 @@ from lexirank.operators import graph
 from lexirank.operators.joins import broadcast_if_bounded
 from lexirank.operators.pagerank import pagerank_from_seeds
 from lexirank.plans.articles import closed_graph_of_matches, current_articles
-from lexirank.plans.ranking import TOP_K, closed_ranks, pagerank_open, ranked_graph, top_ranked, with_positions
+from lexirank.plans.ranking import (
+    TOP_K,
+    closed_ranks,
+    closed_ranks_of_matches,
+    current_links,
+    pagerank_open,
+    ranked_graph,
+    run_top_pages_open,
+    stored_ranking,
+    top_ranked,
+    with_positions,
+)
 from lexirank.session import new_folder
 from lexirank.sources import html, sinks, tables
 from lexirank.written import checkpointed
@@ -114,28 +127,42 @@ def top_named_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_top_named_pages(spark: SparkSession, dump_path: str, names_path: str,
                         report_path: str, k: int = TOP_K,
                         ranks_path: str | None = None) -> DataFrame:
-    """Job: rank listed names, reusing a complete stored closed ranking.
+    """Job: rank the listed names by the closed ranking.
 
-    ``ranks_path`` holds ``vertex, title, rank`` as written by the closed
-    ranking job; when it was written completely it is read instead of recomputing PageRank.
+    With ``ranks_path`` the ranking stored there is used, or made and stored (see
+    :func:`lexirank.plans.ranking.stored_ranking`).
     Report lines read ``TITLE university has rank : RANK``, best first.
     """
-    ranks = None
-    if ranks_path and _exists(spark, f"{ranks_path.rstrip('/')}/_SUCCESS"):
-        ranks = spark.read.parquet(ranks_path)
-    if ranks is None:
-        lines = tables.read_table(spark, dump_path, tables.ARTICLE_LINES)
-        from lexirank.sources import articles as dump
-        ranks = closed_ranks(dump.current_articles(lines))
+    ranks = stored_ranking(spark, dump_path, ranks_path) if ranks_path else \
+        closed_ranks_of_matches(current_links(spark, dump_path))
     names = load_names(tables.read_table(spark, names_path, tables.NAME_LINES))
     top = top_named(ranks, names, k)
     sinks.write_rank_report(top, report_path, "named")
     return top
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
+def ranking_session(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best articles, link targets and listed entities in one run with one closed ranking."""
+    return run_ranking_session(spark, tables.table_path(tables_dir, "article_lines"), tables.table_path(tables_dir, "name_lines"),
+                               new_folder(spark, "ranking-reports"), new_folder(spark, "closed-ranking"))
+
+
+def run_ranking_session(spark: SparkSession, dump_path: str, names_path: str, reports_path: str,
+                        ranks_path: str, k: int = TOP_K) -> DataFrame:
+    """Job: write the reports ``closed``, ``open`` and ``named`` under ``reports_path``.
+
+    The first and the last come from the ranking at ``ranks_path``, which is made only
+    if it doesn't fit the dump.  Returns ``report, position, title, rank``.
+    """
+    ranks = stored_ranking(spark, dump_path, ranks_path)
+    names = load_names(tables.read_table(spark, names_path, tables.NAME_LINES))
+    reports = {"closed": top_ranked(ranks, k), "named": top_named(ranks, names, k)}
+    for name, top in reports.items():
+        sinks.write_rank_report(top, f"{reports_path}/{name}", name)
+    reports["open"] = run_top_pages_open(spark, dump_path, f"{reports_path}/open", k)
+    return reduce(DataFrame.unionByName, [
+        sinks.rank_report_lines(top, name).select(F.lit(name).alias("report"), "position", "title", "rank")
+        for name, top in reports.items()])
 
 
 def named_pages_linked_together(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 
 from lexirank.functions.ranks import rank_ordering
 from lexirank.operators import graph, pagerank
+from lexirank.operators.numbering import numbered
 from lexirank.plans.articles import closed_graph, closed_graph_of_matches, current_articles
 from lexirank.session import new_folder
 from lexirank.sources import articles as dump
 from lexirank.sources import sinks, tables
-from lexirank.written import checkpointed
+from lexirank.written import checkpointed, path_exists
 
 TOP_K = 100
 ROUNDS = pagerank.ROUNDS
@@ -36,6 +37,11 @@ def with_titles(ranks: DataFrame, vertices: DataFrame) -> DataFrame:
         "vertex", "title", F.coalesce("rank", F.lit(0.0)).alias("rank"))
 
 
+def with_page_titles(ranks: DataFrame, pages: DataFrame) -> DataFrame:
+    """``vertex, title, rank`` for ranks of numbered ``pages``."""
+    return pages.join(ranks.withColumnRenamed("vertex", "page"), "page").select("vertex", "title", "rank")
+
+
 def closed_ranks(articles: DataFrame, identity: str = "key", iterations: int = ROUNDS,
                  initial: float = 1.0, normalize: bool = True) -> DataFrame:
     """``vertex, title, rank`` of the closed PageRank of ``articles``."""
@@ -60,13 +66,14 @@ def closed_ranks_of_matches(matches: DataFrame, identity: str = "key", iteration
 
 def ranked_graph(vertices: DataFrame, edges: DataFrame, iterations: int = ROUNDS,
                  initial: float = 1.0, normalize: bool = True) -> DataFrame:
-    """``vertex, title, rank`` of a closed graph, as a written table."""
-    vertices = vertices.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ranks = pagerank.pagerank_closed(vertices, edges, iterations, initial=initial, normalize=normalize)
-        return checkpointed(with_titles(ranks, vertices))
-    finally:
-        vertices.unpersist()
+    """``vertex, title, rank`` of a closed graph, as a written table.
+
+    The rounds know the pages by number only.
+    """
+    pages, links = pagerank.numbered_graph(vertices, edges)
+    ranks = pagerank.pagerank_closed(pages.select(F.col("page").alias("vertex")), links, iterations,
+                                     initial=initial, normalize=normalize)
+    return checkpointed(with_page_titles(ranks, pages))
 
 
 # --- open PageRank ---------------------------------------------------------
@@ -115,6 +122,34 @@ def current_links(spark: SparkSession, dump_path: str, quarantine_path: str | No
     return dump.newest_lines(matches)
 
 
+def dump_fingerprint(lines: DataFrame) -> str:
+    """A text that two dumps share only if they hold the same lines, in whatever order."""
+    line = F.xxhash64("line_id", "dump_file", "value")
+    found = lines.agg(F.count(F.lit(1)).alias("n"), F.sum(line.cast("decimal(19)")).alias("total"),
+                      F.bit_xor(F.xxhash64(line, F.lit(1))).alias("mixed")).first()
+    return f"{found['n']}:{found['total']}:{found['mixed']}"
+
+
+def stored_ranking(spark: SparkSession, dump_path: str, ranks_path: str, identity: str = "key",
+                   rounds: int = ROUNDS, quarantine_path: str | None = None) -> DataFrame:
+    """``vertex, title, rank`` of a dump, from ``ranks_path`` if that ranking fits.
+
+    It fits if it was written completely and from the same dump lines, page identity and
+    number of rounds, which every row names in ``made_from``.  Otherwise the dump is
+    ranked, and the result replaces what is stored.
+    """
+    lines = tables.read_table(spark, dump_path, tables.ARTICLE_LINES)
+    made_from = f"{dump_fingerprint(lines)} {identity} {rounds}"
+    if path_exists(spark, f"{ranks_path.rstrip('/')}/_SUCCESS"):
+        stored = spark.read.parquet(ranks_path)
+        first = stored.select("made_from").first() if "made_from" in stored.columns else None
+        if first is not None and first["made_from"] == made_from:
+            return stored.select("vertex", "title", "rank")
+    ranks = closed_ranks_of_matches(current_links(spark, dump_path, quarantine_path), identity, rounds)
+    ranks.withColumn("made_from", F.lit(made_from)).write.mode("overwrite").parquet(ranks_path)
+    return ranks
+
+
 def run_top_pages_open(spark: SparkSession, dump_path: str, report_path: str,
                        k: int = TOP_K, rounds: int = ROUNDS,
                        quarantine_path: str | None = None) -> DataFrame:
@@ -145,8 +180,9 @@ def pagerank_closed_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pagerank_closed_converged(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed PageRank iterated until the largest change is below 1e-6."""
     vertices, edges = closed_graph(current_articles(spark, tables_dir))
-    ranks, rounds = pagerank.pagerank_closed_converged(vertices, edges)
-    return with_titles(ranks, vertices).withColumn("rounds", F.lit(rounds).cast("int"))
+    pages, links = pagerank.numbered_graph(vertices, edges)
+    ranks, rounds = pagerank.pagerank_closed_converged(pages.select(F.col("page").alias("vertex")), links)
+    return with_page_titles(ranks, pages).withColumn("rounds", F.lit(rounds).cast("int"))
 
 
 def pagerank_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -174,12 +210,14 @@ def run_top_pages_closed(spark: SparkSession, dump_path: str, report_path: str,
                          quarantine_path: str | None = None,
                          ranks_path: str | None = None) -> DataFrame:
     """Job: parse the dump, set malformed lines aside, build the closed graph
-    once, rank it, optionally store the full ranking at ``ranks_path``, and
+    once, rank it, optionally keep the full ranking at ``ranks_path`` (see
+    :func:`stored_ranking`), and
     write ``TITLE page has rank: RANK`` lines best first to ``report_path``.
     """
-    ranks = closed_ranks_of_matches(current_links(spark, dump_path, quarantine_path), iterations=rounds)
     if ranks_path:
-        ranks.write.mode("overwrite").parquet(ranks_path)
+        ranks = stored_ranking(spark, dump_path, ranks_path, rounds=rounds, quarantine_path=quarantine_path)
+    else:
+        ranks = closed_ranks_of_matches(current_links(spark, dump_path, quarantine_path), iterations=rounds)
     top = top_ranked(ranks, k)
     sinks.write_rank_report(top, report_path, "closed")
     return top
@@ -211,21 +249,10 @@ def rank_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def with_positions(ranks: DataFrame) -> DataFrame:
     """``position, title, rank``, best first, with positions from 1.
 
-    Distributed numbering: a global sort, ids that are consecutive inside
-    each sorted partition, and per-partition offsets from a table with one
-    row per partition (bounded by the partition count, hence broadcast).
+    The rows are sorted globally and numbered part by part.
     """
-    ordered = checkpointed(
-        ranks.orderBy(*rank_ordering("rank", "title"))
-        .select("title", "rank", F.monotonically_increasing_id().alias("mid")))
-    pid = F.shiftright(F.col("mid"), 33)
-    sizes = ordered.groupBy(pid.alias("pid")).agg(F.count(F.lit(1)).alias("size"))
-    offsets = sizes.select("pid", F.coalesce(
-        F.sum("size").over(Window.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)),
-        F.lit(0)).alias("offset"))
-    local = F.col("mid").bitwiseAND(F.lit((1 << 33) - 1))
-    return (ordered.withColumn("pid", pid).join(F.broadcast(offsets), "pid")
-            .select((F.col("offset") + local + 1).cast("bigint").alias("position"), "title", "rank"))
+    ordered = ranks.orderBy(*rank_ordering("rank", "title")).select("title", "rank")
+    return numbered(ordered, "position").select((F.col("position") + 1).alias("position"), "title", "rank")
 
 
 def write_rank_report(spark: SparkSession, tables_dir: str) -> DataFrame:

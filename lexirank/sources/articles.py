@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lexirank.functions.text import trim_controls
 from lexirank.operators.graph import link_matches
-from lexirank.operators.joins import broadcast_if_bounded
+from lexirank.operators.joins import broadcast_if_bounded, lies_in_few_parts
 from lexirank.written import checkpointed
 
 # An optional minus sign and decimal digits; the cast checks the 64-bit range.
@@ -94,6 +94,8 @@ def link_table(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     :func:`lexirank.operators.graph.link_matches`) and ``line_id, dump_file, value, reason``.
     Neither the article text nor the XML is written.
     """
+    if lies_in_few_parts(lines):
+        lines = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
     malformed = F.col("reason").isNotNull()
     table = checkpointed(
         link_matches(classify_article_lines(lines),
@@ -133,9 +135,9 @@ def _newness() -> Column:
 
 
 def current_articles(lines: DataFrame) -> DataFrame:
-    """One current row per article id of the dump ``lines``."""
-    return (newest_lines(parse_articles(lines))
-            .select("id", "title", "modified", "xml", "line_id", "dump_file"))
+    """One current row per article id of the dump ``lines``, as read from its files."""
+    merge = latest_articles if lies_in_few_parts(lines) else newest_lines
+    return merge(parse_articles(lines)).select("id", "title", "modified", "xml", "line_id", "dump_file")
 
 
 def latest_articles(parsed: DataFrame) -> DataFrame:

@@ -217,11 +217,31 @@ def test_salted_rounds_match_models(spark, links):
         assert got[k] == pytest.approx(v, rel=1e-12)
 
 
-def test_hot_sources_are_bounded(spark):
-    rows = [("hub", str(i), 1.0, 400) for i in range(400)] + [(f"s{i}", "hub", 1.0, 1) for i in range(40)]
+def test_hot_sources_are_cut_by_their_edge_rows(spark):
+    """A hub with 400 targets, and a source whose 400 parallel links share a row."""
+    rows = [("hub", str(i), 1.0, 400) for i in range(400)] + [("loop", "hub", 1.0, 400)]
+    rows += [(f"s{i}", "hub", 1.0, 1) for i in range(40)]
     weights = spark.createDataFrame(rows, "src string, dst string, weight double, out_degree bigint")
-    assert pagerank.hot_sources(weights, min_rows=0) == ["hub"]
-    assert pagerank.hot_sources(weights) == []
-    salted = pagerank.salted_weights(weights, ["hub"])
-    pieces = {r.salt for r in salted.where("src = 'hub'").collect()}
-    assert len(pieces) > 1 and pieces <= set(range(pagerank.SALT_PIECES))
+    assert pagerank.hot_sources(weights) is None
+    hot = pagerank.hot_sources(weights, min_rows=100)
+    assert as_dict(hot, "src", "pieces") == {"hub": 4}
+    salted = pagerank.salted_weights(weights, hot)
+    assert {r.salt for r in salted.where("src = 'hub'").collect()} == set(range(4))
+    assert {r.salt for r in salted.where("src <> 'hub'").collect()} == {0}
+    assert pagerank.salted_ranks(salted.select("src").distinct(), "src", hot).count() == 42 + 3
+
+
+def test_unsettled_ranks_are_not_returned(spark):
+    links = spark.createDataFrame([(str(i), str(i + 1)) for i in range(6)], "src string, dst string")
+    with pytest.raises(RuntimeError):
+        pagerank.pagerank_open_converged(links, max_rounds=5)
+    settled = pagerank.pagerank_open_converged(links)
+    assert as_dict(settled, "title", "dropped_round") == {str(i): i + 1 for i in range(7)}
+
+
+def test_pages_are_numbered_without_gaps(spark):
+    rows = spark.range(1000).select(F.col("id").cast("string").alias("vertex")).repartition(5)
+    pages, links = pagerank.numbered_graph(rows, rows.select(F.col("vertex").alias("src"), F.lit("7").alias("dst")))
+    assert sorted(r.page for r in pages.collect()) == list(range(1000))
+    number = as_dict(pages, "vertex", "page")
+    assert {(r.src, r.dst) for r in links.collect()} == {(n, number["7"]) for n in number.values()}

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import glob
 import os
+import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from lexirank import jobs
 from lexirank.operators import graph
@@ -80,13 +82,36 @@ def test_command_line_word_count(spark, sf0001, scratch):
     assert glob.glob(os.path.join(out, "part-*"))
 
 
-def test_only_complete_rankings_are_reused(spark, sf0001, scratch):
-    lines, listed = f"{sf0001}/article_lines.parquet", f"{sf0001}/name_lines.parquet"
-    fresh = names.run_top_named_pages(spark, lines, listed, f"{scratch}/a").collect()
-    ranks = f"{scratch}/ranks"
-    made_up = spark.createDataFrame([("x", fresh[0]["title"], 5.0)], "vertex string, title string, rank double")
-    made_up.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(ranks)
-    assert names.run_top_named_pages(spark, lines, listed, f"{scratch}/b", ranks_path=ranks).collect() == fresh
-    made_up.write.parquet(f"{scratch}/complete")
-    reused = names.run_top_named_pages(spark, lines, listed, f"{scratch}/c", ranks_path=f"{scratch}/complete")
-    assert [r["title"] for r in reused.collect()] == [fresh[0]["title"]]
+def test_only_fitting_rankings_are_reused(spark, sf0001, scratch):
+    path, listed, ranks = f"{sf0001}/article_lines.parquet", f"{sf0001}/name_lines.parquet", f"{scratch}/ranks"
+    fresh = names.run_top_named_pages(spark, path, listed, f"{scratch}/a", ranks_path=ranks).collect()
+    assert fresh == names.run_top_named_pages(spark, path, listed, f"{scratch}/b").collect()
+    # A made-up rank shows whether the stored ranking was read.
+    title = fresh[0]["title"]
+    stored = spark.read.parquet(ranks).where(F.col("title") == title).withColumn("rank", F.lit(5.0))
+
+    def again(change, complete=True):
+        other = tempfile.mkdtemp(dir=scratch) + "/ranks"
+        change.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", complete).parquet(other)
+        return names.run_top_named_pages(spark, path, listed, f"{scratch}/c", ranks_path=other).collect()
+
+    assert [tuple(r) for r in again(stored)] == [(title, 5.0)]
+    assert again(stored, complete=False) == fresh
+    assert again(stored.drop("made_from")) == fresh
+    lines = tables.article_lines(spark, sf0001)
+    other_dump = ranking.dump_fingerprint(lines.where("dump_file not like '%delta%'"))
+    assert again(stored.withColumn("made_from", F.lit(f"{other_dump} key 5"))) == fresh
+    assert ranking.dump_fingerprint(lines.orderBy(F.desc("line_id"))) == ranking.dump_fingerprint(lines)
+
+
+def test_ranking_session_equals_single_jobs(spark, sf0001, scratch):
+    found = names.run_ranking_session(spark, f"{sf0001}/article_lines.parquet", f"{sf0001}/name_lines.parquet",
+                                      f"{scratch}/reports", f"{scratch}/ranks", k=20).collect()
+    for report, query in {"closed": ranking.top_pages_closed, "open": ranking.top_pages_open,
+                          "named": names.top_named_pages}.items():
+        rows = [r for r in found if r["report"] == report]
+        expected = query(spark, sf0001).collect()[:20]
+        assert [r["position"] for r in rows] == list(range(1, len(expected) + 1))
+        assert [r["title"] for r in rows] == [r["title"] for r in expected]
+        assert [r["rank"] for r in rows] == pytest.approx([r["rank"] for r in expected])
+        assert spark.read.text(f"{scratch}/reports/{report}").count() == len(rows)

@@ -6,8 +6,11 @@ from __future__ import annotations
 import os
 import re
 
-from lexirank.plans import articles, corpus
+from lexirank.operators import graph
+from lexirank.plans import corpus
+from lexirank.plans.articles import closed_graph
 from lexirank.plans.ranking import top_ranked
+from lexirank.sources import articles as dump
 from lexirank.sources import tables
 
 
@@ -23,14 +26,22 @@ def shuffled_columns(df) -> set[str]:
 
 
 def test_counting_shuffles_no_text(spark, sf001):
-    for query in (corpus.word_count, corpus.word_pair_count, corpus.dictionary_word_count):
-        assert shuffled_columns(query(spark, sf001)) <= {"term", "pair", "copies", "sum", "count"}
+    lines = tables.corpus_lines(spark, sf001)
+    for counts in (corpus.word_counts(lines, in_place=True), corpus.pair_counts(lines, in_place=True),
+                   corpus.dictionary_counts(lines, tables.dictionary_lines(spark, sf001), in_place=True)):
+        assert shuffled_columns(counts) <= {"term", "pair", "copies", "sum", "count"}
 
 
 def test_merging_articles_shuffles_no_xml(spark, sf001):
-    assert shuffled_columns(articles.latest_articles(spark, sf001)) == set()
-    assert not {"xml", "value", "kept"} & shuffled_columns(articles.article_title_keys(spark, sf001))
-    assert shuffled_columns(articles.closed_vertices(spark, sf001)) <= {"_groupingexpression", "min"}
+    lines = tables.article_lines(spark, sf001)
+    current = dump.newest_lines(dump.parse_articles(lines))
+    assert shuffled_columns(current) == set()
+    assert shuffled_columns(graph.closed_vertices(current)) <= {"_groupingexpression", "min"}
+    edges = closed_graph(current)[1]
+    assert not {"xml", "value", "kept", "matches"} & shuffled_columns(edges)
+    key = lambda row: row["line_id"]
+    assert sorted(current.collect(), key=key) == sorted(dump.latest_articles(dump.parse_articles(lines)).select(
+        *current.columns).collect(), key=key)
 
 
 def test_dictionary_count_broadcasts_the_term_set(spark, sf001):

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from lexirank.functions.text import java_split, physical_lines, trim_controls
 from lexirank.operators.dictionary import load_dictionary
 from lexirank.operators.text import corpus_pairs, corpus_tokens, top_k
 from lexirank.plans.corpus import dictionary_counts, pair_counts, word_counts
+from lexirank.sources import tables
 from tests.helpers import as_dict, corpus, dictionary
 
 SEVEN_LINES = ["a b a b", "", "   ", " a", "a  b ", "A\tb b\t c", "solo"]
@@ -143,3 +145,13 @@ def test_top_k_ties_by_term(spark):
     counts = spark.createDataFrame([("b", 2), ("a", 2), ("c", 5), ("d", 1)], "term string, n bigint")
     rows = top_k(counts, "term", 3).orderBy("position").collect()
     assert [(r.position, r.term, r.n) for r in rows] == [(1, "c", 5), (2, "a", 2), (3, "b", 2)]
+
+
+@pytest.mark.parametrize("by", [(), ("batch_id",), ("file_name",)])
+def test_counting_in_place_equals_counting_distinct_lines(spark, data_dir, by):
+    """The odd table has lines delivered two and more times."""
+    lines = tables.corpus_lines(spark, f"{data_dir}/odd")
+    for count in (lambda **options: word_counts(lines, by=by, **options),
+                  lambda **options: pair_counts(lines, **options)):
+        both = [sorted(map(tuple, count(in_place=x).collect())) for x in (True, False)]
+        assert both[0] == both[1]
