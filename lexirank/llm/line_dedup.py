@@ -58,7 +58,7 @@ def shingles(words: Column, leading_only: bool = False) -> Column:
         whole, leads = (i == 0) | (i <= F.size(words) - WORDS), F.xxhash64(word) < LEADING
         first = token.bitwiseAND(F.lit(2**63 - 1))
         if leading_only:
-            return F.when(leads & whole, first)
+            return F.when(whole & leads, first)
         return F.when(whole, F.when(leads, first).otherwise(token.bitwiseOR(F.lit(-2**63))))
 
     return F.sort_array(F.array_distinct(F.transform(words, shingle)), asc=False)
@@ -94,22 +94,25 @@ def _small(rows: DataFrame, numbers: Column) -> DataFrame:
     return F.broadcast(rows) if (rows.agg(F.sum(numbers)).first()[0] or 0) <= BROADCAST_NUMBERS else rows
 
 
-def repeated_entries(lines: DataFrame, words: DataFrame, percent: int) -> DataFrame:
+def repeated_entries(lines: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """``entry`` of every line that is similar to an earlier line with other words.
 
-    The text of the few lines that need it is read again from ``words``, which takes less disk than keeping it.
+    The text of the few lines that need it is read again from ``docs``, which takes less disk than keeping it.
     """
     prefixes = lines.select("entry", "id", "line_no", "needed", F.explode("prefix").alias("token"))
     shared = stored(prefixes.groupBy("token").agg(F.min("entry").alias("a"), F.max("entry").alias("b"))
                     .where("a <> b").select("token"), "shared-line-tokens")
     near = stored(prefixes.join(_small(shared, F.lit(1)), "token", "left_semi")
                   .groupBy("entry", "id", "line_no", "needed").agg(F.count("*").alias("shared")).where("shared >= needed")
-                  .select("entry").distinct(), "near-lines")
+                  .groupBy("entry").agg(F.min(F.struct("id", "line_no")).alias("first")), "near-lines")
     tokens = F.array_compact(shingles(F.col("words")))
-    sets = stored(words.select("id", "line_no", "line", F.xxhash64("words").alias("entry"))
-                  .join(_small(near, F.lit(1)), "entry", "left_semi").groupBy("entry")
-                  .agg(F.min(F.struct("id", "line_no")).alias("first"), F.first("line").alias("line"))
-                  .withColumn("words", line_words(F.col("line")))
+    wanted = near.groupBy("first.id").agg(F.collect_list(F.struct("entry", "first")).alias("wanted"))
+    with_line = let(F.split("text", "\n"), lambda lines: F.transform("wanted", lambda w: F.struct(
+        w["entry"].alias("entry"), w["first"].alias("first"), F.get(lines, w["first"]["line_no"]).alias("line"))))
+    # Rows that share an id have the line in one of them only.
+    sets = stored(docs.join(_small(wanted, 3 * F.size("wanted") + 1), "id").select(F.explode(with_line).alias("w"))
+                  .select("w.entry", "w.first", line_words(F.col("w.line")).alias("words"))
+                  .where(F.xxhash64("words") == F.col("entry")).dropDuplicates(["entry"])
                   .select("entry", "first", tokens.alias("tokens")), "line-token-sets")
 
     rows = sets.select("entry", F.explode("tokens").alias("token"))
@@ -160,9 +163,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     key = F.coalesce(F.col(id_col).cast("bigint"), F.lit(-2**63))
     own = docs.select(key.alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
-    words = worded_lines(own)
-    lines = stored(line_prefixes(words, percent), "line-tokens")
-    repeated = repeated_entries(lines, words, percent).withColumn("repeated", F.lit(True))
+    lines = stored(line_prefixes(worded_lines(own), percent), "line-tokens")
+    repeated = repeated_entries(lines, own, percent).withColumn("repeated", F.lit(True))
     firsts = lines.groupBy("entry").agg(F.min(F.struct("id", "line_no")).alias("first"), F.count("*").alias("lines"))
     marked = firsts.join(repeated, "entry", "left").where("repeated or lines > 1")
     removed = stored(lines.select("id", "line_no", "entry").join(marked, "entry")
