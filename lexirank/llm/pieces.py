@@ -27,6 +27,9 @@ from lexirank.llm.spans import slices
 from lexirank.llm.tokens import UnitTable
 
 CHUNK = 32_768
+
+# Text encoded together; its working arrays take about fifty times as much.
+SLICE_BYTES = 1 << 20
 MARK = "▁"
 _encoders: dict[str, PieceEncoder] = {}
 
@@ -153,9 +156,17 @@ def crossings(matrices: list[np.ndarray]) -> list[int]:
     return at[::-1]
 
 
-def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK) -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col: str = "text", chunk: int = CHUNK,
+                  decoded: bool = False) -> DataFrame:
     """``id_col, ids`` of every row; ``ids`` are little-endian unsigned 32-bit integers.
 
+    With ``decoded`` a column ``text`` holds what the ids decode to.  The same processes
+    do both, so a task keeps the model and the words it has met only once.
+
+    The segmentation has the highest total score of the model's pieces.  For a model made of merges these scores are the
+    merge ranks, so the ids can differ from those of its own merging encoder.  Where
+    several segmentations have that score, split texts may get another one of them.
+
     ``chunk`` is the number of characters from which a text counts as giant and is split.
     A space is put before each text.  Null texts have null ids; repeated rows stay.
     """
@@ -165,13 +176,14 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, "text"):
+            for part in slices(batch, "text", SLICE_BYTES):
                 ids, offsets = piece_encoder(model).encode(part.column("text"))
                 cut = [ids[a:b].tobytes() if known else None for a, b, known in
                        zip(offsets[:-1], offsets[1:], part.column("text").is_valid().to_pylist())]
-                yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(cut, pa.binary())], ["id", "ids"])
+                found = pa.RecordBatch.from_arrays([part.column("id"), pa.array(cut, pa.binary())], ["id", "ids"])
+                yield with_text(found, model) if decoded else found
 
-    usual = docs.where(~giant).mapInArrow(encode, "id bigint, ids binary")
+    usual = docs.where(~giant).mapInArrow(encode, "id bigint, ids binary" + ", text string" * decoded)
 
     # Giant texts by content, so that copies are segmented once.
     giants = docs.where(giant).withColumn("key", F.xxhash64("text"))
@@ -204,16 +216,21 @@ def encode_pieces(docs: DataFrame, model: str, id_col: str = "doc_id", text_col:
     traced = (chunks.join(bounds, ["key", "chunk"]).mapInArrow(trace, "key bigint, chunk int, ids binary")
               .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("chunk", "ids"))).alias("parts"))
               .select("key", F.aggregate("parts", F.lit(b""), lambda a, b: F.concat(a, b["ids"])).alias("ids")))
-    return usual.unionByName(giants.select("id", "key").join(traced, "key").select("id", "ids")).withColumnRenamed("id", id_col)
+    whole = giants.select("id", "key").join(traced, "key").select("id", "ids")
+    return usual.unionByName(decode_pieces(whole, model, "id") if decoded else whole).withColumnRenamed("id", id_col)
+
+
+def with_text(encoded: pa.RecordBatch, model: str) -> pa.RecordBatch:
+    """``id, ids, text`` of a batch ``id, ids``."""
+    texts = [None if x is None else piece_encoder(model).decode(np.frombuffer(x, np.uint32)) for x in encoded.column("ids").to_pylist()]
+    return pa.RecordBatch.from_arrays([encoded.column("id"), encoded.column("ids"), pa.array(texts, pa.string())], ["id", "ids", "text"])
 
 
 def decode_pieces(encoded: DataFrame, model: str, id_col: str = "doc_id") -> DataFrame:
     """The rows of ``encode_pieces`` with their ``text``; null ids give a null text."""
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [None if x is None else piece_encoder(model).decode(np.frombuffer(x, np.uint32)) for x in batch.column("ids").to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("ids"), pa.array(texts, pa.string())],
-                                             ["id", "ids", "text"])
+            yield from (with_text(batch.slice(i, 100), model) for i in range(0, batch.num_rows, 100))
 
     return (encoded.select(F.col(id_col).alias("id"), "ids").mapInArrow(decode, "id bigint, ids binary, text string")
             .withColumnRenamed("id", id_col))

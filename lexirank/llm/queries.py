@@ -11,7 +11,7 @@ from lexirank.llm.ngram_join import ngram_jaccard_join
 from lexirank.llm.packing import pack_documents
 from lexirank.llm.passages import remove_repeated_passages
 from lexirank.llm.phrases import collocations
-from lexirank.llm.pieces import decode_pieces, encode_pieces
+from lexirank.llm.pieces import encode_pieces
 from lexirank.llm.quality import quality_rules
 from lexirank.llm.surrogates import replace_personal_data
 from lexirank.llm.tables import documents, labels
@@ -81,7 +81,7 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sentence_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piece ids of every document, counted and checked, and a hash of the text they decode to."""
     model = tokenizer_path("piece_bpe_32k.model")
-    decoded = decode_pieces(encode_pieces(documents(spark, tables_dir), model), model)
+    decoded = encode_pieces(documents(spark, tables_dir), model, decoded=True)
     return decoded.select("doc_id", (F.length("ids") / 4).cast("bigint").alias("n_pieces"),
                           F.crc32("ids").alias("ids_crc32"), F.md5("text").alias("text_md5"))
 

@@ -48,6 +48,9 @@ def test_scores_and_round_trip(spark, library, chunk):
             assert score(ids, text) == score(want, text)
     back = sorted(map(str, decode_pieces(encoded, PATH).drop("ids").collect()))
     assert back == sorted(map(str, docs.select("doc_id", "text").collect()))
+    at_once = encode_pieces(docs, PATH, chunk=chunk, decoded=True)
+    assert sorted(map(str, at_once.select("doc_id", "text").collect())) == back
+    assert {r.doc_id: r.ids for r in at_once.collect()} == got
 
 
 def test_no_rows(spark):
