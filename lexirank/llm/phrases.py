@@ -154,8 +154,22 @@ def frequent_phrases(texts: DataFrame, least: int, longest: int, shards: int = S
 
 
 def spelled(texts: DataFrame, phrases: DataFrame, longest: int) -> DataFrame:
-    """``key, lang, phrase`` of phrases of two words and more, and rows ``lang, words`` that count all words."""
-    bitmap = texts.sparkSession.sparkContext.broadcast(bitmap_of(phrases.where("length > 1")))
+    """``key, lang, phrase`` of ``phrases`` of two words and more, and rows ``lang, words`` that count all words.
+
+    Most phrases are read off a sixteenth of the texts.  The other texts are searched
+    only for what is still missing, so common phrases aren't spelled again by every task.
+    """
+    share, found = F.pmod(F.xxhash64("text"), F.lit(16)), []
+    missing = phrases.where("length > 1").select("key")
+    for first, last in [(0, 0), (1, 3), (4, 15)]:
+        if found:
+            missing = stored(missing.join(found[-1].select("key"), "key", "left_anti"), "unspelled-phrases")
+        found.append(stored(_spelled(texts.where(share.between(first, last)), missing, longest), "spelled-phrases"))
+    return reduce(DataFrame.unionByName, found)
+
+
+def _spelled(texts: DataFrame, missing: DataFrame, longest: int) -> DataFrame:
+    bitmap = texts.sparkSession.sparkContext.broadcast(bitmap_of(missing))
     seen = [np.zeros(0, np.uint64)]  # in this task; saves repeated rows
 
     def rows(found: Words, part: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -213,7 +227,7 @@ def collocations(docs: DataFrame, least: int = 10, longest: int = 3, top: int =
     texts = docs.select(F.coalesce(F.col(lang_col).cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
     frequent = frequent_phrases(texts, least, longest)
-    texts_found = stored(spelled(texts, frequent, longest), "spelled-phrases")
+    texts_found = spelled(texts, frequent, longest)
     totals = texts_found.where("key is null").groupBy("lang").agg(F.sum("words").alias("n"))
     named = texts_found.where("key is not null").select("key", "lang", "phrase").dropDuplicates(["key"])
     phrases = stored(with_parts(named.join(frequent.select("key", F.col("n").alias("a")), "key"), longest), "phrase-parts")
