@@ -34,6 +34,14 @@ NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
+        granted, provided that the above copyright notice and this permission notice appear in all copies.
+        THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL
+        IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT,
+        INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN
+        AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR
+        PERFORMANCE OF THIS SOFTWARE."""),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
     ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
         not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
@@ -48,9 +56,11 @@ GNU_ENDS = ["if not, see http://www.gnu.org/licenses/.",
             "if not, write to the Free Software Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA."]
 
 # A text that states a licence has one of these.
-SIGNS = r"(?i)licen[cs]e|permission is hereby|redistribution and use|free software|creative commons|CC BY"
+SIGNS = r"(?i)licen[cs]e|permission is hereby|permission to use|redistribution and use|free software|creative commons|CC BY"
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
 _SIGNS, _LICENCE_FILE = re.compile(SIGNS), re.compile(LICENCE_FILE)
+# The licence identifier of a header; the first of several.
+_IDENTIFIER = re.compile(r"SPDX-License-Identifier:\s*\(?([a-z0-9.-]+?)(?:-only|-or-later|\+)?(?![a-z0-9.+-])", re.IGNORECASE)
 _VERSION = re.compile(r"\bv(?:ersion|\.)?\s*([0-9]+(?:\.[1-9][0-9]*)?)(?:\.0)*")
 _WORD = re.compile(r"version_[0-9.]*[0-9]|[^\W\d_]+|[0-9]+(?:\.[0-9]+)*")
 _HEADER = re.compile(r"""(?:\s*(?:/\*.*?\*/|<!--.*?-->|\"{3}.*?\"{3}|'{3}.*?'{3}|(?:\#|//|--|;|%)[^\n]*))+""", re.DOTALL)
@@ -70,7 +80,12 @@ def all_templates() -> list[tuple[str, str]]:
                        "WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR "
                        f"PURPOSE. See the GNU {kind} Public License for more details. You should have received a copy of the GNU "
                        f"{kind} Public License along with this program; {end}") for end in GNU_ENDS]
-    return out + NOTICES
+    full = dict(out[:len(TEXTS)])
+    # These texts differ from their relatives by a clause or a name.
+    two_clauses = re.sub(r"\n\s*3\..*?(?=\n\s*\n)", "", full["BSD-3-Clause"], count=1, flags=re.DOTALL)
+    affero = full["GPL-3.0"].replace("GNU General Public", "GNU Affero General Public").replace(
+        "GNU GENERAL PUBLIC", "GNU AFFERO GENERAL PUBLIC")
+    return out + [("BSD-2-Clause", two_clauses), ("AGPL-3.0", affero)] + NOTICES
 
 
 def terms(text: str) -> list[str]:
@@ -141,6 +156,14 @@ def statements(files: DataFrame, templates: list[tuple[str, str]], least: float)
         bound = math.sqrt(square + sum((o["n"] * rare) ** 2 for o in others))
         return (names[best], products[best], square, others) if products[best] and products[best] >= least * bound * 0.999999 else None
 
+    identifiers = {name.lower(): name for name in names}
+
+    def identified(text: str) -> Iterator[tuple]:
+        """A licence that is named by its identifier matches entirely."""
+        for identifier in _IDENTIFIER.findall(text):
+            if identifier.lower() in identifiers:
+                yield 0, identifiers[identifier.lower()], 1.0, 1.0, []
+
     schema = "repo string, path string, scope int, license string, product double, square double, others array<struct<word:string,n:double>>"
     kinds = [pa.string(), pa.string(), pa.int32(), pa.string(), pa.float64(), pa.float64(),
              pa.list_(pa.struct({"word": pa.string(), "n": pa.float64()}))]
@@ -149,8 +172,10 @@ def statements(files: DataFrame, templates: list[tuple[str, str]], least: float)
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "text"):
-                rows = [(repo, path, scope, *found) for repo, path, text in zip(*(part.column(c).to_pylist() for c in ("repo", "path", "text")))
+                files = list(zip(*(part.column(c).to_pylist() for c in ("repo", "path", "text"))))
+                rows = [(repo, path, scope, *found) for repo, path, text in files
                         for scope, piece in candidates(path, text) if (found := compare(piece))]
+                rows += [(repo, path, *found) for repo, path, text in files for found in identified(text)]
                 yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)], columns)
 
     close = stored(files.select("repo", "path", "text").where(F.col("text").rlike(SIGNS)).mapInArrow(read, schema)
@@ -167,13 +192,15 @@ def file_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
     """``repo, path, license, similarity, stated_in`` of every distinct file of ``repo, path, text``.
 
     ``stated_in`` is the file's own path or that of the licence file whose licence it inherits; all three are null
-    where neither exists.  A directory with several licence files gives the closest match.  Null
+    where neither exists, and where the nearest licence file names no known licence.  A directory with several licence files gives the closest match.  Null
     repositories are one repository; files without a path are left out; other columns are ignored.
     """
     files = files.select(F.coalesce("repo", F.lit("")).alias("repo"), "path", "text").where("path is not null")
     own = statements(files.where("text is not null"), templates or all_templates(), least)
     parent = lambda path: F.regexp_replace(path, "(^|/)[^/]*$", "")
-    given = (own.where(F.col("path").rlike(LICENCE_FILE)).groupBy("repo", parent(F.col("path")).alias("above"))
+    # An unknown licence counts too: its directory doesn't inherit another one.
+    given = (files.select("repo", "path").distinct().where(F.col("path").rlike(LICENCE_FILE)).join(own, ["repo", "path"], "left")
+             .groupBy("repo", parent(F.col("path")).alias("above"))
              .agg(F.max(F.struct("similarity", "license", F.col("path").alias("stated_in"))).alias("given")))
 
     # Each directory once, with itself and all directories above it.
@@ -185,5 +212,5 @@ def file_licenses(files: DataFrame, templates: list[tuple[str, str]] | None = No
                .agg(F.max_by("given", F.length("above")).alias("given")))
     own = own.select("repo", "path", F.struct("similarity", "license", F.col("path").alias("stated_in")).alias("own"))
     return (paths.join(own, ["repo", "path"], "left").join(nearest, ["repo", "folder"], "left")
-            .withColumn("found", F.coalesce("own", "given"))
+            .withColumn("found", F.coalesce("own", F.when(F.col("given.license").isNotNull(), F.col("given"))))
             .select("repo", "path", "found.license", "found.similarity", "found.stated_in"))

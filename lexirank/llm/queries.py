@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexirank.llm.knn import top_k_inner_product
+from lexirank.llm.licenses import file_licenses
 from lexirank.llm.line_dedup import remove_repeated_lines
 from lexirank.llm.ngram_join import ngram_jaccard_join
 from lexirank.llm.packing import pack_documents
@@ -96,3 +97,10 @@ def documents_without_repeated_passages(spark: SparkSession, tables_dir: str) ->
 def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2000 most cohesive phrases of two or three words of each language."""
     return collocations(documents(spark, tables_dir))
+
+
+def source_file_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence of every source file, its own or that of the nearest licence file above it."""
+    files = spark.read.schema("file_id bigint, repo string, path string, text string").parquet(table_path(tables_dir, "source_files"))
+    return (files.select("file_id", "repo", "path").join(file_licenses(files), ["repo", "path"])
+            .select("file_id", "repo", "path", "license", "similarity", "stated_in"))

@@ -47,7 +47,9 @@ GNU {kind} Public License for more details.""".split("\n"))
 
 
 def test_whole_headers_and_licence_files(spark):
-    files = {f"{name}/LICENSE": (name, text) for name, text in all_templates()[:len(TEXTS)]}
+    full = {name: text for name, text in all_templates() if len(text) > 900}
+    assert {*TEXTS, "AGPL-3.0", "BSD-2-Clause"} <= set(full)
+    files = {f"{name}/LICENSE": (name, text) for name, text in full.items()}
     for name, kind, version in [("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"),
                                 ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3")]:
         files[f"src/{name}.py"] = name, gnu_header("#", kind, version) + "\nimport os\n"
@@ -57,3 +59,17 @@ def test_whole_headers_and_licence_files(spark):
     rows = [("r", path, text) for path, (_, text) in files.items()]
     got = file_licenses(spark.createDataFrame(rows, "repo string, path string, text string")).collect()
     assert {r.path: r.license for r in got} == {path: name for path, (name, _) in files.items()}
+
+
+def test_identifiers_and_unknown_licences(spark):
+    """Made-up headers; the licence file of ``own`` isn't known."""
+    files = {"LICENSE": ("MIT", "Released under the MIT License."), "own/LICENSE": (None, "All rights are with the author's cat."),
+             "own/a.c": (None, "int a;"), "own/deep/a.c": (None, ""), "a.c": ("MIT", "int a;"),
+             "own/isc.c": ("ISC", "/* Permission to use, copy, modify, and/or distribute this software for any\n"
+                                  " * purpose with or without fee is hereby granted. */")}
+    for line, name in {"MIT": "MIT", "Apache-2.0": "Apache-2.0", "GPL-2.0-only": "GPL-2.0", "GPL-3.0-or-later": "GPL-3.0",
+                       "(bsd-3-clause OR MIT)": "BSD-3-Clause", "LGPL-2.1+": "LGPL-2.1", "Zlib": None, "MIT-0": None}.items():
+        files[f"own/{line}.c"] = name, f"// SPDX-License-Identifier: {line}\nint a;"
+    rows = [("r", path, text) for path, (_, text) in files.items()]
+    got = file_licenses(spark.createDataFrame(rows, "repo string, path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, (name, _) in files.items()}
