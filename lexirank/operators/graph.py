@@ -30,14 +30,18 @@ def link_matches(articles: DataFrame, *others: Column | str) -> DataFrame:
         "id", "title", F.regexp_extract_all(F.col("xml"), F.lit(LINK_PATTERN), 0).alias("matches"), *others)
 
 
+def link_target(match: Column) -> Column:
+    """The target of a raw link match: its text without target tags."""
+    return F.replace(F.replace(match, F.lit("<target>"), F.lit("")), F.lit("</target>"), F.lit(""))
+
+
 def explode_links(matches: DataFrame) -> DataFrame:
     """One row per link of a :func:`link_matches` table: ``id, src, ordinal, dst``."""
     return (
         matches.select("id", F.col("title").alias("src"),
                        F.posexplode("matches").alias("pos", "m"))
         .select("id", "src", (F.col("pos") + 1).cast("int").alias("ordinal"),
-                F.replace(F.replace(F.col("m"), F.lit("<target>"), F.lit("")),
-                          F.lit("</target>"), F.lit("")).alias("dst"))
+                link_target(F.col("m")).alias("dst"))
     )
 
 

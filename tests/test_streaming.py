@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from lexirank.operators import incremental
+from lexirank.operators import graph, incremental
+from lexirank.plans.articles import closed_graph
 from lexirank.plans.corpus import pair_counts, word_counts
 from lexirank.sources import articles as dump
 from lexirank.streaming import articles as article_streams
 from lexirank.streaming import corpus as corpus_streams
+from lexirank.streaming import links as link_streams
 from lexirank.streaming.corpus import StreamPaths
 from tests.helpers import article, article_lines, as_dict, corpus_rows
 
@@ -103,8 +106,61 @@ def test_article_ingest_is_order_independent(spark, scratch):
     current = article_streams.current_articles(spark, paths.articles)
     assert as_dict(current, "id", "xml") == as_dict(expected, "id", "xml")
     assert article_streams.quarantined_lines(spark, paths.quarantine).count() == 1
-    counts = as_dict(article_streams.in_link_counts(spark, paths.articles), "vertex", "in_edges")
-    assert counts == {"a": 2, "b": 1}
+
+
+def test_article_table_rewrites_only_grown_buckets(spark, scratch):
+    paths = article_streams.IngestPaths(f"{scratch}/articles", f"{scratch}/q", f"{scratch}/ck", buckets=4)
+    source = f"{scratch}/dump"
+    arrived = []
+
+    def arrive(lines):
+        (article_lines(spark, lines).withColumn("line_id", F.col("line_id") + len(arrived))
+         .coalesce(1).write.mode("append").parquet(source))
+        arrived.extend(lines)
+        article_streams.run_ingest(spark, article_streams.dump_stream(spark, source), paths, merge_every=2)
+        want = dump.latest_articles(dump.parse_articles(article_lines(spark, arrived)))
+        got = article_streams.current_articles(spark, paths.articles)
+        assert sorted(map(tuple, got.select("id", "xml", "modified").collect())) == \
+            sorted(map(tuple, want.select("id", "xml", "modified").collect()))
+
+    def folders(name):
+        return {(p.parent.name, p.name) for p in Path(paths.articles, name).glob("*/bucket=*")}
+
+    arrive([article(i, f"T{i}", ["A"]) for i in range(60)])
+    assert not folders("merged")
+    arrive([article(7, "T7", ["B"], "2031-05-01T00:00:00Z")])
+    assert {through for through, _ in folders("merged")} == {"through=1"} and len(folders("merged")) == 4
+    arrive([article(8, "T8", ["B"], "2031-05-01T00:00:00Z")])
+    assert len({x for x in folders("changes") if x[0] == "batch=2"}) == 1
+    # Few changes don't bring a merge; many do.
+    arrive([article(8, "T8", ["C"], "2031-05-02T00:00:00Z")])
+    assert {through for through, _ in folders("merged")} == {"through=1"}
+    arrive([article(9, "T9", ["C"], "2030-05-02T00:00:00Z")])
+    arrive([article(i, f"T{i}", ["D"], "2031-06-01T00:00:00Z") for i in range(60)])
+    assert {through for through, _ in folders("merged")} == {"through=1", "through=5"}
+
+
+def test_in_link_counts_follow_revisions_and_restarts(spark, scratch):
+    paths = link_streams.LinkPaths(f"{scratch}/revisions", f"{scratch}/changes", f"{scratch}/counts", f"{scratch}/ck")
+    source = f"{scratch}/dump"
+    arrived = []
+    for lines in [
+        [article(1, "A", ["B", "b", "C"], "2031-01-01T00:00:00Z"), article(2, "B", ["A", "B"]), "junk", article(5, "", ["A"])],
+        # A loses a link to B, C appears, and a second article shares the page of B.
+        [article(1, "A", ["B", "Gone"], "2031-02-01T00:00:00Z"), article(3, "C", ["A"]), article(4, "b ", ["A", "A"])],
+        # An older revision changes nothing; B moves to another title and takes its links along.
+        [article(1, "A", ["C", "C"], "2030-02-01T00:00:00Z"), article(2, "New", ["A", "C"], "2032-01-01T00:00:00Z")],
+        # The last article of a page leaves it, and one loses its title.
+        [article(4, "", ["A"], "2033-01-01T00:00:00Z"), article(3, "New", [], "2033-01-01T00:00:00Z")],
+    ]:
+        (article_lines(spark, lines).withColumn("line_id", F.col("line_id") + len(arrived))
+         .coalesce(1).write.mode("append").parquet(source))
+        arrived += lines
+        link_streams.run_in_link_counts(spark, article_streams.dump_stream(spark, source), paths)
+        vertices, edges = closed_graph(dump.latest_articles(dump.parse_articles(article_lines(spark, arrived))))
+        want = graph.in_degree(edges, vertices).collect()
+        assert sorted(map(tuple, link_streams.current_in_links(spark, paths.counts).collect())) == sorted(map(tuple, want))
+    assert link_streams.current_in_links(spark, f"{scratch}/none").count() == 0
 
 
 def test_incremental_totals_resume(spark, scratch):
