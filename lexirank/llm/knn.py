@@ -11,6 +11,9 @@ zero there.  In that space a few data vectors serve as pivots:
    be among its best.
 3. Only the data vectors within that bound are copied to a group, where blocks
    of queries and slices of data are multiplied and the best k kept.
+
+Groups whose bounds keep most of the data are joined, so that data is copied to them once for
+each full block of queries, not once for each pivot.
 """
 
 from __future__ import annotations
@@ -54,6 +57,12 @@ def _best(scores: np.ndarray, k: int) -> np.ndarray:
     return found[np.isfinite(scores[found])]
 
 
+def _spread(ids: np.ndarray, parts: int | np.ndarray) -> np.ndarray:
+    """An even part below ``parts`` for each id, also for ids with a common step."""
+    mixed = ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed ^ (mixed >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(33)).astype(np.int64) % parts
+
+
 def top_k_inner_product(data: DataFrame, queries: DataFrame, k: int, id_col: str = "vec_id",
                         vector_col: str = "vector") -> DataFrame:
     """The ``k`` data rows with the highest inner product for each query row.
@@ -110,32 +119,46 @@ def top_k_inner_product(data: DataFrame, queries: DataFrame, k: int, id_col: str
                 ["pivot", "distance", "id", "vector"])
 
     grouped = stored(queries.mapInArrow(group, "pivot bigint, distance double, id bigint, vector array<double>"), "knn-groups")
-    groups = grouped.groupBy("pivot").agg(F.max("distance").alias("u"), F.count("*").alias("n")).collect()
-    blocks = {r["pivot"]: r["n"] // BLOCK_QUERIES + 1 for r in groups}
+    asked = {r["pivot"]: r for r in grouped.groupBy("pivot").agg(F.max("distance").alias("u"), F.count("*").alias("n")).collect()}
     # A little more than the bound, for rounding.
     bounds = np.full(len(pivots), -1.0)
-    for r in groups:
-        bounds[r["pivot"]] = (2 * r["u"] + reach[r["pivot"]]) * (1 + 1e-9) + 1e-6
+    for pivot, r in asked.items():
+        bounds[pivot] = (2 * r["u"] + reach[pivot]) * (1 + 1e-9) + 1e-6
+
+    def within(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = np.zeros(len(pivots), np.int64)
+        for batch in batches:
+            vectors = _matrix(batch)
+            kept += (_distances(vectors, lift(vectors), pivots, pivot_lift) <= bounds).sum(0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pivots))), pa.array(kept)], ["pivot", "kept"])
+
+    needs = data.mapInArrow(within, "pivot bigint, kept bigint").groupBy("pivot").agg(F.sum("kept").alias("kept")).collect()
+    wide = sorted(r["pivot"] for r in needs if 2 * r["kept"] > facts["count"])
+    group_of = np.arange(len(pivots))
+    group_of[wide] = wide[:1] * len(wide)
+    members = {int(g): np.flatnonzero((group_of == g) & (bounds >= 0)) for g in {int(group_of[p]) for p in asked}}
+    blocks = {g: sum(asked[p]["n"] for p in own.tolist()) // BLOCK_QUERIES + 1 for g, own in members.items()}
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors, ids = _matrix(batch), batch.column("id").to_numpy()
-            needed = _distances(vectors, lift(vectors), pivots, pivot_lift) <= bounds
-            for part in range(slices):
-                own = ids % slices == part
-                for pivot in np.flatnonzero(needed[own].any(0)):
-                    rows = own & needed[:, pivot]
-                    for block in range(blocks[int(pivot)]):
-                        yield _packed(pivot, block, part, False, ids[rows], vectors[rows])
+            near_pivot = _distances(vectors, lift(vectors), pivots, pivot_lift) <= bounds
+            parts = _spread(ids, slices)
+            for g, own in members.items():
+                needed = near_pivot[:, own].any(1)
+                for part in np.unique(parts[needed]).tolist():
+                    rows = needed & (parts == part)
+                    for block in range(blocks[g]):
+                        yield _packed(g, block, part, False, ids[rows], vectors[rows])
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            vectors, ids, pivot = _matrix(batch), batch.column("id").to_numpy(), batch.column("pivot").to_numpy()
-            block = ids // slices % np.array([blocks.get(i, 1) for i in range(len(pivots))])[pivot]
-            for p, b in np.unique(np.stack([pivot, block], 1), axis=0):
-                rows = (pivot == p) & (block == b)
+            vectors, ids, group = _matrix(batch), batch.column("id").to_numpy(), group_of[batch.column("pivot").to_numpy()]
+            block = _spread(ids, np.array([blocks.get(g, 1) for g in range(len(pivots))])[group])
+            for g, b in np.unique(np.stack([group, block], 1), axis=0).tolist():
+                rows = (group == g) & (block == b)
                 for part in range(slices):
-                    yield _packed(p, b, part, True, ids[rows], vectors[rows])
+                    yield _packed(g, b, part, True, ids[rows], vectors[rows])
 
     def solve(table: pa.Table) -> pa.Table:
         sides = []
