@@ -10,8 +10,10 @@ that before the result is returned.
 from __future__ import annotations
 
 import hashlib
+import ipaddress
 import re
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,14 @@ GIVEN = [
     "Μαρία Ελένη Κατερίνα Σοφία Άννα Ειρήνη Δήμητρα Ζωή".split(),
 ]
 
-TITLES = r"Mr\.|Mrs\.|Ms\.|Miss|Dr\.|Prof\.|Herr|Frau|Señor|Señora|Monsieur|Madame|Mme|г-н|г-жа|Κύριος|Κυρία"
-NAME = re.compile(rf"(?<!\w)(?:{TITLES}) ([^\W\d_]+)(?: ([^\W\d_]+))?(?!\w)")
+TITLES = r"(?i:Mrs?\.|Ms\.|Dr\.|Prof\.)|Miss|Doctor|Professor|Herr|Frau|Señor|Señora|Monsieur|Madame|Mme|г-н|г-жа|Κύριος|Κυρία"
+NAME = re.compile(rf"(?<!\w)(?:(?:{TITLES}) )+([^\W\d_]+)(?: ([^\W\d_]+))?(?!\w)")
+# Without a title, people are known by a common given name before a capitalised word.
+KNOWN = "|".join(sorted({name for pool in GIVEN for name in pool}))
+UNTITLED = re.compile(rf"(?<!\w)({KNOWN}) ([^\W\d_]+)(?!\w)")
+# Two colons alone also stand between names in code, so the first group must then be full.
+IPV6 = re.compile(r"(?<![\w:.])(?=[0-9a-fA-F:]{0,38}\d)(?=[0-9a-fA-F]{4}:|(?:[0-9a-fA-F]{0,4}:){3})(?:[0-9a-fA-F]{0,4}:){2,7}(?:[0-9a-fA-F]{1,4})?(?![\w:]|\.\d)")
+IBAN = re.compile(r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)")
 DOMAIN = re.compile(r"@[\w-]+(?:\.[\w-]+)+")
 LOCAL = re.compile(r"[\w.+%-]{1,64}\Z")
 CODES = re.compile(r"""(?<![\w.])(?:
@@ -50,20 +58,40 @@ CODES = re.compile(r"""(?<![\w.])(?:
       | (?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-]))
   | (?P<card>\d(?:[ -]?\d){12,18})(?!\w)
   | (?P<secret>(?=[a-fA-F]{0,40}\d)[0-9a-fA-F]{32,64})(?!\w)
-)|(?<!\w)(?:token|key|secret|password)\s{0,3}[=:]\s{0,3}["'](?P<value>[^"'\s]{8,200})["']""", re.VERBOSE | re.IGNORECASE)
+  | (?-i:AKIA|ASIA|gh[pousr]_|xox[abpr]-|sk-)(?P<issued>[A-Za-z0-9-]{16,200})(?!\w)
+)|(?<![^\W_])(?:token|key|secret|password)\s{0,3}[=:]\s{0,3}
+    (?:["'](?P<value>[^"'\s]{8,200})["']|(?P<bare>(?=[a-z/+_-]{0,200}\d)[a-z0-9/+_-]{20,200})(?![\w]))""", re.VERBOSE | re.IGNORECASE)
 
-# Bytes that some entity holds: digits and the at sign; names have titles, quoted secrets a word before them.
+# Bytes that some entity holds: digits and the at sign; names and secrets without them have known words.
 _MARKS = np.zeros(256, bool)
 _MARKS[[*range(48, 58), 64]] = True
-_WORDS = re.compile(TITLES.encode() + b"|(?i:token|key|secret|password)")
+_WORDS = re.compile(f"{TITLES}|AKIA|ASIA|gh[pousr]_|xox[abpr]-|sk-|(?i:token|key|secret|password)|(?:{KNOWN}) ".encode())
 
 
 def is_address(text: str) -> bool:
     return max(map(int, text.split("."))) < 256
 
 
+def ipv6_groups(text: str) -> list[int] | None:
+    """The eight numbers of an address, None if ``text`` isn't one."""
+    try:
+        packed = ipaddress.IPv6Address(text).packed
+    except ValueError:
+        return None
+    return [int.from_bytes(packed[i:i + 2], "big") for i in range(0, 16, 2)]
+
+
+def iban_check(plain: str) -> int:
+    """The check digits that an account number without spaces should have."""
+    return 98 - int("".join(str(int(c, 36)) for c in f"{plain[4:]}{plain[:2]}00")) % 97
+
+
 def normal_form(kind: str, text: str) -> str:
-    """Addresses without leading zeros; other entities as they are."""
+    """Addresses in their shortest spelling, account numbers without spaces; other entities as they are."""
+    if kind == "ipv6":
+        return str(ipaddress.IPv6Address(text))
+    if kind == "iban":
+        return text.replace(" ", "")
     return ".".join(str(int(x)) for x in text.split(".")) if kind == "ip" and is_address(text) else text
 
 
@@ -123,6 +151,22 @@ class Rewriter:
             found = self.digits("numbers", found)
         return found
 
+    def ipv6(self, text: str) -> str:
+        """Zeros stay zeros, so the short spelling keeps its shape."""
+        groups = ipv6_groups(text)
+        some = [i for i, value in enumerate(groups) if value]
+        found = self.permute(f"ipv6 {some}", [groups[i] - 1 for i in some], [65535] * len(some))
+        for i, value in zip(some, found):
+            groups[i] = value + 1
+        return str(ipaddress.IPv6Address(b"".join(value.to_bytes(2, "big") for value in groups)))
+
+    def iban(self, text: str) -> str:
+        """Keeps the country and gives right check digits."""
+        plain = text.replace(" ", "")
+        new = plain[:4] + self.text(f"iban {plain[:2]}", plain[4:])
+        found = iter(f"{new[:2]}{iban_check(new):02d}{new[4:]}")
+        return "".join(c if c == " " else next(found) for c in text)
+
     def card(self, text: str) -> str:
         """Keeps whether the check digit is right."""
         def check(digits: list[int]) -> int:
@@ -160,13 +204,19 @@ def entities(text: str, write: Rewriter) -> list[tuple[int, int, str, str, str]]
         if local := LOCAL.search(text, max(0, m.start() - 64), m.start()):
             found.append((local.start(), m.end(), "email", text[local.start():m.end()].lower(), write.email(text[local.start():m.end()])))
     kinds: dict[str, Callable[[str], str]] = {
-        "ip": write.ip, "card": write.card, "secret": write.secret, "value": write.secret,
+        "ip": write.ip, "card": write.card, "secret": write.secret, "value": write.secret, "bare": write.secret,
+        "issued": write.secret,
         "ssn": lambda x: write.digits("ssn", x), "phone": lambda x: write.digits("phone", x, 10)}
     for m in CODES.finditer(text):
         kind = m.lastgroup
-        found.append((*m.span(kind), "secret" if kind == "value" else kind, normal_form(kind, m[kind]), kinds[kind](m[kind])))
+        found.append((*m.span(kind), "secret" if kind in ("value", "bare", "issued") else kind, normal_form(kind, m[kind]), kinds[kind](m[kind])))
+    found += [(*m.span(), "ipv6", normal_form("ipv6", m[0]), write.ipv6(m[0])) for m in IPV6.finditer(text) if ipv6_groups(m[0])]
+    for m in IBAN.finditer(text):
+        plain = normal_form("iban", m[0])
+        if plain[2:4] == f"{iban_check(plain):02d}":
+            found.append((*m.span(), "iban", plain, write.iban(m[0])))
     people: dict[str, tuple[str, str]] = {}
-    for m in NAME.finditer(text):
+    for m in chain(NAME.finditer(text), (m for m in UNTITLED.finditer(text) if m[2][0].isupper())):
         given, surname = (m[1], m[2]) if m[2] and m[2][0].isupper() else (None, m[1])
         if surname[0].isupper():
             people[surname] = ("surname", write.surname(surname))
@@ -187,8 +237,9 @@ def entities(text: str, write: Rewriter) -> list[tuple[int, int, str, str, str]]
 def replace_personal_data(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame:
     """``docs`` with surrogates in ``text_col`` and a column ``replaced``, the number of entities.
 
-    Finds e-mail and IPv4 addresses, phone, card and social security numbers, secrets, and
-    people named with a title (then everywhere in that text).  Null texts stay null.  Raises
+    Finds e-mail, IPv4 and IPv6 addresses, phone, card, bank account (IBAN) and social security
+    numbers, secrets, and people named with a title or a common given name (then everywhere
+    in that text).  Null texts stay null.  Raises
     an error if two different entities of a type got the same surrogate.  An existing column
     ``replaced`` is replaced.
     """
