@@ -20,6 +20,10 @@ from lexirank.functions.titles import title_hash32, title_key
 LINK_PATTERN = "<target>.+?</target>"
 
 
+# A link target with the text that a reader sees; neither holds a tag.
+LABELLED_LINK = "<target>([^<]*)</target><part>([^<]*)</part>"
+
+
 def link_matches(articles: DataFrame, *others: Column | str) -> DataFrame:
     """``id, title, matches``: each article with its raw link matches, and ``others``.
 
@@ -134,3 +138,19 @@ def out_degrees(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     per_src = edges.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("out_edges"))
     return (vertices.join(per_src, "vertex", "left")
             .select("vertex", "title", F.coalesce("out_edges", F.lit(0).cast("bigint")).alias("out_edges")))
+
+
+def anchor_meanings(articles: DataFrame, vertices: DataFrame) -> DataFrame:
+    """Where link texts lead: ``phrase, vertex, title, links, share``.
+
+    ``share`` is the part of a phrase's links to existing articles that go to this one.
+    Links are counted where they are read; a frequent phrase reaches the shuffle
+    once for each task and target.
+    """
+    parts = F.arrays_zip(*[F.regexp_extract_all("xml", F.lit(LABELLED_LINK), group).alias(name)
+                           for group, name in ((1, "target"), (2, "phrase"))])
+    links = (articles.select(F.explode(parts).alias("link")).groupBy("link.phrase", title_key("link.target").alias("vertex"))
+             .agg(F.count(F.lit(1)).alias("links")).join(vertices, "vertex"))
+    totals = links.groupBy("phrase").agg(F.sum("links").alias("all_links"))
+    return (links.join(totals, "phrase")
+            .select("phrase", "vertex", "title", "links", (F.col("links") / F.col("all_links")).alias("share")))

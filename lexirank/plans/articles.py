@@ -156,6 +156,12 @@ def in_degree(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graph.in_degree(edges, vertices)
 
 
+def anchor_meanings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every link text, the articles it leads to and how often."""
+    arts = current_articles(spark, tables_dir)
+    return graph.anchor_meanings(arts, graph.closed_vertices(arts))
+
+
 def wanted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Targets matching no article, with the number of titles linking to them."""
     arts = current_articles(spark, tables_dir)

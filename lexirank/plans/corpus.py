@@ -288,6 +288,15 @@ def distinctive_words(corpus: DataFrame, k: int = 10) -> DataFrame:
             .select("file_name", "position", "term", "n", "score"))
 
 
+def likelihood_ratio(n: Column, row: Column, col: Column, every: Column) -> Column:
+    """How far ``n`` joint cases out of ``every`` lie from chance, given the totals ``row`` and ``col``."""
+    def part(seen: Column, across: Column, down: Column) -> Column:
+        return F.when(seen > 0, seen * F.log(seen * every / (across * down))).otherwise(0.0)
+
+    return 2 * (part(n, row, col) + part(row - n, row, every - col) + part(col - n, every - row, col)
+                + part(every - row - col + n, every - row, every - col))
+
+
 def top_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 100 adjacent word pairs that occur together most strongly beyond chance."""
     return collocations(_corpus(spark, tables_dir))
@@ -305,13 +314,33 @@ def collocations(corpus: DataFrame, k: int = TOP_K) -> DataFrame:
     seconds = counts.groupBy("word_2").agg(F.sum("n").cast("double").alias("col"))
     total = counts.agg(F.sum("n").cast("double").alias("total"))
     row, col, every, n = (F.col(c) for c in ("row", "col", "total", "n"))
-
-    def part(seen: Column, across: Column, down: Column) -> Column:
-        return F.when(seen > 0, seen * F.log(seen * every / (across * down))).otherwise(0.0)
-
-    score = 2 * (part(n, row, col) + part(row - n, row, every - col) + part(col - n, every - row, col)
-                 + part(every - row - col + n, every - row, every - col))
+    score = likelihood_ratio(n, row, col, every)
     order = [F.format_string("%.5e", "score").cast("double").desc(), F.col("word_1"), F.col("word_2")]
     best = (counts.join(firsts, "word_1").join(seconds, "word_2").crossJoin(F.broadcast(total))
             .where(n * every > row * col).select("word_1", "word_2", "n", score.alias("score")).orderBy(*order).limit(k))
     return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "word_1", "word_2", "n", "score")
+
+
+def rising_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 words whose use in the last seven days stands out most against the time before."""
+    return trending_words(_corpus(spark, tables_dir))
+
+
+def trending_words(corpus: DataFrame, hours: int = 168, k: int = TOP_K) -> DataFrame:
+    """``position, term, recent, earlier, score`` of words used more than expected in the last ``hours``.
+
+    The time counts back from the latest line; lines without a time are earlier ones.  The score is the
+    likelihood ratio of word and time, compared at 6 significant digits, ties by term.
+    """
+    latest = corpus.agg(F.max("written_at").alias("t")).first()["t"]
+    since = F.lit(latest) - F.make_dt_interval(hours=F.lit(hours))
+    dated = corpus.withColumn("recent", F.coalesce(F.col("written_at") > since, F.lit(False)))
+    amount = lambda which: F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)).cast("bigint")
+    counts = checkpointed(word_counts(dated, by=("recent",)).where("term <> ''").groupBy("term")
+                          .agg(amount(F.col("recent")).alias("recent"), amount(~F.col("recent")).alias("earlier")))
+    sums = counts.agg(F.sum("recent").cast("double").alias("col"), F.sum(F.col("recent") + F.col("earlier")).cast("double").alias("total"))
+    n, row, col, every = F.col("recent").cast("double"), (F.col("recent") + F.col("earlier")).cast("double"), F.col("col"), F.col("total")
+    order = [F.format_string("%.5e", "score").cast("double").desc(), F.col("term")]
+    best = (single_row_product(counts, sums).where(n * every > row * col)
+            .select("term", "recent", "earlier", likelihood_ratio(n, row, col, every).alias("score")).orderBy(*order).limit(k))
+    return best.select(F.row_number().over(Window.orderBy(*order)).alias("position"), "term", "recent", "earlier", "score")

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from lexirank.functions.titles import title_key
 from lexirank.operators import graph
 from lexirank.operators.joins import broadcast_if_bounded
-from lexirank.operators.pagerank import pagerank_from_seeds
+from lexirank.operators.pagerank import numbered_graph, pagerank_from_seeds
+from lexirank.operators.reach import clicks_to_targets
 from lexirank.plans.articles import closed_graph_of_matches, current_articles
 from lexirank.plans.ranking import (
     TOP_K,
@@ -99,6 +100,17 @@ def ranks_around(vertices: DataFrame, edges: DataFrame, names: DataFrame) -> Dat
             .select("vertex", "title", F.coalesce("listed", F.lit(False)).alias("listed"), "rank"))
 
 
+def clicks_to_listed(vertices: DataFrame, edges: DataFrame, names: DataFrame) -> DataFrame:
+    """Links a reader must follow from each page to the nearest listed one: ``vertex, title, clicks, nearest``.
+
+    Pages without a path to a listed page have nulls.
+    """
+    pages, links = numbered_graph(vertices, edges)
+    targets = listed_pages(pages, names).select(F.col("page").alias("vertex"), "title")
+    found = clicks_to_targets(links, targets).withColumnRenamed("vertex", "page")
+    return pages.join(found, "page", "left").select("vertex", "title", "clicks", "nearest")
+
+
 def _graph(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     """Vertices and edges of the closed graph, from a written table of link matches."""
     return closed_graph_of_matches(checkpointed(graph.link_matches(current_articles(spark, tables_dir))))
@@ -180,6 +192,11 @@ def pagerank_around_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranks_around(*_graph(spark, tables_dir), load_names(tables.name_lines(spark, tables_dir)))
 
 
+def clicks_to_named_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many links lead from each article to the nearest listed entity, and which one it is."""
+    return clicks_to_listed(*_graph(spark, tables_dir), load_names(tables.name_lines(spark, tables_dir)))
+
+
 def name_match_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How each distinct listed name matches: exact, variant or missing."""
     vertices = graph.closed_vertices(current_articles(spark, tables_dir))

@@ -32,6 +32,7 @@ QUERIES = {
     "term_file_frequency": corpus.term_file_frequency,
     "hapax_terms": corpus.hapax_terms,
     "file_keywords": corpus.file_keywords,
+    "rising_words": corpus.rising_words,
     "corpus_stats": corpus.corpus_stats,
     "corpus_dedup": corpus.corpus_dedup,
     "parse_articles": articles.parse_articles,
@@ -56,6 +57,7 @@ QUERIES = {
     "title_variants": articles.title_variants,
     "triplets": articles.triplets,
     "graph_stats": articles.graph_stats,
+    "anchor_meanings": articles.anchor_meanings,
     "wanted_pages": articles.wanted_pages,
     "link_target_variants": articles.link_target_variants,
     "orphan_articles": articles.orphan_articles,

@@ -6,7 +6,7 @@ import pytest
 
 from lexirank.operators import graph, pagerank
 from lexirank.plans.articles import closed_graph
-from lexirank.plans.names import linked_together, rank_sources, ranks_around
+from lexirank.plans.names import clicks_to_listed, linked_together, rank_sources, ranks_around
 from lexirank.plans.ranking import closed_ranks
 from lexirank.sources import articles as dump
 from tests.helpers import article, article_lines, as_dict
@@ -52,6 +52,22 @@ def test_ranks_around_names(spark, articles):
     assert ranks_around(*closed_graph(articles), names(spark, "none")).count() == 0
 
 
+def test_clicks_to_listed_pages(spark, articles):
+    clicks = lambda *listed: {r.vertex: (r.clicks, r.nearest)
+                              for r in clicks_to_listed(*closed_graph(articles), names(spark, *listed)).collect()}
+    assert clicks("E", "E", "none") == {"e": (0, "E"), "c": (1, "E"), "a": (2, "E"), "b": (2, "E"), "d": (3, "E"), "f": (None, None)}
+    # From C, both A and E are one link away.
+    assert clicks("E", "A") == {"a": (0, "A"), "e": (0, "E"), "c": (1, "A"), "d": (1, "A"), "b": (2, "A"), "f": (None, None)}
+    assert set(clicks("e ", "none").values()) == {(None, None)}
+
+
+def test_clicks_on_a_long_chain(spark):
+    lines = [article(i, f"T{i}", [f"T{i + 1}", "T0"]) for i in range(12)]
+    graph_of = closed_graph(dump.latest_articles(dump.parse_articles(article_lines(spark, lines))))
+    found = as_dict(clicks_to_listed(*graph_of, names(spark, "T11")), "vertex", "clicks")
+    assert found == {f"t{i}": 11 - i for i in range(12)}
+
+
 def test_open_ranks_at_convergence(spark, articles):
     links = graph.distinct_links(graph.extract_links(articles))
     pairs = [tuple(r) for r in links.collect()]
