@@ -65,7 +65,8 @@ CODES = re.compile(r"""(?<![\w.])(?:
 # Bytes that some entity holds: digits and the at sign; names and secrets without them have known words.
 _MARKS = np.zeros(256, bool)
 _MARKS[[*range(48, 58), 64]] = True
-_WORDS = re.compile(f"{TITLES}|AKIA|ASIA|gh[pousr]_|xox[abpr]-|sk-|(?i:token|key|secret|password)|(?:{KNOWN}) ".encode())
+# All of them start with one of the bytes looked for first, which skips most of a text quickly.
+_WORDS = re.compile(b"(?=[A-Zdgkmpstx\xc2-\xf4])(?:%s)" % f"{TITLES}|AKIA|ASIA|gh[pousr]_|xox[abpr]-|sk-|(?i:token|key|secret|password)|(?:{KNOWN}) ".encode())
 
 
 def is_address(text: str) -> bool:
