@@ -232,11 +232,16 @@ def numbered_graph(vertices: DataFrame, edges: DataFrame) -> tuple[DataFrame, Da
 
 def closed_weights(edges: DataFrame) -> DataFrame:
     """Parallel edges collapsed: ``src, dst, weight = multiplicity /
-    out_degree, out_degree``."""
-    multiplicity = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k"))
-    degree = edges.groupBy("src").agg(F.count(F.lit(1)).alias("out_degree"))
-    return (multiplicity.join(degree, "src")
-            .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("weight"), "out_degree"))
+    out_degree, out_degree``, as a written table.
+
+    The multiplicities are written first, so the edges are computed once.
+    """
+    multiplicity = checkpointed(edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("k")))
+    degree = multiplicity.groupBy("src").agg(F.sum("k").alias("out_degree"))
+    weights = checkpointed(multiplicity.join(degree, "src")
+                           .select("src", "dst", (F.col("k") / F.col("out_degree")).alias("weight"), "out_degree"))
+    release(multiplicity)
+    return weights
 
 
 def closed_round(weights: DataFrame, ranks: DataFrame, vertex_ids: DataFrame,
@@ -337,7 +342,7 @@ def prepared_graph(vertices: DataFrame, edges: DataFrame,
     edges.  The vertex ids are cached as they are.  Also returns the hot
     sources (see :func:`hot_sources`).
     """
-    weight_table = checkpointed(closed_weights(edges))
+    weight_table = closed_weights(edges)
     hot = hot_sources(weight_table, min_rows=hot_min_rows)
     vertex_ids = vertices.select("vertex").persist(StorageLevel.MEMORY_AND_DISK)
     weights = (salted_weights(weight_table, hot).repartition(*partition_columns(hot))

@@ -6,6 +6,7 @@ from __future__ import annotations
 import os
 import re
 
+from lexirank.functions.titles import title_hash32
 from lexirank.operators import graph
 from lexirank.plans import corpus
 from lexirank.plans.articles import closed_graph
@@ -44,6 +45,17 @@ def test_merging_articles_shuffles_no_xml(spark, sf001):
         *current.columns).collect(), key=key)
 
 
+def test_title_hash_reads_the_title_once(spark):
+    titles = spark.createDataFrame([("An",)], "title string")
+    (projection,) = [line for line in plan_text(titles.select(title_hash32("title"))).splitlines() if "Project" in line]
+    assert len(re.findall(r"title#\d+", projection.split(" AS ")[0])) == 1
+
+
+def test_graph_counts_parse_the_dump_once(spark, sf001):
+    """Their plan starts at the written links."""
+    assert "value:string" not in plan_text(articles.graph_stats(spark, sf001))
+
+
 def test_dictionary_count_broadcasts_the_term_set(spark, sf001):
     text = plan_text(corpus.dictionary_word_count(spark, sf001))
     assert "BroadcastHashJoin" in text and "LeftSemi" in text
