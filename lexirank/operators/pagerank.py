@@ -177,10 +177,14 @@ def pagerank_open_converged(dlinks: DataFrame, tolerance: float = 1e-6, max_roun
     ranking that hasn't settled by then raises a ``RuntimeError``.
 
     ``title, rank, dropped_round`` of every page that was ever ranked; a page that drops out has a
-    null rank and the round that took it.  Each round reads its state from files and writes the next.
+    null rank and the round that took it.  The rounds know the pages by number only.  While pages drop out, each
+    round reads its state from files and writes the next; after that, rounds pass on changes (see :func:`settled`).
     """
-    spark = dlinks.sparkSession
-    edge_table = checkpointed(open_edges(dlinks))
+    dlinks = checkpointed(dlinks)
+    titles = dlinks.select(F.col("src").alias("vertex")).unionByName(dlinks.select(F.col("dst").alias("vertex")))
+    pages, links = numbered_graph(titles.distinct(), dlinks)
+    edge_table = checkpointed(open_edges(links))
+    release(dlinks)
     hot = hot_sources(edge_table)
     edges = (salted_weights(edge_table, hot).repartition(*partition_columns(hot))
              .sortWithinPartitions(*partition_columns(hot))
@@ -205,14 +209,68 @@ def pagerank_open_converged(dlinks: DataFrame, tolerance: float = 1e-6, max_roun
             release(written)
             written = step
             state = step.select("title", "rank", "dropped_round")
-            last = step.agg(F.max(F.abs(rank - previous)).alias("change"),
-                            F.max(rank.isNull() != previous.isNull()).alias("other_pages")).first()
-            if not last["other_pages"] and (last["change"] or 0.0) < tolerance:
+            if not step.agg(F.max(rank.isNull() != previous.isNull()).alias("other_pages")).first()["other_pages"]:
                 break
+        # Once a round drops no page, no later round does.
+        kept = step.where(rank.isNotNull()).withColumnRenamed("title", "vertex")
+        ranks, _, change = settled(kept.select("vertex", "rank"), kept.select("vertex", (rank - previous).alias("change")),
+                                   edges, hot, tolerance, damping, round_no, max_rounds)
+        if change >= tolerance:
+            raise RuntimeError(f"ranks still change after {max_rounds} rounds")
+        dropped = state.where(rank.isNull()).select(F.col("title").alias("vertex"), "rank", "dropped_round")
+        found = ranks.withColumn("dropped_round", F.lit(None).cast("int")).unionByName(dropped)
+        result = checkpointed(pages.select(F.col("vertex").alias("title"), F.col("page").alias("vertex"))
+                              .join(found, "vertex").select("title", "rank", "dropped_round"))
+        release(ranks)
     finally:
         edges.unpersist()
         release(edge_table)
-    return state
+        release(written)
+    return result
+
+
+# --- rounds that pass on changes -------------------------------------------
+
+def with_changes(ranks: DataFrame, changes: list[DataFrame]) -> DataFrame:
+    """``vertex, rank`` with the ``changes`` of several rounds added, as a written table."""
+    for change in changes:
+        ranks = ranks.unionByName(change.withColumnRenamed("change", "rank"))
+    return checkpointed(ranks.groupBy("vertex").agg(F.sum("rank").alias("rank")))
+
+
+def settled(ranks: DataFrame, changes: DataFrame, weights: DataFrame, hot: DataFrame | None, tolerance: float,
+            damping: float, rounds: int, max_rounds: int | None, checkpoint_every: int = 5) -> tuple[DataFrame, int, float]:
+    """More rounds over the same pages until none changes a rank by ``tolerance``, or ``max_rounds`` have run.
+
+    ``ranks`` is ``vertex, rank`` after ``rounds`` rounds, ``changes`` is ``vertex, change`` of the last one.
+    A page's next change is the damped sum of what its sources changed, by weight, so a round only moves pages
+    that still change.  Changes under a thousandth of ``tolerance`` are kept but not passed on.  The changes are
+    added to the ranks, and these written, every ``checkpoint_every`` rounds.
+
+    Returns the ranks as a written table, the number of rounds and the largest change of the last one.
+    """
+    waiting: list[DataFrame] = []
+    spent: list[DataFrame] = []
+    while True:
+        largest = changes.agg(F.max(F.abs("change")).alias("d")).first()["d"] or 0.0
+        if largest < tolerance or rounds == max_rounds:
+            break
+        rounds += 1
+        sent = _join_edges(weights, changes.where(F.abs("change") >= tolerance / 1000), "vertex", hot)
+        changes = checkpointed(sent.groupBy(F.col("dst").alias("vertex")).agg(
+            (F.lit(damping) * F.sum(F.col("change") * F.col("weight"))).alias("change")))
+        waiting.append(changes)
+        if rounds % checkpoint_every == 0:
+            spent += [ranks, *waiting[:-1]]
+            ranks = with_changes(ranks, waiting)
+            for table in spent:
+                release(table)
+            # The next round still reads the last changes.
+            spent, waiting = waiting[-1:], []
+    final = with_changes(ranks, waiting)
+    for table in (ranks, *spent, *waiting):
+        release(table)
+    return final, rounds, largest
 
 
 # --- closed PageRank -------------------------------------------------------
@@ -382,38 +440,18 @@ def pagerank_closed_converged(vertices: DataFrame, edges: DataFrame, tolerance:
     ``tolerance`` (or ``max_rounds``), then rescaled.  Returns the ranks and
     the number of rounds run.
 
-    Each round is one job: the new vector is cached while its largest change
-    is aggregated from the previous rank carried in the same rows.  Ranks are
-    checkpointed every ``checkpoint_every`` rounds, which truncates lineage.
+    The first round ranks every vertex; later ones pass on changes (see :func:`settled`).
+    Ranks are checkpointed every ``checkpoint_every`` rounds, which truncates lineage.
     """
-    spark = vertices.sparkSession
     vertex_ids, weights, hot = prepared_graph(vertices, edges)
-    ranks = vertex_ids.select("vertex", F.lit(1.0).alias("rank"))
-    rounds = 0
-    held: DataFrame | None = None
-    written: list[DataFrame] = []
     try:
-        while rounds < max_rounds:
-            rounds += 1
-            step = closed_round_with_change(weights, ranks, damping, hot)
-            if rounds % checkpoint_every == 0:
-                step = checkpointed(step)
-                written.append(step)
-            else:
-                step = step.persist(StorageLevel.MEMORY_AND_DISK)
-            change = step.agg(F.max(F.abs(F.col("rank") - F.col("previous"))).alias("d")).first()["d"]
-            if held is not None:
-                held.unpersist()
-            held = step if rounds % checkpoint_every else None
-            ranks = step.select("vertex", "rank")
-            if change is None or change < tolerance:
-                break
-        ranks = checkpointed(ranks)
+        first = checkpointed(closed_round_with_change(
+            weights, vertex_ids.select("vertex", F.lit(1.0).alias("rank")), damping, hot))
+        changes = first.select("vertex", (F.col("rank") - F.col("previous")).alias("change"))
+        ranks, rounds, _ = settled(first.select("vertex", "rank"), changes, weights, hot, tolerance, damping,
+                                   1, max_rounds, checkpoint_every)
+        release(first)
     finally:
-        if held is not None:
-            held.unpersist()
-        for table in written:
-            release(table)
         release_prepared(vertex_ids, weights)
     return rescale_to_vertex_count(ranks), rounds
 

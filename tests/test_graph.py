@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lexirank.functions.titles import title_hash32, title_key
 from lexirank.operators import graph, pagerank
+from lexirank.plans import ranking
 from lexirank.plans.articles import closed_graph
 from lexirank.plans.names import filter_by_names
 from lexirank.plans.ranking import closed_ranks, top_ranked
@@ -239,6 +240,36 @@ def test_unsettled_ranks_are_not_returned(spark):
     assert as_dict(settled, "title", "dropped_round") == {str(i): i + 1 for i in range(7)}
 
 
+def test_settled_pages_pass_nothing_on(spark):
+    """Two loops of pages: one still changes, the other is at rest and keeps the rank it has."""
+    edges = pagerank.salted_weights(spark.createDataFrame(
+        [(1, 2, 1.0), (2, 1, 1.0), (3, 4, 1.0), (4, 3, 1.0)], "src bigint, dst bigint, weight double"), None)
+    ranks = spark.createDataFrame([(1, 2.0), (2, 1.0), (3, 5.0), (4, 5.0)], "vertex bigint, rank double")
+    changes = spark.createDataFrame([(1, 1.0), (3, 1e-10)], "vertex bigint, change double")
+    found, rounds, change = pagerank.settled(ranks, changes, edges, None, 1e-6, 0.85, 1, None)
+    got = as_dict(found, "vertex", "rank")
+    # The change of 1 goes round and loses 15 % per link.
+    assert got == pytest.approx({1: 2 + 0.85**2 / (1 - 0.85**2), 2: 1 + 0.85 / (1 - 0.85**2), 3: 5.0, 4: 5.0}, rel=1e-5)
+    assert (got[3], got[4]) == (5.0, 5.0)
+    assert 0.85**(rounds - 1) == pytest.approx(change) and change < 1e-6
+
+
+def test_converged_closed_ranks_stop_at_the_round_limit(spark):
+    vertices = spark.createDataFrame([("a",), ("b",), ("c",)], "vertex string")
+    links = [("a", "b"), ("b", "a"), ("c", "a")]
+    edges = spark.createDataFrame(links, "src string, dst string")
+    ranks, rounds = pagerank.pagerank_closed_converged(vertices, edges, max_rounds=7)
+    assert rounds == 7
+    assert as_dict(ranks, "vertex", "rank") == pytest.approx(closed_pagerank(["a", "b", "c"], links, rounds=7), rel=1e-9)
+
+
+def test_stored_ranks_name_pages_by_number(spark, sf0001, scratch, monkeypatch):
+    monkeypatch.setattr(ranking, "new_folder", lambda *_: f"{scratch}/state")
+    resumed = as_dict(ranking.pagerank_resume(spark, sf0001), "vertex", "rank")
+    assert dict(spark.read.parquet(f"{scratch}/state/round=2").dtypes)["vertex"] == "bigint"
+    assert resumed == pytest.approx(as_dict(ranking.pagerank_closed(spark, sf0001), "vertex", "rank"), rel=1e-12)
+
+
 def test_pages_are_numbered_without_gaps(spark):
     rows = spark.range(1000).select(F.col("id").cast("string").alias("vertex")).repartition(5)
     pages, links = pagerank.numbered_graph(rows, rows.select(F.col("vertex").alias("src"), F.lit("7").alias("dst")))
