@@ -16,6 +16,7 @@ from lexirank.operators import graph
 from lexirank.operators.joins import single_row_product
 from lexirank.sources import articles as dump
 from lexirank.sources import tables
+from lexirank.written import checkpointed
 
 # Relative accuracy of the in-degree quantile sketch (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -137,10 +138,10 @@ def triplets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def graph_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of counts before and after restriction to existing articles."""
-    arts = current_articles(spark, tables_dir)
-    links = graph.extract_links(arts)
-    vertices, edges = closed_graph(arts)
-    article_count = arts.agg(F.count(F.lit(1)).alias("articles"))
+    matches = checkpointed(graph.link_matches(current_articles(spark, tables_dir)))
+    links = graph.explode_links(matches)
+    vertices, edges = closed_graph_of_matches(matches)
+    article_count = matches.agg(F.count(F.lit(1)).alias("articles"))
     linking = graph.distinct_links(links).agg(F.count_distinct("src").alias("linking_titles"))
     raw_edges = links.agg(F.count(F.lit(1)).alias("raw_edges"))
     vertex_count = vertices.agg(F.count(F.lit(1)).alias("vertices"))
