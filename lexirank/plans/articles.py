@@ -34,12 +34,12 @@ def current_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def closed_graph(articles: DataFrame, identity: str = "key") -> tuple[DataFrame, DataFrame]:
-    """``(vertices, edges)`` of the closed graph of ``articles`` (lazy).
+    """``(vertices, edges)`` of the closed graph of ``articles``.
 
-    Both come from one link-match table, so a plan that uses both shares a
-    single scan and merge of the dump (the exchange is reused).
+    Both come from one link-match table, which is written first, so the dump is
+    read and searched for links once, however often a plan uses them.
     """
-    return closed_graph_of_matches(graph.link_matches(articles), identity)
+    return closed_graph_of_matches(checkpointed(graph.link_matches(articles)), identity)
 
 
 def closed_graph_of_matches(matches: DataFrame, identity: str = "key") -> tuple[DataFrame, DataFrame]:
