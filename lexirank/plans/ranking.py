@@ -31,12 +31,6 @@ def top_ranked(ranks: DataFrame, k: int = TOP_K) -> DataFrame:
     return ranks.orderBy(*rank_ordering("rank", "title")).limit(k).select("title", "rank")
 
 
-def with_titles(ranks: DataFrame, vertices: DataFrame) -> DataFrame:
-    """``vertex, title, rank``: ranks labelled with display titles."""
-    return vertices.join(ranks, "vertex", "left").select(
-        "vertex", "title", F.coalesce("rank", F.lit(0.0)).alias("rank"))
-
-
 def with_page_titles(ranks: DataFrame, pages: DataFrame) -> DataFrame:
     """``vertex, title, rank`` for ranks of numbered ``pages``."""
     return pages.join(ranks.withColumnRenamed("vertex", "page"), "page").select("vertex", "title", "rank")
@@ -189,13 +183,15 @@ def pagerank_resume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Closed PageRank run through per-round stored state.
 
     Runs to round 2, stops, then starts again from the stored rounds; the
-    result equals an uninterrupted run.
+    result equals an uninterrupted run.  Both runs use one written graph of
+    numbered pages, so the stored ranks name the same pages in each.
     """
-    vertices, edges = closed_graph(current_articles(spark, tables_dir))
+    pages, links = pagerank.numbered_graph(*closed_graph(current_articles(spark, tables_dir)))
+    vertices, links = pages.select(F.col("page").alias("vertex")), checkpointed(links)
     state = new_folder(spark, "pagerank-state")
-    pagerank.resumable_pagerank_closed(spark, vertices, edges, state, ROUNDS, stop_after=2)
-    ranks = pagerank.resumable_pagerank_closed(spark, vertices, edges, state, ROUNDS)
-    return with_titles(ranks, vertices)
+    pagerank.resumable_pagerank_closed(spark, vertices, links, state, ROUNDS, stop_after=2)
+    ranks = pagerank.resumable_pagerank_closed(spark, vertices, links, state, ROUNDS)
+    return with_page_titles(ranks, pages)
 
 
 def top_pages_closed(spark: SparkSession, tables_dir: str) -> DataFrame:
