@@ -6,6 +6,7 @@ import random
 import re
 from itertools import combinations
 
+import pyarrow as pa
 import pytest
 
 from lexirank.llm import ngram_join
@@ -95,3 +96,27 @@ def test_empty_and_missing_ids(spark):
     assert sorted(map(str, got)) == sorted(map(str, (
         spark.createDataFrame([(None, 2, 3), (3, 2, 3), (3, 2, 3), (None, 0, None), (None, 1, None)],
                               "doc_id long, n_shingles long, component_id long").collect())))
+
+
+def test_shared_passages_alone_are_not_multiplied(spark, monkeypatch):
+    """Invented documents of three passages, each also in one other document: all are chained, none linked."""
+    rng = random.Random(3)
+    passages = [" ".join(f"w{rng.randrange(10**9)}" for _ in range(20)) for _ in range(180)] * 2
+    rng.shuffle(passages)
+    docs = spark.createDataFrame([(i, " ".join(passages[3 * i:3 * i + 3])) for i in range(120)], "id long, text string")
+
+    def count(table):
+        return pa.table({"a": [table.num_rows], "b": [0]})
+
+    monkeypatch.setattr(ngram_join, "BLOCK_SETS", 7)
+    monkeypatch.setattr(ngram_join, "_multiply", lambda percent: count)
+    links = ngram_join.set_links(docs, ngram_join.set_table(docs, 5), 5, 80)
+    assert sum(r.a for r in links.collect()) <= 120
+
+
+def test_documents_found_by_marks(spark):
+    docs = spark.range(-5000, 5000).selectExpr("id", "'x' AS text").union(spark.createDataFrame([(None, "y")], "id long, text string"))
+    chosen = docs.where("id % 7 = 0 OR id IS NULL").select("id")
+    found = [r.id for r in ngram_join._probably_in(docs, chosen).collect()]
+    wanted = {r.id for r in chosen.collect()}
+    assert wanted <= set(found) and len(found) == len(set(found)) <= len(wanted) + 20
