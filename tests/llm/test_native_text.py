@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from lexirank.llm import line_dedup, quality
 from lexirank.llm.tables import documents, labels
+from lexirank.session import shared_root
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -98,3 +100,29 @@ def test_repeated_rows_and_no_rows(spark):
     got = line_dedup.remove_repeated_lines(docs).collect()
     assert sorted((r.doc_id or 0, r.text, r.removed_lines) for r in got) == [(0, "a b", 0), (1, "c", 1), (1, "c", 1), (2, "", 1)]
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_rows_that_come_twice(spark):
+    rows = made_up_documents()
+    docs = spark.createDataFrame(rows + rows, "doc_id long, text string")
+    got = line_dedup.remove_repeated_lines(docs).collect()
+    assert sorted((r.doc_id, r.text) for r in got) == sorted(without_repeats(rows) * 2)
+
+
+def test_disk_taken_by_lines(spark):
+    rng = random.Random(5)
+    text = lambda: "\n".join(" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(100))
+    docs = spark.createDataFrame([(i, text()) for i in range(50)], "doc_id long, text string").coalesce(2)
+    root = shared_root(spark).removeprefix("file:")
+    before = {p for p in Path(root).rglob("*.parquet") if p.is_file()}
+    assert line_dedup.remove_repeated_lines(docs).where("removed_lines > 0").count() == 0
+    left = {p for p in Path(root).rglob("*.parquet") if p.is_file()} - before
+    assert left and sum(p.stat().st_size for p in left) < 30 * 5000
+
+
+def test_line_tokens_are_shuffled_once(spark, tmp_path):
+    docs = spark.createDataFrame(made_up_documents(), "id long, text string")
+    line_dedup.line_prefixes(line_dedup.worded_lines(docs), 80).write.parquet(f"{tmp_path}/lines")
+    near = line_dedup.near_entries(spark.read.parquet(f"{tmp_path}/lines"))
+    assert near.collect()
+    assert "ReusedExchange" in near._jdf.queryExecution().executedPlan().toString()
