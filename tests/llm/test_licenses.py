@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lexirank.llm.licenses import TEXTS, all_templates, file_licenses
+from lexirank.llm.licenses import TEXTS, all_templates, candidates, file_licenses
 
 FILES = [
     ("a", "LICENSE", "Released under the MIT License.\n\nCopyright someone"),
@@ -73,3 +73,20 @@ def test_identifiers_and_unknown_licences(spark):
     rows = [("r", path, text) for path, (_, text) in files.items()]
     got = file_licenses(spark.createDataFrame(rows, "repo string, path string, text string")).collect()
     assert {r.path: r.license for r in got} == {path: name for path, (name, _) in files.items()}
+
+
+def test_each_text_is_compared_once():
+    """Made-up code; a file without blank lines is one passage and one sentence, compared once."""
+    code = "a = b(c, 71)\nprint(license)\nd = e"
+    assert sorted(candidates("a.py", code)) == [(1, code), (2, "print(license)")]
+    assert list(candidates("a.py", "print(license)")) == [(1, "print(license)")]
+
+
+def test_wider_statements_win(spark):
+    """Made-up files that state one licence in their header or identifier and another one below."""
+    below = "\n\nThis text is\n\nReleased under the MIT License\n"
+    files = {"header.c": ("Apache-2.0", "/* Licensed under the Apache License, Version 2.0 */\nint a;" + below),
+             "identifier.c": ("ISC", "int a; // SPDX-License-Identifier: ISC" + below), "neither.c": ("MIT", "int a;" + below)}
+    rows = [("r", path, text) for path, (_, text) in files.items()]
+    got = file_licenses(spark.createDataFrame(rows, "repo string, path string, text string")).collect()
+    assert {r.path: r.license for r in got} == {path: name for path, (name, _) in files.items()}
